@@ -27,9 +27,9 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
 def compare_to_group(df: DataFrame, keys: Sequence[str], value: str, out: str = "level",
                      mean_name: str = "group_mean") -> DataFrame:
     """Each row beside its group's mean, labelled 'Higher' if strictly above it, else 'Lower'."""
-    means = df.groupBy(*keys).agg(F.avg(value).alias(mean_name))
-    joined = df.join(means, [df[k].eqNullSafe(means[k]) for k in keys], "left")
-    joined = joined.select(*[df[c] for c in df.columns], means[mean_name])
+    means = df.groupBy(*[F.col(k).alias(f"_g_{k}") for k in keys]).agg(F.avg(value).alias(mean_name))
+    joined = df.join(means, [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys], "left")
+    joined = joined.drop(*[f"_g_{k}" for k in keys])
     return joined.withColumn(out, F.when(F.col(value) > F.col(mean_name), "Higher").otherwise("Lower"))
 
 
