@@ -75,7 +75,8 @@ def test_quantiles_within_rank_tolerance(spark, data_root):
 
 
 def test_walk_forward_backtest_has_skill(spark, data_root):
-    root = f"{data_root}/sf0.01"
+    # Folds need a few hundred bars per month to learn; the smaller tables hold only dozens.
+    root = f"{data_root}/sf0.1"
     folds = tr.trade_walk_forward_backtest(spark, root).toPandas()
     months = duck("SELECT DISTINCT strftime(time_stamp, '%Y-%m') AS m FROM (" + tr.TRADE_CHECKPOINT_FEATURES_SQL + ")",
                   root)
