@@ -430,3 +430,202 @@ def _missing_sql() -> str:
 
 
 INCIDENT_MISSING_COUNTS_SQL = _missing_sql()
+
+
+# ============================================================================= beat-week panel and forecasts
+
+# Offence categories counted as violent and as non-violent; other categories are in neither total.
+VIOLENT_CATEGORIES = ("OFFENSE INVOLVING CHILDREN", "PUBLIC PEACE VIOLATION", "ARSON", "ASSAULT", "BATTERY",
+                      "ROBBERY", "HUMAN TRAFFICKING", "SEX OFFENSE", "CRIMINAL DAMAGE", "KIDNAPPING",
+                      "INTERFERENCE WITH PUBLIC OFFICER")
+NON_VIOLENT_CATEGORIES = ("OBSCENITY", "OTHER OFFENSE", "GAMBLING", "CRIMINAL TRESPASS", "LIQUOR LAW VIOLATION",
+                          "PUBLIC INDECENCY", "INTIMIDATION", "PROSTITUTION", "DECEPTIVE PRACTICE",
+                          "CONCEALED CARRY LICENSE VIOLATION", "NARCOTICS", "NON-CRIMINAL", "WEAPONS VIOLATION",
+                          "OTHER NARCOTIC VIOLATION")
+PANEL_LAGS = (1, 2, 3, 4)
+LAGGED = ("total_crimes", "total_arrests", "total_domestic")
+
+
+def _iso_week(ts) -> list:
+    return [F.extract(F.lit("YEAROFWEEK"), ts).cast("int").alias("iso_year"), F.weekofyear(ts).cast("int").alias("iso_week")]
+
+
+def beat_week_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Beat x ISO-week training table.
+
+    Per (beat, week): violent and non-violent counts (their sum is the
+    target ``total_crimes``; other categories are in neither), arrests,
+    domestic incidents, distinct districts, wards, community areas and
+    location descriptions; the week's mean index close and its percent
+    change; row lags 1-4 of crimes, arrests and domestic counts; and the
+    beat's demographics. Missing values become 0. Calendar year is paired
+    with the ISO week-year, so late-December days fall in the right week.
+    """
+    cur = _occurred(spark, root, ["iucr", "beat", "arrest", "domestic", "district", "ward", "community_area",
+                                  "location_description"])
+    codes = read_table(spark, root, "offence_codes").select("iucr", "primary_description")
+    inc = (cur.withColumn("iucr", padded_code("iucr")).join(small_side(codes), "iucr")
+           .withColumn("beat", padded_digits("beat")).where(F.col("beat").isNotNull())
+           .select("*", *_iso_week(F.col("occurred_at"))))
+    cat = F.col("primary_description")
+    weekly = inc.groupBy("beat", "iso_year", "iso_week").agg(
+        F.count_if(cat.isin(*VIOLENT_CATEGORIES)).alias("total_violent"),
+        F.count_if(cat.isin(*NON_VIOLENT_CATEGORIES)).alias("total_non_violent"),
+        F.count_if(text_to_bool("arrest") == F.lit(True)).alias("total_arrests"),
+        F.count_if(text_to_bool("domestic") == F.lit(True)).alias("total_domestic"),
+        F.count_distinct("district").alias("num_districts"), F.count_distinct("ward").alias("num_wards"),
+        F.count_distinct("community_area").alias("num_community_areas"),
+        F.count_distinct("location_description").alias("num_location_descriptions"))
+    weekly = weekly.withColumn("total_crimes", F.col("total_violent") + F.col("total_non_violent"))
+    index = weekly_means(merge_extracts(read_table(spark, root, "index_prices")))
+    prev = F.lag("avg_close").over(Window.orderBy("iso_year", "iso_week"))
+    index = index.select("iso_year", "iso_week", "avg_close",
+                         F.coalesce(F.try_divide(F.col("avg_close") - prev, prev) * 100, F.lit(0.0)).alias(
+                             "weekly_close_change"))
+    panel = weekly.join(index, ["iso_year", "iso_week"])
+    w = Window.partitionBy("beat").orderBy("iso_year", "iso_week")
+    lags = [F.lag(c, n).over(w).alias(f"{c}_lag_{n}") for c in LAGGED for n in PANEL_LAGS]
+    panel = panel.select("*", *lags)
+    demo = read_table(spark, root, "beat_demographics")
+    demo = demo.select(padded_digits("beat").alias("beat"), *[c for c in demo.columns if c != "beat"]) \
+        .where(F.col("beat").isNotNull()).dropDuplicates(["beat"])
+    return panel.join(small_side(demo), "beat").na.fill(0)
+
+
+# Inputs of the weekly forecast: only values known before the week starts, plus static beat attributes.
+FORECAST_FEATURES = [f"{c}_lag_{n}" for c in LAGGED for n in PANEL_LAGS] + [
+    "avg_close", "weekly_close_change", "population", "med_income", "num_white", "num_hispanic", "num_black",
+    "num_asian", "num_mixed", "num_other", "bachelors", "high_school", "no_high_school"]
+
+
+def beat_week_forecast_models(spark: SparkSession, root: str, test_share: float = 0.2, seed: int = 1234) -> DataFrame:
+    """Linear, forest and boosted-tree forecasts of weekly beat totals, scored on the latest weeks.
+
+    The split is by time: weeks after the ``1 - test_share`` quantile of
+    the week index are held out, so no model trains on the future.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+    from strata.operators.metrics import regression_metrics
+
+    panel = beat_week_panel(spark, root).withColumn("week_index", F.col("iso_year") * 100 + F.col("iso_week")) \
+        .withColumn("label", F.col("total_crimes").cast("double"))
+    cutoff = panel.agg(F.percentile_approx("week_index", 1 - test_share, 10000)).scalar()
+    rows = panel.withColumn("is_test", F.col("week_index") > cutoff).cache()
+    train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+    assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features")
+    models = {"linear": LinearRegression(featuresCol="features", labelCol="label"),
+              "forest": RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed),
+              "boosted": GBTRegressor(featuresCol="features", labelCol="label", seed=seed)}
+    out = None
+    for name, est in models.items():
+        scored = Pipeline(stages=[assembler, est]).fit(train).transform(test)
+        m = regression_metrics(scored, "label", "prediction").select(
+            F.lit(name).alias("model"), "rmse", "r2", "mae", "rows")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
+# Median-income bands: [lower, upper) in order; the last band is open above.
+INCOME_BANDS = (("a", 0, 25000), ("b", 25000, 50000), ("c", 50000, 75000), ("d", 75000, 100000), ("e", 100000, None))
+
+
+def weekly_beat_error_by_income_band(spark: SparkSession, root: str) -> DataFrame:
+    """MSE of the previous-week forecast of beat counts, overall and per income band."""
+    inc = _occurred(spark, root, ["beat"]).select(padded_digits("beat").alias("beat"),
+                                                  *_iso_week(F.col("occurred_at"))).where(F.col("beat").isNotNull())
+    weekly = inc.groupBy("beat", "iso_year", "iso_week").agg(F.count(F.lit(1)).alias("n"))
+    prev = F.lag("n").over(Window.partitionBy("beat").orderBy("iso_year", "iso_week"))
+    scored = weekly.select("beat", "n", prev.alias("p")).where(F.col("p").isNotNull())
+    demo = read_table(spark, root, "beat_demographics").select(padded_digits("beat").alias("beat"), "med_income") \
+        .where(F.col("beat").isNotNull())
+    income = F.col("med_income")
+    band = None
+    for name, lo, hi in INCOME_BANDS:
+        cond = (income >= lo) if hi is None else ((income >= lo) & (income < hi))
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    rows = scored.join(small_side(demo), "beat").withColumn("band", band).where(F.col("band").isNotNull())
+    keyed = rows.select(F.explode(F.array("band", F.lit("all"))).alias("band"),
+                        ((F.col("n") - F.col("p")) ** 2).alias("se"))
+    return keyed.groupBy("band").agg(F.avg("se").alias("mse"), F.count(F.lit(1)).alias("rows"))
+
+
+WEEKLY_BEAT_ERROR_BY_INCOME_BAND_SQL = "WITH" + _CURRENT + f""",
+k AS (SELECT {_BEAT_KEY} AS beat, isoyear(ts) AS iy, week(ts) AS iw FROM occ WHERE ts IS NOT NULL),
+c AS (SELECT beat, iy, iw, count(*) AS n FROM k WHERE beat IS NOT NULL GROUP BY ALL),
+p AS (SELECT beat, n, lag(n) OVER (PARTITION BY beat ORDER BY iy, iw) AS prev FROM c),
+d AS (SELECT {_BEAT_KEY} AS beat, med_income FROM beat_demographics),
+j AS (SELECT p.n, p.prev, CASE WHEN med_income >= 0 AND med_income < 25000 THEN 'a'
+                               WHEN med_income >= 25000 AND med_income < 50000 THEN 'b'
+                               WHEN med_income >= 50000 AND med_income < 75000 THEN 'c'
+                               WHEN med_income >= 75000 AND med_income < 100000 THEN 'd'
+                               WHEN med_income >= 100000 THEN 'e' END AS band
+      FROM p JOIN d ON p.beat = d.beat WHERE p.prev IS NOT NULL AND d.beat IS NOT NULL),
+b AS (SELECT * FROM j WHERE band IS NOT NULL)
+SELECT band, avg((n - prev) ^ 2) AS mse, count(*) AS rows FROM b GROUP BY band
+UNION ALL SELECT 'all', avg((n - prev) ^ 2), count(*) FROM b"""
+
+
+# ============================================================================= warehouse load
+
+def yearly_district_summary(current: DataFrame) -> DataFrame:
+    return current.where(F.col("occurred_at").isNotNull()).groupBy(
+        F.year("occurred_at").cast("int").alias("year"), "district").agg(F.count(F.lit(1)).alias("incidents"))
+
+
+def load_incident_warehouse(spark: SparkSession, root: str, database: str, export_path: str) -> DataFrame:
+    """Typed current incidents into a year-partitioned table, plus a yearly district summary.
+
+    Both tables are overwritten on every load, so loading the same input
+    again leaves them unchanged. The summary is also exported as a
+    tab-separated folder; the returned rows are read back from the catalog.
+    """
+    from strata.sources.catalog import create_table_as, ensure_database
+    ensure_database(spark, database)
+    typed = typed_current_incidents(read_table(spark, root, "incidents")).where(
+        F.col("occurred_at").isNotNull()).withColumn("year", F.year("occurred_at").cast("int"))
+    create_table_as(typed, f"{database}.current_incidents", partition_by=["year"])
+    summary = yearly_district_summary(spark.table(f"{database}.current_incidents"))
+    create_table_as(summary, f"{database}.yearly_district_summary")
+    stored = spark.table(f"{database}.yearly_district_summary")
+    stored.write.mode("overwrite").option("sep", "\t").csv(export_path)
+    return stored
+
+
+def incident_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    from strata.session import shared_dir
+    return load_incident_warehouse(spark, root, "incident_warehouse", shared_dir(spark, "yearly-summary-tsv"))
+
+
+# ============================================================================= demographics
+
+def demographics_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, sample deviation, quartiles, range and midpoint of each numeric demographic column.
+
+    The demographics are one row per beat (a fixed-size table), so exact
+    interpolated percentiles are cheap here.
+    """
+    from strata.operators.aggregates import describe_columns
+    demo = read_table(spark, root, "beat_demographics")
+    cols = [c for c, t in demo.dtypes if t == "double"]
+    return describe_columns(demo, cols)
+
+
+def _describe_sql() -> str:
+    from strata.sources.tables import SCHEMAS
+    parts = []
+    for spec in SCHEMAS["beat_demographics"].split(","):
+        name, typ = spec.split()
+        if typ != "double":
+            continue
+        v = f"CASE WHEN NOT isnan({name}) THEN {name} END"
+        parts.append(
+            f"SELECT '{name}' AS column_name, count({v}) AS count, avg({v}) AS mean, stddev_samp({v}) AS std, "
+            f"min({v}) AS min, quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50, "
+            f"quantile_cont({v}, 0.75) AS q75, max({v}) AS max, (min({v}) + max({v})) / 2 AS midpoint "
+            f"FROM beat_demographics")
+    return "\nUNION ALL ".join(parts)
+
+
+DEMOGRAPHICS_DESCRIBE_SQL = _describe_sql()
