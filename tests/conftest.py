@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,7 +8,8 @@ from strata.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", app_name="strata-tests", shuffle_partitions=8)
+    session = get_session("local[*]", app_name="strata-tests", shuffle_partitions=8,
+                          conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="strata-wh-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
