@@ -328,7 +328,8 @@ d AS (SELECT ts::DATE AS day, count(*) AS n FROM occ WHERE ts IS NOT NULL GROUP
 cal AS (SELECT unnest(generate_series((SELECT min(day) FROM d)::TIMESTAMP, (SELECT max(day) FROM d)::TIMESTAMP,
                                       INTERVAL 1 DAY))::DATE AS day),
 x AS (SELECT cal.day, coalesce(d.n, 0) AS n FROM cal LEFT JOIN d USING (day)),
-s AS (SELECT day, n, 0.5 * n + 0.3 * lag(n, 1) OVER (ORDER BY day) + 0.2 * lag(n, 2) OVER (ORDER BY day) AS sm,
+s AS (SELECT day, n, 0.5::DOUBLE * n + 0.3::DOUBLE * lag(n, 1) OVER (ORDER BY day)
+                    + 0.2::DOUBLE * lag(n, 2) OVER (ORDER BY day) AS sm,
              row_number() OVER (ORDER BY day) AS rn FROM x)
 SELECT day, n::BIGINT AS count, sm AS smoothed FROM s WHERE rn >= 3"""
 

@@ -89,9 +89,9 @@ per AS (SELECT c.cls::VARCHAR AS class_name,
 f AS (SELECT class_name, precision, recall,
              coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support FROM per)
 SELECT * FROM f
-UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM f
 UNION ALL SELECT 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
-                 sum(f1 * support) / sum(support), sum(support) FROM f"""
+                 sum(f1 * support) / sum(support), sum(support)::BIGINT FROM f"""
 
 SCORE_ROC_CURVE_SQL = "WITH" + _SCORED + """,
 t AS (SELECT score AS threshold, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
