@@ -15,6 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, fn) -> Column:
+    """Evaluate ``value`` once and pass it to ``fn`` as a lambda variable.
+
+    Lambda bodies that mention an array expression several times would
+    otherwise re-evaluate it for every element they visit.
+    """
+    return F.transform(F.array(value), fn)[0]
+
+
 def valid_grid(c: Column, cells: int) -> Column:
     """Non-null array with exactly ``cells`` values, none NULL or NaN."""
     return c.isNotNull() & (F.size(c) == cells) & ~F.exists(c, lambda v: v.isNull() | F.isnan(v))
@@ -102,10 +111,13 @@ def rank_filter(img: Column, height: int, width: int, radius: int = 1) -> Column
     """Median (middle order statistic) and mean of each interior square neighbourhood."""
     k = (2 * radius + 1) ** 2
 
+    def stats(nb):
+        return F.struct(F.array_sort(nb)[k // 2].alias("median"),
+                        (F.aggregate(nb, F.lit(0.0), lambda acc, v: acc + v) / k).alias("mean"))
+
     def fn(im, y, x):
-        nb = neighbourhood(im, y, x, radius, width)
-        return {"median": F.array_sort(nb)[k // 2],
-                "mean": F.aggregate(nb, F.lit(0.0), lambda acc, v: acc + v) / k}
+        s = let(neighbourhood(im, y, x, radius, width), stats)
+        return {"median": s["median"], "mean": s["mean"]}
     return map_positions(img, positions(radius, height - 1 - radius, radius, width - 1 - radius), fn)
 
 
@@ -113,10 +125,14 @@ def pool(img: Column, size: int, height: int, width: int) -> Column:
     """Max and mean over non-overlapping ``size`` x ``size`` tiles: (ty, tx, max_value, mean_value)."""
     tiles = positions(0, height // size - 1, 0, width // size - 1)
 
+    def stats(vals):
+        return F.struct(F.array_max(vals).alias("mx"),
+                        (F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v) / (size * size)).alias("mn"))
+
     def fn(im, ty, tx):
-        vals = F.array(*[cell(im, ty * size + a, tx * size + b, width) for a in range(size) for b in range(size)])
-        return {"max_value": F.array_max(vals),
-                "mean_value": F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v) / (size * size)}
+        s = let(F.array(*[cell(im, ty * size + a, tx * size + b, width) for a in range(size) for b in range(size)]),
+                stats)
+        return {"max_value": s["mx"], "mean_value": s["mn"]}
     return F.transform(map_positions(img, tiles, fn), lambda s: F.struct(
         s["y"].alias("ty"), s["x"].alias("tx"), s["max_value"].alias("max_value"), s["mean_value"].alias("mean_value")))
 
@@ -134,19 +150,24 @@ def histogram(img: Column, bins: int, lo: float, hi: float) -> Column:
                        lambda b: F.size(F.filter(idx, lambda i: i == b)).cast("bigint"))
 
 
+def _with_range(img: Column, fn) -> Column:
+    return let(F.struct(img.alias("img"), F.array_min(img).alias("lo"), F.array_max(img).alias("hi")),
+               lambda r: fn(r["img"], r["lo"], r["hi"]))
+
+
 def rescale(img: Column) -> Column:
     """(v - min) / (max - min) per image; 0 everywhere for a constant image."""
-    lo, hi = F.array_min(img), F.array_max(img)
-    return F.transform(img, lambda v: F.when(hi == lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo)))
+    return _with_range(img, lambda im, lo, hi: F.transform(
+        im, lambda v: F.when(hi == lo, F.lit(0.0)).otherwise((v - lo) / (hi - lo))))
 
 
 def equalize(img: Column, bins: int = 256) -> Column:
     """Each cell mapped to the share of its image's cells in the same or a lower bin."""
-    lo, hi = F.array_min(img), F.array_max(img)
-    b = F.transform(img, lambda v: F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.floor((v - lo) / (hi - lo) * bins), F.lit(bins - 1))))
-    n = F.size(img)
-    return F.transform(b, lambda own: F.size(F.filter(b, lambda o: o <= own)) / n)
+    def bin_of(im, lo, hi):
+        return F.transform(im, lambda v: F.when(hi == lo, F.lit(0)).otherwise(
+            F.least(F.floor((v - lo) / (hi - lo) * bins), F.lit(bins - 1))))
+    return let(_with_range(img, bin_of), lambda b: F.transform(
+        b, lambda own: F.size(F.filter(b, lambda o: o <= own)) / F.size(b)))
 
 
 def template_scores(img: Column, template: Sequence[Sequence[float]], height: int, width: int) -> Column:
@@ -154,15 +175,21 @@ def template_scores(img: Column, template: Sequence[Sequence[float]], height: in
     th, tw = len(template), len(template[0])
     flat = [float(v) for row in template for v in row]
     tmean = sum(flat) / len(flat)
-    tc = [v - tmean for v in flat]
-    tss = sum(v * v for v in tc)
+    tc = F.array(*[F.lit(v - tmean) for v in flat])
+    tss = sum((v - tmean) ** 2 for v in flat)
+    n = len(flat)
+
+    def score(win):
+        def centred(wc):
+            num = F.aggregate(F.zip_with(wc, tc, lambda a, b: a * b), F.lit(0.0), lambda acc, v: acc + v)
+            wss = F.aggregate(wc, F.lit(0.0), lambda acc, v: acc + v * v)
+            return F.when(wss > 0, num / F.sqrt(wss * tss))
+        mean = F.aggregate(win, F.lit(0.0), lambda acc, v: acc + v) / n
+        return let(F.transform(win, lambda v: v - mean), centred)
 
     def fn(im, oy, ox):
-        win = [cell(im, oy + a, ox + b, width) for a in range(th) for b in range(tw)]
-        wmean = sum(win[1:], win[0]) / len(win)
-        num = sum((w - wmean) * t for w, t in zip(win, tc) if t != 0) if any(tc) else F.lit(0.0)
-        wss = sum((w - wmean) * (w - wmean) for w in win)
-        return {"score": F.when(wss > 0, num / F.sqrt(wss * tss))}
+        win = F.array(*[cell(im, oy + a, ox + b, width) for a in range(th) for b in range(tw)])
+        return {"score": let(win, score)}
     return map_positions(img, positions(0, height - th, 0, width - tw), fn)
 
 
