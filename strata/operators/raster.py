@@ -203,3 +203,34 @@ def to_cells(img: Column, width: int) -> Column:
     """Array of (y, x, value) for every cell, for exploding into a cell table."""
     return F.transform(img, lambda v, i: F.struct(F.floor(i / width).cast("int").alias("y"),
                                                   (i % width).cast("int").alias("x"), v.alias("value")))
+
+
+# Luma weights for grey conversion (red, green, blue).
+GREY_WEIGHTS = (0.299, 0.587, 0.114)
+
+
+def mix_channels(channels: Sequence[Column], weights: Sequence[float] = GREY_WEIGHTS) -> Column:
+    """Weighted sum of equally shaped channel arrays (grey conversion, or one channel with a 1 weight)."""
+    out = F.transform(channels[0], lambda v: v * weights[0])
+    for ch, w in zip(channels[1:], weights[1:]):
+        out = F.zip_with(out, ch, lambda a, b: a + b * w)
+    return out
+
+
+def transform_arrays(c: Column, op: str, arg=None) -> Column:
+    """Element-wise arithmetic ('add', 'mul'), 'slice' (start, length), 'tile' (times) on ragged arrays."""
+    if op == "add":
+        return F.transform(c, lambda v: v + arg)
+    if op == "mul":
+        return F.transform(c, lambda v: v * arg)
+    if op == "slice":
+        return F.slice(c, arg[0], arg[1])
+    if op == "tile":
+        return F.flatten(F.array_repeat(c, arg))
+    raise ValueError(f"unknown array op {op!r}")
+
+
+def reduce_array(c: Column, fn: str = "sum") -> Column:
+    """Sum or mean of one row's array."""
+    total = F.aggregate(c, F.lit(0.0), lambda acc, v: acc + v)
+    return total if fn == "sum" else total / F.size(c)
