@@ -46,16 +46,18 @@ def store_movie_pairs(spark: SparkSession, root: str, database: str) -> DataFram
     return spark.table(f"{database}.movie_pairs")
 
 
-def recommendations_for_seed(high: DataFrame, seed: int) -> DataFrame:
-    """Other movies scored by co-rating row pairs with ``seed`` (both sides searched).
+def recommendations_for_seed(high: DataFrame, seed: int, both_sides: bool = True) -> DataFrame:
+    """Other movies scored by co-rating row pairs with ``seed``.
 
     Only users who rated the seed highly are paired, so the full pair table
     is never built: the seed's users are one aggregate, joined back to their
-    own high ratings.
+    own high ratings. Pairs are stored smaller id first; ``both_sides=False``
+    searches only pairs where the seed is the second movie, which returns
+    only movies with smaller ids (the older one-sided lookup).
     """
     m = _multiplicity(high)
     seed_users = m.where(F.col("movie_id") == seed).select("user_id", F.col("c").alias("c_seed"))
-    others = m.where(F.col("movie_id") != seed)
+    others = m.where(F.col("movie_id") != seed) if both_sides else m.where(F.col("movie_id") < seed)
     scored = others.join(seed_users, "user_id").groupBy(F.col("movie_id").alias("recommended_movie")).agg(
         F.sum(F.col("c") * F.col("c_seed")).alias("score"))
     return scored

@@ -121,3 +121,15 @@ def test_batch_inference_embeds_every_document(spark, data_root):
     n = duck("SELECT count(*) AS n FROM documents", root)["n"][0]
     assert len(out) == n and out["doc_id"].is_unique
     assert all(len(e) == dc.ENCODER_DIM for e in out["embedding"])
+
+
+def test_welch_option(spark):
+    from strata.operators.stats import two_sample_t
+    rows = [("p1", float(v)) for v in (10, 12, 14, 11)] + [("p2", float(v)) for v in (20, 25, 30)]
+    df = spark.createDataFrame(rows, "period string, n double")
+    r = two_sample_t(df, "period", "n", "p1", "p2", welch=True).first()
+    import statistics
+    a, b = [10, 12, 14, 11], [20, 25, 30]
+    va, vb = statistics.variance(a) / 4, statistics.variance(b) / 3
+    assert math.isclose(r["t_stat"], abs(statistics.mean(a) - statistics.mean(b)) / math.sqrt(va + vb))
+    assert math.isclose(r["dof"], (va + vb) ** 2 / (va ** 2 / 3 + vb ** 2 / 2))

@@ -117,3 +117,11 @@ def test_approx_distinct_raters_within_tolerance(spark, data_root):
     got = dict(ra.movie_distinct_raters_approx(spark, root).collect())
     assert set(got) == set(exact)
     assert all(abs(got[m] - exact[m]) <= 0.05 * exact[m] for m in exact)
+
+
+def test_one_sided_seed_lookup_returns_smaller_ids(spark, data_root):
+    from pyspark.sql import functions as F
+    root = f"{data_root}/sf0.01"
+    high = spark.read.parquet(f"{root}/ratings.parquet").where(F.col("rating") > 3)
+    old = ra.recommendations_for_seed(high, 296, both_sides=False).collect()
+    assert all(r["recommended_movie"] < 296 for r in old)
