@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 
 def save_model(spark: SparkSession, model: PipelineModel, root: str, name: str, features: Sequence[str]) -> None:
-    """Save ``model`` under ``root/name`` and record its feature list in the manifest."""
-    model.write().overwrite().save(f"{root}/models/{name}")
+    """Save ``model`` under ``root/models/name`` and record its feature list in the manifest.
+
+    An existing model of that name is an error; nothing is replaced.
+    """
+    model.write().save(f"{root}/models/{name}")
     entry = spark.createDataFrame([(name, list(features))], "name string, features array<string>")
     entry.coalesce(1).write.mode("append").json(f"{root}/manifest")
 

@@ -246,8 +246,8 @@ def write_quarantine(spark: SparkSession, root: str, quarantine_path: str, clean
     reliable checkpoint, so both outputs come from the same pass.
     """
     rows = validate_incidents(spark, root).checkpoint(eager=True)
-    rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    rows.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
+    rows.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
+    rows.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
     return rows.groupBy(F.coalesce("reason", F.lit("clean")).alias("reason")).agg(
         F.count(F.lit(1)).alias("rows"))
 
@@ -578,9 +578,10 @@ def yearly_district_summary(current: DataFrame) -> DataFrame:
 def load_incident_warehouse(spark: SparkSession, root: str, database: str, export_path: str) -> DataFrame:
     """Typed current incidents into a year-partitioned table, plus a yearly district summary.
 
-    Both tables are overwritten on every load, so loading the same input
-    again leaves them unchanged. The summary is also exported as a
-    tab-separated folder; the returned rows are read back from the catalog.
+    Both tables are replaced on every load (they belong to this job), so
+    loading the same input again leaves them unchanged. The summary is also
+    exported as a tab-separated folder, which must not exist yet; the
+    returned rows are read back from the catalog.
     """
     from strata.sources.catalog import create_table_as, ensure_database
     ensure_database(spark, database)
@@ -590,13 +591,13 @@ def load_incident_warehouse(spark: SparkSession, root: str, database: str, expor
     summary = yearly_district_summary(spark.table(f"{database}.current_incidents"))
     create_table_as(summary, f"{database}.yearly_district_summary")
     stored = spark.table(f"{database}.yearly_district_summary")
-    stored.write.mode("overwrite").option("sep", "\t").csv(export_path)
+    stored.write.mode("errorifexists").option("sep", "\t").csv(export_path)
     return stored
 
 
 def incident_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     from strata.session import shared_dir
-    return load_incident_warehouse(spark, root, "incident_warehouse", shared_dir(spark, "yearly-summary-tsv"))
+    return load_incident_warehouse(spark, root, "incident_warehouse", shared_dir(spark, "yearly-summary") + "/tsv")
 
 
 # ============================================================================= demographics

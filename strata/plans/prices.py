@@ -45,7 +45,7 @@ def index_price_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def write_merged_series(series: DataFrame, path: str) -> None:
     """Write the merged series as one date-sorted CSV folder (range-partitioned sort)."""
-    series.orderBy("price_date").write.mode("overwrite").option("header", True).csv(path)
+    series.orderBy("price_date").write.mode("errorifexists").option("header", True).csv(path)
 
 
 def weekly_means(series: DataFrame, date: str = "price_date", value: str = "close") -> DataFrame:

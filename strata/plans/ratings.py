@@ -67,9 +67,14 @@ def movie_recommendations_for_seed(spark: SparkSession, root: str, seed: int = S
     return recommendations_for_seed(_high(spark, root), seed)
 
 
-def export_recommendations(recs: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with 'movie<TAB>score' lines, score descending then movie."""
-    recs.orderBy(F.col("score").desc(), F.col("recommended_movie")).write.mode("overwrite") \
+def export_recommendations(recs: DataFrame, path: str, replace: bool = False) -> None:
+    """Write 'movie<TAB>score' lines to ``path``, score descending then movie.
+
+    The export folder is replaced only when the caller asks for it with
+    ``replace=True``; by default an existing folder is an error.
+    """
+    recs.orderBy(F.col("score").desc(), F.col("recommended_movie")).write \
+        .mode("overwrite" if replace else "errorifexists") \
         .option("sep", "\t").csv(path)
 
 

@@ -39,7 +39,7 @@ def ngram_substring_means(spark: SparkSession, root: str) -> DataFrame:
 def write_substring_means(means: DataFrame, path: str) -> None:
     """'year,substring,mean' lines to the output folder."""
     means.select(F.format_string("%d,%s,%s", "year", "substring", F.col("mean_volumes").cast("string"))
-                 .alias("value")).write.mode("overwrite").text(path)
+                 .alias("value")).write.mode("errorifexists").text(path)
 
 
 def reject_counts(parsed: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def song_line_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_artist_durations(durations: DataFrame, path: str) -> None:
-    durations.write.mode("overwrite").csv(path)
+    durations.write.mode("errorifexists").csv(path)
 
 
 _NGRAM_VALID = r"""

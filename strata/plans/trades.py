@@ -116,7 +116,7 @@ def backtest_report(folds: DataFrame, path: str) -> None:
         "test_month", "rmse", "r2", "mape").alias("value"))
     overall = folds.agg(F.format_string("overall mean_r2 %.4f mean_mape %.4f max_mape %.4f min_mape %.4f",
                                         F.avg("r2"), F.avg("mape"), F.max("mape"), F.min("mape")).alias("value"))
-    lines.unionByName(overall).coalesce(1).write.mode("overwrite").text(path)
+    lines.unionByName(overall).coalesce(1).write.mode("errorifexists").text(path)
 
 
 def _with_previous(bars: DataFrame) -> DataFrame:

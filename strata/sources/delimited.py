@@ -57,7 +57,9 @@ def read_lines(spark: SparkSession, path: str, drop_header: bool = False) -> Dat
     return lines.where(F.col("line") != first)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True, mode: str = "overwrite") -> None:
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
+                    mode: str = "errorifexists") -> None:
+    """CSV or TSV export; replacing an existing folder needs an explicit ``mode='overwrite'``."""
     df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
 
 
@@ -65,7 +67,7 @@ def write_report(df: DataFrame, path: str, template: str, cols: Sequence[str | C
                  order: Sequence[str | Column] = ()) -> None:
     """One formatted text line per row (``format_string`` template), optionally sorted."""
     out = df.orderBy(*order) if order else df
-    out.select(F.format_string(template, *cols).alias("value")).write.mode("overwrite").text(path)
+    out.select(F.format_string(template, *cols).alias("value")).write.mode("errorifexists").text(path)
 
 
 def run_sql(spark: SparkSession, text: str, **tables: DataFrame) -> DataFrame:

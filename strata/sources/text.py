@@ -71,4 +71,4 @@ def parse_song_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def write_rejects(parsed: DataFrame, path: str) -> None:
     """Write rejected lines with their reason to a quarantine folder."""
-    parsed.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(path)
+    parsed.where(F.col("reject_reason").isNotNull()).write.mode("errorifexists").parquet(path)

@@ -1,14 +1,17 @@
 """Exactly-once keyed sinks for Structured Streaming micro-batches.
 
 ``foreachBatch`` hands each micro-batch with its id to ``write_batch``,
-which overwrites the folder of that id: a batch replayed after a restart
-(Spark re-runs the last uncommitted one from the checkpoint) rewrites the
-same rows instead of adding them twice. The keyed table is the newest
-entry per key across the log, so each batch costs only its own size.
+which appends it under ``batch=<id>/attempt=<unique>``. A batch replayed
+after a restart (Spark re-runs the last uncommitted one from the
+checkpoint) carries the same rows, and the keyed table keeps one entry per
+key (the newest by the ordering columns, the batch id among them), so a
+replay never counts twice and nothing is ever deleted. Each batch costs
+only its own size.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +19,14 @@ from pyspark.sql import functions as F
 
 
 def write_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
-    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-        f"{log_path}/batch={batch_id}")
+    batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
+        f"{log_path}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def latest_per_key(spark: SparkSession, log_path: str, keys: Sequence[str], order: Sequence[str],
                    schema: str) -> DataFrame:
     """Per key, the log row that is greatest in ``order`` (for example the batch id or a version)."""
-    log = spark.read.schema(schema + ", batch_id bigint").parquet(f"{log_path}/batch=*")
+    log = spark.read.schema(schema + ", batch_id bigint").parquet(f"{log_path}/batch=*/attempt=*")
     payload = [c for c in log.columns if c not in keys and c not in order]
     best = log.groupBy(*keys).agg(F.max(F.struct(*order, *payload)).alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload + [o for o in order if o != "batch_id"]])
@@ -33,5 +36,5 @@ def compact(spark: SparkSession, log_path: str, keys: Sequence[str], order: Sequ
             snapshot_path: str) -> DataFrame:
     """Write the current keyed table as one snapshot (to bound merge-on-read cost)."""
     table = latest_per_key(spark, log_path, keys, order, schema)
-    table.write.mode("overwrite").parquet(snapshot_path)
+    table.write.mode("errorifexists").parquet(snapshot_path)
     return spark.read.parquet(snapshot_path)

@@ -80,7 +80,7 @@ def test_approx_distinct_blocks_within_tolerance(spark, data_root):
 def test_warehouse_load_is_repeatable(spark, data_root, tmp_path):
     root = f"{data_root}/odd"
     first = inc.load_incident_warehouse(spark, root, "wh_test", str(tmp_path / "tsv")).collect()
-    second = inc.load_incident_warehouse(spark, root, "wh_test", str(tmp_path / "tsv")).collect()
+    second = inc.load_incident_warehouse(spark, root, "wh_test", str(tmp_path / "tsv-again")).collect()
     assert sorted(first, key=str) == sorted(second, key=str)
     expected = duck(inc.INCIDENT_WAREHOUSE_LOAD_SQL, root)
     assert_frames_match(spark.table("wh_test.yearly_district_summary"), expected)
