@@ -296,7 +296,7 @@ def incident_global_sequence(spark: SparkSession, root: str) -> DataFrame:
     return global_row_number(cur, [F.col("updated_on"), F.col("incident_id")], "seq")
 
 
-# ============================================================================= reference SQL
+# ============================================================================= DuckDB check SQL
 # DuckDB statements over the same tables (registered as views under their
 # names) that state what each report returns; the tests run both and compare.
 

@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL in DuckDB and compare it with a Spark result."""
+"""Helpers that run DuckDB check SQL in DuckDB and compare it with a Spark result."""
 
 from __future__ import annotations
 

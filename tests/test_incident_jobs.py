@@ -16,7 +16,7 @@ ORACLE_CASES = [
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, data_root, size, query, sql):
+def test_matches_duckdb_sql(spark, data_root, size, query, sql):
     root = f"{data_root}/{size}"
     assert_frames_match(query(spark, root), duck(sql, root), rel=1e-7, abs_=1e-7)
 
