@@ -631,3 +631,28 @@ def _describe_sql() -> str:
 
 
 DEMOGRAPHICS_DESCRIBE_SQL = _describe_sql()
+
+
+# ============================================================================= location profile
+
+def incident_arrest_share_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """Arrest share of current incidents per occurrence year and location description.
+
+    Locations are trimmed and upper-cased; a missing or blank location is
+    reported as 'UNKNOWN'. One grouped aggregation (partial, then final).
+    """
+    df = _occurred(spark, root, ["arrest", "location_description"])
+    loc = normalize_key("location_description")
+    loc = F.when(loc.isNull() | (loc == ""), F.lit("UNKNOWN")).otherwise(loc)
+    out = df.groupBy(F.year("occurred_at").cast("int").alias("year"), loc.alias("location")).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(is_true_text("arrest")).alias("arrests"))
+    return out.withColumn("arrest_share", F.col("arrests") / F.col("incidents"))
+
+
+INCIDENT_ARREST_SHARE_BY_LOCATION_SQL = "WITH" + _CURRENT + r""",
+k AS (SELECT year(ts)::INT AS year,
+             coalesce(nullif(upper(regexp_replace(regexp_replace(location_description, '^\s+|\s+$', '', 'g'),
+                                                  '\s+', ' ', 'g')), ''), 'UNKNOWN') AS location, arrest
+      FROM occ WHERE ts IS NOT NULL)
+SELECT year, location, count(*) AS incidents, count(*) FILTER (WHERE arrest = 'true') AS arrests,
+       count(*) FILTER (WHERE arrest = 'true') / count(*) AS arrest_share FROM k GROUP BY 1, 2"""

@@ -87,3 +87,15 @@ SELECT year, substring, avg(volumes) AS mean_volumes FROM s WHERE contains(word,
 
 LONGEST_NGRAM_WORD_SQL = "WITH" + _NGRAM_VALID + """
 SELECT word, length(word)::INT AS length FROM w ORDER BY length(word) DESC, word LIMIT 1"""
+
+
+def ngram_yearly_volume_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Total volumes and valid lines per year of the n-gram extract (the denominators for shares)."""
+    ok = _ngrams(spark, root).where(F.col("reject_reason").isNull())
+    return ok.groupBy("year").agg(F.sum("volumes").alias("total_volumes"), F.count(F.lit(1)).alias("lines"))
+
+
+NGRAM_YEARLY_VOLUME_TOTALS_SQL = "WITH" + _NGRAM_VALID.replace(
+    "w AS (SELECT unnest(f[1:n - 3]) AS word, f[n - 2]::INT AS year, replace(f[n], '\"', '')::BIGINT AS volumes FROM v)",
+    "w AS (SELECT f[n - 2]::INT AS year, replace(f[n], '\"', '')::BIGINT AS volumes FROM v)") + """
+SELECT year, sum(volumes)::BIGINT AS total_volumes, count(*) AS lines FROM w GROUP BY year"""
