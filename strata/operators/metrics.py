@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.running import running_totals
+from strata.session import materialize
 
 
 def regression_metrics(df: DataFrame, label: str, prediction: str, by: Sequence[str | Column] = ()) -> DataFrame:
@@ -62,9 +63,10 @@ def classification_report(df: DataFrame, label: str, prediction: str) -> DataFra
 
 
 def _threshold_counts(df: DataFrame, label: str, score: str) -> DataFrame:
+    """Positives and negatives per distinct score with running totals (descending), materialised once."""
     per = df.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    return running_totals(per, "threshold", ["pos", "neg"], descending=True)
+    return materialize(running_totals(materialize(per), "threshold", ["pos", "neg"], descending=True))
 
 
 def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
@@ -75,7 +77,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     total minus its own counts, so the area needs no ordered window.
     """
     cum = _threshold_counts(df, label, score)
-    totals = df.agg(F.count_if(F.col(label) == 1).alias("P"), F.count_if(F.col(label) != 1).alias("N"))
+    totals = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     P = totals.select("P").scalar()
     N = totals.select("N").scalar()
     tpr = F.try_divide(F.col("cum_pos"), P)
@@ -91,7 +93,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
 def pr_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     """(threshold, precision, recall, average_precision); AP is a step sum."""
     cum = _threshold_counts(df, label, score)
-    P = df.agg(F.count_if(F.col(label) == 1)).scalar()
+    P = cum.agg(F.sum("pos")).scalar()
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     recall = F.try_divide(F.col("cum_pos"), P)
     pts = cum.select("threshold", precision.alias("precision"), recall.alias("recall"),

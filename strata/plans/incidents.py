@@ -24,6 +24,7 @@ from strata.operators.sampling import keyed_bernoulli, sample_with_replacement
 from strata.operators.series import convolve_series, global_row_number
 from strata.operators.stats import dense_series, pairwise_correlation, two_sample_t
 from strata.plans.prices import merge_extracts, weekly_means
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 
@@ -76,8 +77,8 @@ def daily_incident_convolution(spark: SparkSession, root: str,
     the calendar, not the data), and the convolution fans each day out to
     the days it feeds, so no ordered window over the whole series is needed.
     """
-    days = _occurred(spark, root).groupBy(F.to_date("occurred_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"))
+    days = materialize(_occurred(spark, root).groupBy(F.to_date("occurred_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")))
     span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     dense = calendar.join(days, "day", "left").select(
@@ -93,13 +94,19 @@ def daily_incident_convolution(spark: SparkSession, root: str,
 def recent_block_hotspots(spark: SparkSession, root: str, years_back: int = 3, k: int = 10) -> DataFrame:
     """Top ``k`` blocks in the years ``>= max(year) - years_back`` (rank, block, incidents).
 
-    The anchor year is a scalar subquery inside the plan; nothing is
-    collected to the driver.
+    Current incidents are reduced once to counts per (block, year), a table
+    bounded by blocks x years, which is materialised so the anchor year (a
+    scalar subquery) and the window sum read it instead of repeating the
+    dedup shuffle of the fact table.
     """
-    df = _occurred(spark, root, ["block"]).withColumn("year", F.year("occurred_at"))
-    latest = df.agg(F.max("year")).scalar()
-    recent = df.where(F.col("year") >= latest - years_back)
-    return top_keys(recent, normalize_key("block"), k, "block", "incidents")
+    df = _occurred(spark, root, ["block"])
+    counts = materialize(df.groupBy(normalize_key("block").alias("block"), F.year("occurred_at").alias("year"))
+                         .agg(F.count(F.lit(1)).alias("n")))
+    latest = counts.agg(F.max("year")).scalar()
+    recent = counts.where(F.col("year") >= latest - years_back).groupBy("block").agg(F.sum("n").alias("incidents"))
+    top = recent.orderBy(F.col("incidents").desc(), F.col("block")).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(F.col("incidents").desc(), F.col("block"))).cast("int")
+                      .alias("rank"), "block", "incidents")
 
 
 def hotspot_beats_per_capita(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -120,12 +127,10 @@ def hotspot_beats_per_capita(spark: SparkSession, root: str, k: int = 20) -> Dat
 
 def beat_yearly_correlation(spark: SparkSession, root: str, years_back: int = 5) -> DataFrame:
     """Pearson r of yearly counts for every pair of 4-digit beats (beat_a < beat_b)."""
-    df = (_occurred(spark, root, ["beat"]).where(F.col("beat").rlike("^[0-9]{4}$"))
-          .withColumn("year", F.year("occurred_at")))
-    latest = df.agg(F.max("year")).scalar()
-    counts = (df.where(F.col("year") >= latest - years_back)
-              .groupBy("beat", "year").agg(F.count(F.lit(1)).alias("n")))
-    series = dense_series(counts, "beat", "year", "n")
+    df = _occurred(spark, root, ["beat"]).where(F.col("beat").rlike("^[0-9]{4}$"))
+    counts = materialize(df.groupBy("beat", F.year("occurred_at").alias("year")).agg(F.count(F.lit(1)).alias("n")))
+    latest = counts.agg(F.max("year")).scalar()
+    series = dense_series(counts.where(F.col("year") >= latest - years_back), "beat", "year", "n")
     return pairwise_correlation(series, "beat")
 
 

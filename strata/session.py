@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -75,6 +75,19 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate once to the shared checkpoint folder and read it back.
+
+    Used for aggregates that several branches of a plan read (a scalar and
+    the main branch, both sides of a self-join): Spark would otherwise
+    recompute everything below them, including the large shuffles, once per
+    branch. The checkpoint also cuts lineage, so a lost executor does not
+    send the job back to the raw scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a stored table: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
