@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.running import running_totals
+from strata.session import materialize
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
@@ -18,9 +19,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFr
     requested rank is looked up in the cumulative counts. Memory stays
     bounded by the number of distinct values per bucket.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(
-        F.count(F.lit(1)).alias("c"))
-    cum = running_totals(counts, "v", ["c"])
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(F.col(value).alias("v")).agg(
+        F.count(F.lit(1)).alias("c")))
+    cum = materialize(running_totals(counts, "v", ["c"]))
     n = counts.agg(F.sum("c")).scalar()
     out = []
     for i, p in enumerate(probs):
