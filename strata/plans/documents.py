@@ -26,7 +26,12 @@ def document_features(docs: DataFrame) -> DataFrame:
         "doc_id", F.coalesce(F.col("n_chars"), F.length(text)).cast("double").alias("chars"),
         F.size(F.split(text, "\n")).cast("double").alias("lines"),
         F.coalesce(F.try_divide(upper, letters), F.lit(0.0)).cast("double").alias("upper_share"),
-        F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"))
+        _category("lang").alias("lang"), _category("source").alias("source"))
+
+
+def _category(c: str) -> Column:
+    """Category text, with a missing or blank value read as 'unknown' (encoders need a non-empty name)."""
+    return F.when(F.col(c).isNull() | (F.trim(F.col(c)) == ""), F.lit("unknown")).otherwise(F.col(c))
 
 
 def labelled_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import raster
 from strata.operators.sampling import hash_uniform
+from strata.session import spread
 from strata.sources.tables import read_table
 
 SIDE = 8
@@ -23,16 +24,6 @@ SHARPEN = ((0, -1, 0), (-1, 5, -1), (0, -1, 0))
 EDGE_TEMPLATE = ((1, 0, -1), (2, 0, -2), (1, 0, -1))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy per-row work at least one partition per core.
-
-    A large input already arrives in many splits and is left as it is; a
-    small file read as a single split is spread by a round-robin shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def images(spark: SparkSession, root: str) -> DataFrame:
     """(vec_id, label, img) for every valid vector, values as doubles."""
     v = read_table(spark, root, "embeddings")

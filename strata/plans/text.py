@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.session import spread
 from strata.sources.tables import read_table
 from strata.sources.text import parse_ngram_lines, parse_song_lines
 
@@ -19,7 +20,7 @@ NGRAM_SUBSTRINGS = ("nu", "chi", "haw")
 
 
 def _ngrams(spark: SparkSession, root: str) -> DataFrame:
-    return parse_ngram_lines(read_table(spark, root, "ngram_lines"))
+    return parse_ngram_lines(spread(read_table(spark, root, "ngram_lines")))
 
 
 def substring_means(parsed: DataFrame, patterns: Sequence[str] = NGRAM_SUBSTRINGS) -> DataFrame:
@@ -57,7 +58,7 @@ def longest_ngram_word(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _songs(spark: SparkSession, root: str) -> DataFrame:
-    return parse_song_lines(read_table(spark, root, "song_lines"))
+    return parse_song_lines(spread(read_table(spark, root, "song_lines")))
 
 
 def artist_longest_duration(spark: SparkSession, root: str) -> DataFrame:

@@ -88,6 +88,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work at least one partition per core.
+
+    A large input already arrives in many splits and is returned as it is;
+    a small file read as a single split is spread by a round-robin shuffle
+    so parsing or per-row array work uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def table_path(root: str, name: str) -> str:
     """Location of a stored table: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"

@@ -29,7 +29,8 @@ def parse_ngram_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     f = split_whitespace(F.lower(F.col(line)))
     parsed = lines.select("*", f.alias("_f")).withColumn("_n", F.size("_f"))
-    year_txt = F.try_element_at("_f", F.col("_n") - 2)
+    # index 0 is an error even for try_element_at, so lines with fewer than three fields get NULL here
+    year_txt = F.when(F.col("_n") >= 3, F.element_at("_f", F.col("_n") - 2))
     vol_txt = F.regexp_replace(F.try_element_at("_f", F.col("_n")), '"', "")
     reason = (F.when(F.col("_n") < 4, "short")
               .when(~year_txt.rlike("^[0-9]+$"), "bad_year")

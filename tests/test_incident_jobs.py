@@ -133,3 +133,9 @@ def test_welch_option(spark):
     va, vb = statistics.variance(a) / 4, statistics.variance(b) / 3
     assert math.isclose(r["t_stat"], abs(statistics.mean(a) - statistics.mean(b)) / math.sqrt(va + vb))
     assert math.isclose(r["dof"], (va + vb) ** 2 / (va ** 2 / 3 + vb ** 2 / 2))
+
+
+def test_document_tree_handles_missing_categories(spark, data_root):
+    root = f"{data_root}/odd"
+    pred = dc.document_quality_tree(spark, root).toPandas()
+    assert len(pred) > 0 and pred["doc_id"].is_unique

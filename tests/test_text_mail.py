@@ -78,3 +78,31 @@ def test_mail_parser_edge_cases(spark):
     assert got["b/in/2."]["recipients"] == "" and got["b/in/2."]["body"] == ""
     assert got["b/in/2."]["sender_email"] == "z@y.com"
     assert got["c/in/3."]["recipients"] == "a@b.com" and got["c/in/3."]["body"] == ""
+
+
+def _python_ngram_rejects(lines):
+    """Brute-force reasons for n-gram lines, split on white space like str.split()."""
+    out = {}
+    for line in lines:
+        f = line.lower().split()
+        if len(f) < 4:
+            r = "short"
+        elif not f[-3].isascii() or not f[-3].isdigit():
+            r = "bad_year"
+        elif not (v := f[-1].replace('"', "")).isascii() or not v.isdigit():
+            r = "bad_volumes"
+        else:
+            continue
+        out[r] = out.get(r, 0) + 1
+    return out
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_ngram_reject_counts_match_python(spark, data_root, size):
+    from strata.sources.tables import read_table
+    from strata.sources.text import parse_ngram_lines
+    root = f"{data_root}/{size}"
+    parsed = parse_ngram_lines(read_table(spark, root, "ngram_lines"))
+    assert parsed.count() == duck("SELECT count(*) AS n FROM ngram_lines", root)["n"][0]
+    got = dict(tx.reject_counts(parsed).collect())
+    assert got == _python_ngram_rejects(list(duck("SELECT line FROM ngram_lines", root)["line"]))
