@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -93,6 +93,20 @@ SOBEL_X = ((-1, 0, 1), (-2, 0, 2), (-1, 0, 1))
 SOBEL_Y = ((-1, -2, -1), (0, 0, 0), (1, 2, 1))
 
 
+# Roberts cross kernels (2 x 2 diagonal differences), applied as correlation from the top-left cell.
+ROBERTS_A = ((1, 0), (0, -1))
+ROBERTS_B = ((0, 1), (-1, 0))
+
+
+def roberts_magnitude(img: Column, height: int, width: int) -> Column:
+    """sqrt((ga^2 + gb^2) / 2) for every 2 x 2 window, reported at its top-left cell."""
+    def fn(im, y, x):
+        ga = cell(im, y, x, width) - cell(im, y + 1, x + 1, width)
+        gb = cell(im, y, x + 1, width) - cell(im, y + 1, x, width)
+        return {"magnitude": F.sqrt((ga * ga + gb * gb) / 2)}
+    return map_positions(img, positions(0, height - 2, 0, width - 2), fn)
+
+
 def sobel_magnitude(img: Column, height: int, width: int) -> Column:
     """sqrt((gx^2 + gy^2) / 2) at every interior cell."""
     def fn(im, y, x):
@@ -199,6 +213,12 @@ def nearest_resize(img: Column, height: int, width: int, out_h: int, out_w: int)
     return map_positions(img, positions(0, out_h - 1, 0, out_w - 1), fn)
 
 
+def to_arrays(cells: DataFrame, image: str, y: str = "y", x: str = "x", value: str = "value") -> DataFrame:
+    """Cell table back to one row-major array per image (cells of one image are bounded by its size)."""
+    packed = F.array_sort(F.collect_list(F.struct(F.col(y).alias("y"), F.col(x).alias("x"), F.col(value).alias("v"))))
+    return cells.groupBy(image).agg(F.transform(packed, lambda s: s["v"]).alias("img"))
+
+
 def to_cells(img: Column, width: int) -> Column:
     """Array of (y, x, value) for every cell, for exploding into a cell table."""
     return F.transform(img, lambda v, i: F.struct(F.floor(i / width).cast("int").alias("y"),

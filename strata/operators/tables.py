@@ -255,3 +255,27 @@ def global_order_index(df: DataFrame, order: Sequence[Column], name: str = "row_
 
 def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "rank") -> DataFrame:
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
+def derive_features(df: DataFrame, spec: Mapping[str, tuple]) -> DataFrame:
+    """Add derived numeric features in one projection.
+
+    ``spec`` maps a new column to ``("log", a)``, ``("sqrt", a)``,
+    ``("product", a, b)``, ``("range", hi, lo)`` or
+    ``("norm_range", hi, lo, mean)`` = (hi - lo) / mean. The log of a
+    non-positive value and a zero denominator give NULL instead of an error.
+    """
+    def build(op, *cols):
+        c = [F.col(x) for x in cols]
+        if op == "log":
+            return F.when(c[0] > 0, F.log(c[0]))
+        if op == "sqrt":
+            return F.when(c[0] >= 0, F.sqrt(c[0]))
+        if op == "product":
+            return c[0] * c[1]
+        if op == "range":
+            return c[0] - c[1]
+        if op == "norm_range":
+            return F.try_divide(c[0] - c[1], c[2])
+        raise ValueError(f"unknown feature op {op!r}")
+    return df.withColumns({name: build(*args) for name, args in spec.items()})

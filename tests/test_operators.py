@@ -162,3 +162,24 @@ def test_mix_channels(spark):
     df = spark.createDataFrame([([1.0, 0.0], [0.0, 1.0], [1.0, 1.0])], "r array<double>, g array<double>, b array<double>")
     grey = df.select(raster.mix_channels([F.col("r"), F.col("g"), F.col("b")])).first()[0]
     assert grey == pytest.approx([0.299 + 0.114, 0.587 + 0.114])
+
+
+def test_derive_features_guards(spark):
+    df = spark.createDataFrame([(4.0, 2.0, 3.0), (0.0, 1.0, 0.0)], "hi double, lo double, mean double")
+    out = tables.derive_features(df, {"log_hi": ("log", "hi"), "prod": ("product", "hi", "lo"),
+                                      "rng": ("range", "hi", "lo"), "nrng": ("norm_range", "hi", "lo", "mean")})
+    rows = out.collect()
+    assert rows[0]["log_hi"] == pytest.approx(1.3862943611) and rows[0]["prod"] == 8.0
+    assert rows[0]["rng"] == 2.0 and rows[0]["nrng"] == pytest.approx(2 / 3)
+    assert rows[1]["log_hi"] is None and rows[1]["nrng"] is None
+
+
+def test_cells_round_trip_and_roberts(spark):
+    img = [float(v) for v in range(9)]
+    df = spark.createDataFrame([(7, img)], "id int, img array<double>")
+    cells = df.select("id", F.inline(raster.to_cells(F.col("img"), 3)))
+    back = raster.to_arrays(cells, "id").first()
+    assert back["img"] == img
+    mags = [r["magnitude"] for r in df.select(F.inline(raster.roberts_magnitude(F.col("img"), 3, 3))).collect()]
+    # each 2x2 window of 0..8 laid out row-major has diagonal differences 4 and 2
+    assert mags == pytest.approx([((16 + 4) / 2) ** 0.5] * 4)
