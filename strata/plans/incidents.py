@@ -276,9 +276,13 @@ def district_distinct_blocks_approx(spark: SparkSession, root: str, rsd: float =
 
 
 def incident_sample_keyed(spark: SparkSession, root: str, fraction: float = 0.001, seed: int = 42) -> DataFrame:
-    """Bernoulli sample of distinct incident ids, decided by a hash of id and seed."""
-    ids = read_table(spark, root, "incidents").select("incident_id").distinct()
-    return keyed_bernoulli(ids, "incident_id", fraction, seed)
+    """Bernoulli sample of distinct incident ids, decided by a hash of id and seed.
+
+    The decision depends only on the id, so the sample is taken before the
+    distinct: only the kept ids (a ``fraction`` of the rows) are shuffled.
+    """
+    ids = keyed_bernoulli(read_table(spark, root, "incidents").select("incident_id"), "incident_id", fraction, seed)
+    return ids.distinct()
 
 
 # Per-district sampling rates; other districts (and NULL) use DEFAULT_RATE.
