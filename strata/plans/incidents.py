@@ -10,6 +10,7 @@ analyst runs over that table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +21,7 @@ from strata.functions.columns import (district_in_range, is_true_text, normalize
 from strata.operators.aggregates import missing_counts, multi_grain_counts, seasonal_mean, top_keys, top_by
 from strata.operators.dedupe import latest_version
 from strata.operators.joins import small_side
-from strata.operators.sampling import keyed_bernoulli, sample_with_replacement
+from strata.operators.sampling import hash_uniform, keyed_bernoulli, sample_with_replacement
 from strata.operators.series import convolve_series, global_row_number
 from strata.operators.stats import dense_series, pairwise_correlation, two_sample_t
 from strata.plans.prices import merge_extracts, weekly_means
@@ -291,8 +292,16 @@ DEFAULT_RATE = 0.01
 
 
 def district_stratified_sample(spark: SparkSession, root: str, seed: int = 6) -> DataFrame:
-    """Poisson (with-replacement) sample of current incidents at a rate per district."""
-    cur = current_incidents(spark, root, ["district"])
+    """Poisson (with-replacement) sample of current incidents at a rate per district.
+
+    An incident gets at least one copy only if its draw u satisfies
+    u >= exp(-rate), and no rate exceeds the largest configured one, so
+    rows below exp(-largest rate) are dropped before the dedup shuffle; the
+    result is unchanged and only a few percent of the rows are shuffled.
+    """
+    top = max([DEFAULT_RATE, *DISTRICT_RATES.values()])
+    raw = read_table(spark, root, "incidents").where(hash_uniform(["incident_id"], seed) >= math.exp(-top))
+    cur = latest_version(raw, "incident_id", "updated_on", ["incident_id", "updated_on", "district"])
     rate = F.coalesce(*[F.when(F.col("district") == d, F.lit(r)) for d, r in DISTRICT_RATES.items()],
                       F.lit(DEFAULT_RATE))
     return sample_with_replacement(cur, "incident_id", rate, seed).select("incident_id", "district", "copies")
