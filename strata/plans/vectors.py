@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators import raster
 from strata.operators.linalg import moment_matrices, project
 from strata.operators.sampling import nested_split, split_by_key
+from strata.session import materialize
 from strata.sources.tables import read_table
 
 DIM = 64
@@ -48,8 +49,8 @@ def embedding_position_means(spark: SparkSession, root: str) -> DataFrame:
     vectors); the all-rows scope is derived from the per-label sums.
     """
     v = valid_vectors(spark, root)
-    per_label = v.groupBy("label").agg(F.count(F.lit(1)).alias("rows"),
-                                       *[F.sum(F.col("v")[i]).alias(f"s{i}") for i in range(DIM)]).cache()
+    per_label = materialize(v.groupBy("label").agg(F.count(F.lit(1)).alias("rows"),
+                                                   *[F.sum(F.col("v")[i]).alias(f"s{i}") for i in range(DIM)]))
     overall = per_label.agg(F.sum("rows").alias("rows"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(DIM)])
 
     def long(df: DataFrame, scope: str, label) -> DataFrame:
