@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root
+from strata.session import checkpoint_root, stored
 
 
 def undirected_min_edges(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
@@ -53,7 +53,7 @@ class _Lineage:
         return out
 
 
-def connected_components(edges: DataFrame, max_iter: int = 200, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """(vertex_id, component) with the component labelled by its smallest vertex id.
 
     Each round every vertex takes the smallest label among itself and its
@@ -61,28 +61,23 @@ def connected_components(edges: DataFrame, max_iter: int = 200, checkpoint_every
     halves label chains and makes the number of rounds grow with the log of
     the component diameter. Labels only decrease and stay inside the
     component, so the fixpoint labels every vertex with its component's
-    minimum id.
+    minimum id. Each round's tables are stored once before they are read twice.
     """
-    lin = _Lineage(checkpoint_every)
-    e = lin.keep(edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), force=True)
-    labels = lin.keep(e.groupBy(F.col("src").alias("vertex_id")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("component")), force=True)
+    both = stored(edges.select("src", "dst").unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    labels = both.groupBy(F.col("src").alias("vertex_id")).agg(F.least(F.col("src"), F.min("dst")).alias("component"))
+    labels = stored(labels, "labels")
     for _ in range(max_iter):
-        lin.next_round()
-        nb = e.join(labels.withColumnRenamed("vertex_id", "dst"), "dst").groupBy(
-            F.col("src").alias("vertex_id")).agg(F.min("component").alias("_nb"))
-        step = labels.join(nb, "vertex_id", "left").select(
-            "vertex_id", F.least("component", F.coalesce("_nb", "component")).alias("component"))
-        jumped = step.alias("s").join(step.alias("t"), F.col("s.component") == F.col("t.vertex_id"), "left").select(
-            F.col("s.vertex_id").alias("vertex_id"),
-            F.least(F.col("s.component"), F.coalesce(F.col("t.component"), F.col("s.component"))).alias("component"))
-        new = lin.keep(jumped)
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "vertex_id").where(
-            F.col("component") != F.col("_old"))
-        if changed.isEmpty():
-            return lin.finish(new)
-        labels = new
+        near = both.join(labels.withColumnRenamed("vertex_id", "dst"), "dst").groupBy(
+            F.col("src").alias("vertex_id")).agg(F.min("component").alias("_near"))
+        step = stored(labels.join(near, "vertex_id").select(
+            "vertex_id", F.least("component", "_near").alias("component"), F.col("component").alias("_old")), "labels")
+        target = step.select(F.col("vertex_id").alias("component"), F.col("component").alias("_next"))
+        jumped = stored(step.join(target, "component").select(
+            "vertex_id", F.col("_next").alias("component"), "_old"), "labels")
+        labels = jumped.select("vertex_id", "component")
+        if jumped.where(F.col("component") != F.col("_old")).isEmpty():
+            return labels
     raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
 
 

@@ -88,6 +88,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared folder as Parquet and read it back.
+
+    For tables that several later plans read. Unlike a checkpoint, the files
+    are compressed and columnar, and the table read back promises no
+    partitioning, so a later join on a skewed key still gets an exchange that
+    adaptive execution can split. The folder stays below
+    ``spark.checkpoint.dir``, since the result may be read at any later time.
+    """
+    path = f"{shared_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work at least one partition per core.
 
