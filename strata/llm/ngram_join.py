@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import chunks, group_starts, grouped, mix, ngram_hashes, text_bytes, word_hashes
+from strata.llm.graphs import local_labels
 from strata.operators.graph import connected_components
 from strata.session import stored, table_path
 
@@ -111,18 +112,6 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def local_labels(linked: np.ndarray) -> np.ndarray:
-    """Smallest index reachable from each row of a small symmetric link matrix."""
-    labels = np.arange(len(linked))
-    while True:
-        near = np.where(linked, labels[None, :], len(linked)).min(axis=1)
-        new = np.minimum(labels, near)
-        new = new[new]
-        if (new == labels).all():
-            return labels
-        labels = new
-
-
 def _verifier(similarity: float):
     """Arrow function that verifies each cell and returns counts and one link per document."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

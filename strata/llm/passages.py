@@ -115,7 +115,7 @@ def _fragments(length: int):
                     text = [data[offsets[r] + s:offsets[r] + s + w + length - 1].tobytes()
                             for r, s, w in zip(rows[at], start[at], windows[at])]
                     none = pa.nulls(len(at), pa.int64())
-                    yield _fragment_batch(anchor[at], key[at], start[at], windows[at], pa.array(text, pa.binary()), none,
+                    yield _fragment_batch(anchor[at], batch["doc_id"].take(pa.array(rows[at])), key[at], start[at], windows[at], pa.array(text, pa.binary()), none,
                                           pa.nulls(len(at), pa.list_(pa.int64())))
                 at = np.flatnonzero(some & crowded)
                 if len(at):
@@ -133,16 +133,16 @@ def _fragments(length: int):
                     window = np.repeat(base[of] + first, m) + np.arange(m.sum()) - np.repeat(np.cumsum(m) - m, m)
                     lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(m)]).astype(np.int32),
                                                      hashes.ranges(window, window + length).view(np.int64))
-                    yield _fragment_batch(anchor[of], key[of], first, m, pa.nulls(len(of), pa.binary()),
+                    yield _fragment_batch(anchor[of], batch["doc_id"].take(pa.array(rows[of])), key[of], first, m, pa.nulls(len(of), pa.binary()),
                                           pa.array(mix(core + bin_.astype(np.uint64)).view(np.int64)), lists)
     return cut
 
 
-def _fragment_batch(anchor, key, start, windows, text, core, hashes) -> pa.RecordBatch:
+def _fragment_batch(anchor, doc_id, key, start, windows, text, core, hashes) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor, pa.int64()), pa.array(key, pa.int64()), pa.array(start, pa.int64()),
+        [pa.array(anchor, pa.int64()), doc_id, pa.array(key, pa.int64()), pa.array(start, pa.int64()),
          pa.array(windows, pa.int32()), text, core, hashes],
-        ["anchor", "row_key", "start", "windows", "bytes", "core", "hashes"])
+        ["anchor", "doc_id", "row_key", "start", "windows", "bytes", "core", "hashes"])
 
 
 def _suffix_repeats(length: int, keep_first: bool):
@@ -198,18 +198,19 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     wanted = fragments.join(several, "anchor").select(F.col("first.row_key").alias("row_key"), F.struct(
         "anchor", "first.start", "first.windows", "first.lead", (F.col("_n") > MOST_FRAGMENTS).alias("crowded")).alias("one"))
     wanted = wanted.groupBy("row_key").agg(F.collect_list("one").alias("wanted"))
-    cut = stored(docs.select("row_key", "text").join(wanted, "row_key").mapInArrow(_fragments(length), (
-        "anchor long, row_key long, start long, windows int, bytes binary, core long, hashes array<long>")), "fragments")
+    cut = stored(docs.select("doc_id", "row_key", "text").join(wanted, "row_key").mapInArrow(_fragments(length), (
+        "anchor long, doc_id long, row_key long, start long, windows int, bytes binary, core long, hashes array<long>")), "fragments")
 
-    by_suffix = cut.where("bytes IS NOT NULL").select("anchor", "row_key", "start", "windows", "bytes").repartition(
-        "anchor").sortWithinPartitions("anchor", "row_key", "start")
+    by_suffix = cut.where("bytes IS NOT NULL").select("anchor", "doc_id", "row_key", "start", "windows", "bytes").repartition(
+        "anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start")
     by_suffix = by_suffix.mapInArrow(_suffix_repeats(length, keep_first), "row_key long, start long, end long")
 
-    bins = cut.where("core IS NOT NULL").select("core", "row_key", "start", "hashes")
-    here = F.struct("row_key", "start")
+    bins = cut.where("core IS NOT NULL").select("core", "doc_id", "row_key", "start", "hashes")
+    here = F.struct("doc_id", "row_key", "start")
     cores = bins.groupBy("core").agg(F.min(here).alias("a"), F.max(here).alias("b")).where("a <> b").select("core")
-    single = bins.join(cores, "core").select("row_key", F.col("start").alias("_from"), F.posexplode("hashes").alias("_k", "hash")).select(
-        "row_key", (F.col("_from") + F.col("_k")).alias("start"), "hash")
+    single = bins.join(cores, "core").select(
+        "doc_id", "row_key", F.col("start").alias("_from"), F.posexplode("hashes").alias("_k", "hash")).select(
+        "doc_id", "row_key", (F.col("_from") + F.col("_k")).alias("start"), "hash")
     known = single.groupBy("hash").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last")
     by_hash = single.join(known, "hash")
     if keep_first:
@@ -265,7 +266,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     ``n_spans`` counts the maximal removed runs and ``kept`` holds the
     remaining bytes, which may cut a character in two.
 
-    A null text counts as empty. Rows that repeat both id and text are copies
+    A null text counts as empty, and a null doc_id comes first. Rows that repeat both id and text are copies
     of each other; with ``keep_first`` they are treated alike, as one
     document. Other columns are ignored; an empty table gives an empty result.
     """
@@ -276,6 +277,49 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
         _cut_out, "row_key long, doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with later copies of repeated passages cut out of the texts, all columns kept.
+
+    A character is cut if all its bytes lie in removed runs, so texts stay
+    valid; a column ``n_chars`` is brought up to date. A document that is left without any word
+    goes, unless it had none before.
+    """
+    keyed = _with_key(docs, "_row")
+    rows = keyed.select("doc_id", "_row", "text").withColumnRenamed("_row", "row_key")
+    spans = repeated_spans(rows.withColumn("doc_id", F.col("doc_id").cast("long")), length, keep_first=True)
+    spans = spans.groupBy(F.col("row_key").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
+    joined = keyed.join(spans, "_row", "left").drop("_row")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            for k, some in enumerate(batch["_spans"].to_pylist()):
+                if some:
+                    texts[k] = cut_text(texts[k], some)
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["_spans"])
+
+    before = F.col("_spans").isNull()
+    out = joined.withColumn("_whole", before).mapInArrow(cut, joined.drop("_spans").withColumn("_whole", F.lit(True)).schema)
+    out = out.where(F.col("_whole") | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_whole")
+    return out.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else out
+
+
+def cut_text(text: str, spans: list[dict]) -> str:
+    """``text`` without the characters that lie wholly in the byte ranges ``spans``."""
+    data = text.encode()
+    start, end = merge_spans(*np.array([(s["start"], s["end"]) for s in spans]).T)
+    parts, at = [], 0
+    for a, b in zip(start.tolist(), end.tolist()):
+        while a < len(data) and data[a] & 0xC0 == 0x80:
+            a += 1
+        while b < len(data) and data[b] & 0xC0 == 0x80:
+            b -= 1
+        parts.append(data[at:a])
+        at = max(a, b)
+    return b"".join([*parts, data[at:]]).decode()
+
+
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without any string of 200 bytes that occurs more than once, as a digest."""
     left = remove_repeats(spark.read.parquet(table_path(root, "documents")), length=200, keep_first=False)
