@@ -56,28 +56,35 @@ class _Lineage:
 def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """(vertex_id, component) with the component labelled by its smallest vertex id.
 
-    Each round every vertex takes the smallest label among itself and its
-    neighbours, then jumps to its label's label (pointer jumping), which
-    halves label chains and makes the number of rounds grow with the log of
-    the component diameter. Labels only decrease and stay inside the
-    component, so the fixpoint labels every vertex with its component's
-    minimum id. Each round's tables are stored once before they are read twice.
+    Each round every vertex moves to its first neighbour's first neighbour in a
+    random order (that of the ids' hashes), and the edges are redrawn between
+    the places reached. Edges that fall together or within one place go. Since
+    ascending chains are short in a random order, the graph shrinks by a
+    constant factor a round, also along a path of ascending ids. The moves of
+    all rounds together lead each vertex to one place per component.
     """
-    both = stored(edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
-    labels = both.groupBy(F.col("src").alias("vertex_id")).agg(F.least(F.col("src"), F.min("dst")).alias("component"))
-    labels = stored(labels, "labels")
+    def rank(vertex: str):
+        return F.struct(F.xxhash64(vertex).alias("rank"), F.col(vertex).alias("id"))
+
+    edges = stored(edges.select("src", "dst").where("src <> dst").distinct(), "edges")
+    labels = None
     for _ in range(max_iter):
-        near = both.join(labels.withColumnRenamed("vertex_id", "dst"), "dst").groupBy(
-            F.col("src").alias("vertex_id")).agg(F.min("component").alias("_near"))
-        step = stored(labels.join(near, "vertex_id").select(
-            "vertex_id", F.least("component", "_near").alias("component"), F.col("component").alias("_old")), "labels")
-        target = step.select(F.col("vertex_id").alias("component"), F.col("component").alias("_next"))
-        jumped = stored(step.join(target, "component").select(
-            "vertex_id", F.col("_next").alias("component"), "_old"), "labels")
-        labels = jumped.select("vertex_id", "component")
-        if jumped.where(F.col("component") != F.col("_old")).isEmpty():
-            return labels
+        near = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).groupBy("src").agg(
+            F.min(rank("dst")).alias("near")).select("src", F.least("near", rank("src"))["id"].alias("near"))
+        move = stored(near.join(near.select(F.col("src").alias("near"), F.col("near").alias("place")), "near").select(
+            "src", "place"), "moves")
+        if labels is None:
+            labels = move.withColumnRenamed("src", "vertex_id")
+        else:
+            labels = labels.join(move.select(F.col("src").alias("place"), F.col("place").alias("_to")), "place", "left").select(
+                "vertex_id", F.coalesce("_to", "place").alias("place"))
+        edges = stored(edges.join(move, "src").select(F.col("place").alias("src"), "dst").join(
+            move.select(F.col("src").alias("dst"), F.col("place").alias("_to")), "dst").select(
+            F.least("src", "_to").alias("src"), F.greatest("src", "_to").alias("dst")).where("src <> dst").distinct(), "edges")
+        if edges.isEmpty():
+            labels = stored(labels, "labels")
+            return labels.join(labels.groupBy("place").agg(F.min("vertex_id").alias("component")), "place").select(
+                "vertex_id", "component")
     raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
 
 
