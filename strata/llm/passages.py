@@ -13,8 +13,9 @@ is narrowed down first:
    previous factors there tell which windows occur elsewhere.
 4. An anchor with more different fragments than one task should hold (a common
    phrase, the edge of a very common passage) compares hashes instead: first
-   of the core that sixteen neighbouring windows share, then of the single
-   windows whose core repeats. Both are grouped counts that Spark combines
+   of the core that sixteen neighbouring windows share, then of their whole
+   span, and of the single windows only where the span is new but the core
+   repeats. All are grouped counts that Spark combines
    before it shuffles.
 """
 
@@ -115,8 +116,8 @@ def _fragments(length: int):
                     text = [data[offsets[r] + s:offsets[r] + s + w + length - 1].tobytes()
                             for r, s, w in zip(rows[at], start[at], windows[at])]
                     none = pa.nulls(len(at), pa.int64())
-                    yield _fragment_batch(anchor[at], batch["doc_id"].take(pa.array(rows[at])), key[at], start[at], windows[at], pa.array(text, pa.binary()), none,
-                                          pa.nulls(len(at), pa.list_(pa.int64())))
+                    yield _fragment_batch(anchor[at], batch["doc_id"].take(pa.array(rows[at])), key[at], start[at], windows[at],
+                                          pa.array(text, pa.binary()), none, none, pa.nulls(len(at), pa.list_(pa.int64())))
                 at = np.flatnonzero(some & crowded)
                 if len(at):
                     # Bins count the bytes between a window's start and the anchor, so they line up in all documents.
@@ -133,16 +134,19 @@ def _fragments(length: int):
                     window = np.repeat(base[of] + first, m) + np.arange(m.sum()) - np.repeat(np.cumsum(m) - m, m)
                     lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(m)]).astype(np.int32),
                                                      hashes.ranges(window, window + length).view(np.int64))
-                    yield _fragment_batch(anchor[of], batch["doc_id"].take(pa.array(rows[of])), key[of], first, m, pa.nulls(len(of), pa.binary()),
-                                          pa.array(mix(core + bin_.astype(np.uint64)).view(np.int64)), lists)
+                    hull = hashes.ranges(base[of] + first, base[of] + last + length)
+                    yield _fragment_batch(anchor[of], batch["doc_id"].take(pa.array(rows[of])), key[of], first, m,
+                                          pa.nulls(len(of), pa.binary()),
+                                          pa.array(mix(core + bin_.astype(np.uint64)).view(np.int64)),
+                                          pa.array(hull.view(np.int64)), lists)
     return cut
 
 
-def _fragment_batch(anchor, doc_id, key, start, windows, text, core, hashes) -> pa.RecordBatch:
+def _fragment_batch(anchor, doc_id, key, start, windows, text, core, hull, hashes) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(anchor, pa.int64()), doc_id, pa.array(key, pa.int64()), pa.array(start, pa.int64()),
-         pa.array(windows, pa.int32()), text, core, hashes],
-        ["anchor", "doc_id", "row_key", "start", "windows", "bytes", "core", "hashes"])
+         pa.array(windows, pa.int32()), text, core, hull, hashes],
+        ["anchor", "doc_id", "row_key", "start", "windows", "bytes", "core", "hull", "hashes"])
 
 
 def _suffix_repeats(length: int, keep_first: bool):
@@ -199,16 +203,22 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
         "anchor", "first.start", "first.windows", "first.lead", (F.col("_n") > MOST_FRAGMENTS).alias("crowded")).alias("one"))
     wanted = wanted.groupBy("row_key").agg(F.collect_list("one").alias("wanted"))
     cut = stored(docs.select("doc_id", "row_key", "text").join(wanted, "row_key").mapInArrow(_fragments(length), (
-        "anchor long, doc_id long, row_key long, start long, windows int, bytes binary, core long, hashes array<long>")), "fragments")
+        "anchor long, doc_id long, row_key long, start long, windows int, bytes binary, core long, hull long, hashes array<long>")), "fragments")
 
     by_suffix = cut.where("bytes IS NOT NULL").select("anchor", "doc_id", "row_key", "start", "windows", "bytes").repartition(
         "anchor").sortWithinPartitions("anchor", "doc_id", "row_key", "start")
     by_suffix = by_suffix.mapInArrow(_suffix_repeats(length, keep_first), "row_key long, start long, end long")
 
-    bins = cut.where("core IS NOT NULL").select("core", "doc_id", "row_key", "start", "hashes")
     here = F.struct("doc_id", "row_key", "start")
+    bins = cut.where("core IS NOT NULL").select("core", "hull", "doc_id", "row_key", "start", "windows", "hashes")
     cores = bins.groupBy("core").agg(F.min(here).alias("a"), F.max(here).alias("b")).where("a <> b").select("core")
-    single = bins.join(cores, "core").select(
+    bins = stored(bins.join(cores, "core").drop("core"), "bins")
+    hulls = bins.groupBy("hull").agg(F.min(here).alias("first"), F.max(here).alias("last"))
+    bins = bins.join(hulls, "hull")
+    by_bin = bins.where(here != F.col("first") if keep_first else F.col("first") != F.col("last")).select(
+        "row_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
+
+    single = bins.where(here == F.col("first")).select(
         "doc_id", "row_key", F.col("start").alias("_from"), F.posexplode("hashes").alias("_k", "hash")).select(
         "doc_id", "row_key", (F.col("_from") + F.col("_k")).alias("start"), "hash")
     known = single.groupBy("hash").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last")
@@ -216,7 +226,7 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     if keep_first:
         by_hash = by_hash.where(here != F.col("first"))
     by_hash = by_hash.select("row_key", "start", (F.col("start") + length).alias("end"))
-    return copies.unionByName(by_suffix).unionByName(by_hash)
+    return copies.unionByName(by_suffix).unionByName(by_bin).unionByName(by_hash)
 
 
 def merge_spans(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
