@@ -38,8 +38,9 @@ def normalize_key(c: str | Column) -> Column:
 
 
 def padded_code(c: str | Column, width: int = 4) -> Column:
-    """Trim and left-pad with zeros to ``width`` (longer values are cut)."""
-    return F.lpad(F.trim(col_of(c)), width, "0")
+    """Trim and left-pad with zeros to ``width``; longer values stay as they are."""
+    t = F.trim(col_of(c))
+    return F.when(F.length(t) > width, t).otherwise(F.lpad(t, width, "0"))
 
 
 def padded_digits(c: str | Column, width: int = 4) -> Column:
@@ -60,8 +61,8 @@ def text_to_bool(c: str | Column) -> Column:
 
 
 def parse_grouped_number(c: str | Column, thousands: str = ",") -> Column:
-    """Numbers written with group separators, e.g. '1,234.50'; NULL when bad."""
-    return F.trim(F.regexp_replace(col_of(c), thousands, "")).try_cast("double")
+    """Numbers written with group separators, e.g. '1,234.50'; NULL for any other text, 'NaN' and 'Infinity' included."""
+    return finite_decimal(F.regexp_replace(col_of(c), thousands, ""))
 
 
 def finite_decimal(c: str | Column) -> Column:

@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, group comparison, cogroup, as-of lookups."""
+"""Join helpers: group comparison, cogroup, as-of lookups."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup (in rows) that is ever broadcast to every executor.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only if it provably holds at most ``max_rows`` rows.
-
-    The check reads no more than ``max_rows + 1`` rows (``limit`` stops the
-    scan early), so it is cheap even when the table turns out to be large.
-    A larger table is returned unchanged and joined by a shuffle, where
-    adaptive execution may still pick a broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def compare_to_group(df: DataFrame, keys: Sequence[str], value: str, out: str = "level",
                      mean_name: str = "group_mean") -> DataFrame:

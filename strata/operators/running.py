@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_totals(df: DataFrame, order: str, cols: Sequence[str], buckets: int = 64,
+def running_totals(df: DataFrame, order: str, cols: Sequence[str], buckets: int | None = None,
                    descending: bool = False) -> DataFrame:
     """Cumulative sums of ``cols`` in ``order`` (ties on ``order`` must be pre-merged).
 
     Rows are cut into value-range buckets at approximate quantiles of the
-    order column (the boundaries are one small array computed in the plan).
+    order column (the boundaries are one small array computed in the plan),
+    as many as the session has shuffle partitions unless ``buckets`` is given.
     Each bucket is summed by its own window, and the totals of all earlier
     buckets (one row per bucket) are added as an offset. Adds ``cum_<col>``.
     """
+    buckets = buckets or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     key = F.col(order) if not descending else -F.col(order)
     keyed = df.withColumn("_key", key)
     probs = [i / buckets for i in range(1, buckets)]

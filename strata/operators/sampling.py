@@ -26,14 +26,17 @@ def keyed_bernoulli(df: DataFrame, key: str, fraction: float, seed: int) -> Data
     return df.where(hash_uniform([key], seed) < fraction)
 
 
-def poisson_count(rate: Column, u: Column, max_k: int = 40) -> Column:
+def poisson_count(rate: Column, u: Column) -> Column:
     """Inverse-CDF Poisson draw for uniform ``u`` and mean ``rate``.
 
     ``k`` is the number of cumulative probabilities P(X <= j), j < k, that
     ``u`` exceeds, evaluated with a bounded higher-order ``aggregate`` so it
-    stays a JVM expression. ``max_k`` bounds the loop; it is far in the tail
-    for the small per-row rates sampling uses.
+    stays a JVM expression. The loop's bound lies twelve standard deviations
+    above the mean, beyond the resolution of ``u``. Rates over 700, whose
+    smallest probability no double holds, raise an error.
     """
+    rate = F.when(rate > 700, F.raise_error(F.lit("the sampling rate exceeds 700 copies a row"))).otherwise(rate)
+    most = F.ceil(rate + 12 * F.sqrt(rate)).cast("int") + 20
     init = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("cdf"), F.lit(0).alias("k"))
 
     def step(acc, j):
@@ -41,7 +44,7 @@ def poisson_count(rate: Column, u: Column, max_k: int = 40) -> Column:
         k = acc["k"] + F.when(u >= acc["cdf"], 1).otherwise(0)
         return F.struct(nxt_p.alias("p"), (acc["cdf"] + nxt_p).alias("cdf"), k.alias("k"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(max_k - 1)), init, step)["k"]
+    return F.aggregate(F.sequence(F.lit(0), most), init, step)["k"]
 
 
 def sample_with_replacement(df: DataFrame, key: str, rate: Column, seed: int) -> DataFrame:

@@ -13,7 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import small_side
 from strata.operators.sampling import hash_uniform
 
 
@@ -123,8 +122,8 @@ def sample_by_key(df: DataFrame, strata: str, fractions: Mapping, seed: int, key
 
 
 def enrich(df: DataFrame, dim: DataFrame, left_on: str, right_on: str, how: str = "inner") -> DataFrame:
-    """Equi-join to a lookup keeping one key column; the lookup is broadcast only if provably small."""
-    d = small_side(dim.withColumnRenamed(right_on, "_dim_key"))
+    """Equi-join to a lookup keeping one key column; adaptive execution picks the join from measured sizes."""
+    d = dim.withColumnRenamed(right_on, "_dim_key")
     out = df.join(d, df[left_on] == d["_dim_key"], how)
     return out.drop("_dim_key")
 

@@ -36,9 +36,9 @@ def _category(c: str) -> Column:
 
 def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents with a quality label; ids labelled more than once are left out entirely."""
-    labels = read_table(spark, root, "labels").where(F.col("quality").isNotNull())
+    labels = read_table(spark, root, "labels")
     once = labels.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"), F.first("quality").alias("quality")) \
-        .where(F.col("_n") == 1).drop("_n")
+        .where((F.col("_n") == 1) & F.col("quality").isNotNull()).drop("_n")
     return document_features(read_table(spark, root, "documents")).join(once, "doc_id")
 
 

@@ -20,7 +20,6 @@ from strata.functions.columns import (district_in_range, is_true_text, normalize
                                       padded_digits, parse_time, text_to_bool)
 from strata.operators.aggregates import missing_counts, multi_grain_counts, seasonal_mean, top_keys, top_by
 from strata.operators.dedupe import latest_version
-from strata.operators.joins import small_side
 from strata.operators.sampling import hash_uniform, keyed_bernoulli, sample_with_replacement
 from strata.operators.series import convolve_series, global_row_number
 from strata.operators.stats import dense_series, pairwise_correlation, two_sample_t
@@ -118,7 +117,7 @@ def hotspot_beats_per_capita(spark: SparkSession, root: str, k: int = 20) -> Dat
     demo = (read_table(spark, root, "beat_demographics")
             .select(padded_digits("beat").alias("beat"), "population")
             .where(F.col("beat").isNotNull() & (F.col("population") > 0)))
-    joined = counts.join(small_side(demo), "beat").withColumn(
+    joined = counts.join(demo, "beat").withColumn(
         "rate", 1000 * F.col("incidents") / F.col("population"))
     return top_by(joined, [F.col("rate").desc(), F.col("beat").asc()], k).select(
         "rank", "beat", "incidents", "population", "rate")
@@ -158,7 +157,7 @@ def offence_category_counts(spark: SparkSession, root: str) -> DataFrame:
     cur = current_incidents(spark, root, ["iucr", "arrest"]).select(
         padded_code("iucr").alias("iucr"), "arrest")
     codes = read_table(spark, root, "offence_codes").select("iucr", "primary_description")
-    out = cur.join(small_side(codes), "iucr").groupBy("primary_description").agg(
+    out = cur.join(codes, "iucr").groupBy("primary_description").agg(
         F.count(F.lit(1)).alias("incidents"), F.count_if(is_true_text("arrest")).alias("arrests"))
     return out.withColumn("arrest_share", F.col("arrests") / F.col("incidents"))
 
@@ -230,7 +229,7 @@ def validate_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row with ``reason`` (NULL when it passes every check)."""
     raw = read_table(spark, root, "incidents")
     codes = read_table(spark, root, "offence_codes").select(F.col("iucr").alias("_code"))
-    rows = raw.join(small_side(codes), padded_code(raw["iucr"]) == F.col("_code"), "left")
+    rows = raw.join(codes, padded_code(raw["iucr"]) == F.col("_code"), "left")
     beat_ok = F.coalesce(F.col("beat").rlike("^[0-9]{1,4}$"), F.lit(False))
     reason = (F.when(parse_time("date_text").isNull(), "bad_date")
               .when(F.col("_code").isNull(), "unknown_code")
@@ -483,7 +482,7 @@ def beat_week_panel(spark: SparkSession, root: str) -> DataFrame:
     cur = _occurred(spark, root, ["iucr", "beat", "arrest", "domestic", "district", "ward", "community_area",
                                   "location_description"])
     codes = read_table(spark, root, "offence_codes").select("iucr", "primary_description")
-    inc = (cur.withColumn("iucr", padded_code("iucr")).join(small_side(codes), "iucr")
+    inc = (cur.withColumn("iucr", padded_code("iucr")).join(codes, "iucr")
            .withColumn("beat", padded_digits("beat")).where(F.col("beat").isNotNull())
            .select("*", *_iso_week(F.col("occurred_at"))))
     cat = F.col("primary_description")
@@ -508,12 +507,12 @@ def beat_week_panel(spark: SparkSession, root: str) -> DataFrame:
     demo = read_table(spark, root, "beat_demographics")
     demo = demo.select(padded_digits("beat").alias("beat"), *[c for c in demo.columns if c != "beat"]) \
         .where(F.col("beat").isNotNull()).dropDuplicates(["beat"])
-    return panel.join(small_side(demo), "beat").na.fill(0)
+    return panel.join(demo, "beat").na.fill(0)
 
 
 # Inputs of the weekly forecast: only values known before the week starts, plus static beat attributes.
 FORECAST_FEATURES = [f"{c}_lag_{n}" for c in LAGGED for n in PANEL_LAGS] + [
-    "avg_close", "weekly_close_change", "population", "med_income", "num_white", "num_hispanic", "num_black",
+    "prior_close", "prior_close_change", "population", "med_income", "num_white", "num_hispanic", "num_black",
     "num_asian", "num_mixed", "num_other", "bachelors", "high_school", "no_high_school"]
 
 
@@ -528,7 +527,11 @@ def beat_week_forecast_models(spark: SparkSession, root: str, test_share: float
     from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
     from strata.operators.metrics import regression_metrics
 
-    panel = beat_week_panel(spark, root).withColumn("week_index", F.col("iso_year") * 100 + F.col("iso_week")) \
+    before = Window.partitionBy("beat").orderBy("iso_year", "iso_week")
+    panel = beat_week_panel(spark, root).withColumns({
+        "prior_close": F.lag("avg_close").over(before),
+        "prior_close_change": F.lag("weekly_close_change").over(before)}).na.fill(0, ["prior_close", "prior_close_change"])
+    panel = panel.withColumn("week_index", F.col("iso_year") * 100 + F.col("iso_week")) \
         .withColumn("label", F.col("total_crimes").cast("double"))
     cutoff = panel.agg(F.percentile_approx("week_index", 1 - test_share, 10000)).scalar()
     rows = panel.withColumn("is_test", F.col("week_index") > cutoff).cache()
@@ -564,7 +567,7 @@ def weekly_beat_error_by_income_band(spark: SparkSession, root: str) -> DataFram
     for name, lo, hi in INCOME_BANDS:
         cond = (income >= lo) if hi is None else ((income >= lo) & (income < hi))
         band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
-    rows = scored.join(small_side(demo), "beat").withColumn("band", band).where(F.col("band").isNotNull())
+    rows = scored.join(demo, "beat").withColumn("band", band).where(F.col("band").isNotNull())
     keyed = rows.select(F.explode(F.array("band", F.lit("all"))).alias("band"),
                         ((F.col("n") - F.col("p")) ** 2).alias("se"))
     return keyed.groupBy("band").agg(F.avg("se").alias("mse"), F.count(F.lit(1)).alias("rows"))

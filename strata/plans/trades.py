@@ -35,14 +35,17 @@ def checkpoint_features(bars: DataFrame, every: int = CHECKPOINT_EVERY) -> DataF
     """Add last-checkpoint profit and one-bar lags, then drop incomplete rows.
 
     A bar in block ``b = (bar_num - 1) div every`` sees the profit at bar
-    ``every * b``, or, when that bar is missing, the value its predecessor
-    saw (forward fill); this equals the profit of the latest checkpoint bar
-    strictly before it. Both that and the lags come from one window sorted
-    once per trade.
+    ``every * b``, or, when that bar or its profit is missing, the last value
+    that an earlier bar of the trade saw (forward fill). A checkpoint that no
+    bar of its own block saw is not filled from. All windows share one sort
+    per trade.
     """
     w = Window.partitionBy("trade_id").orderBy("bar_num")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    cp = F.last(F.when(F.col("bar_num") % every == 0, F.col("profit")), ignorenulls=True).over(before)
+    latest = F.last(F.when(F.col("bar_num") % every == 0, F.struct("bar_num", "profit")), ignorenulls=True).over(before)
+    bars = bars.withColumn("_latest", latest)
+    own = F.when(F.col("_latest.bar_num") == F.floor((F.col("bar_num") - 1) / every) * every, F.col("_latest.profit"))
+    cp = F.last(own, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     lags = [F.lag(c, 1).over(w).alias(f"{c}_lag1") for c in FEATURES]
     out = bars.select("trade_id", "bar_num", "profit", "time_stamp", "direction", *FEATURES, *lags,
                       cp.alias("checkpoint_profit"))

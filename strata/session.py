@@ -70,7 +70,7 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root."""
     root = checkpoint_root(spark)
     path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if "://" not in path and _is_local(spark):
         os.makedirs(path, exist_ok=True)
     return path
 

@@ -58,7 +58,7 @@ def parse_song_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     Reasons, first that applies: 'header', 'short' (fewer than 4 fields),
     'empty_artist', 'bad_duration' (not a finite decimal number).
     """
-    rec = F.from_csv(F.col(line), SONG_SCHEMA, {"quote": '"', "mode": "PERMISSIVE"})
+    rec = F.from_csv(F.col(line), SONG_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
     parsed = lines.select("*", rec.alias("_r"), csv_field_count(F.col(line)).alias("_n"))
     artist = F.trim(F.col("_r.artist_name"))
     duration = finite_decimal(F.col("_r.duration"))
