@@ -80,7 +80,8 @@ BASE_RULES = (
 PROSE_RULES = (
     Rule("symbols", lambda t: 10 * symbol_count(t) > F.size(text_words(t))),
     Rule("capitals", lambda t: _share_of_letters(t, r"\P{Lu}+", 0.5)),
-    Rule("duplicate_lines", lambda t: 10 * duplicate_lines(t) > 3 * F.size(F.split(t, "\n"))),
+    # One or two repeated lines are no sign of junk in a text of few lines.
+    Rule("duplicate_lines", lambda t: let(duplicate_lines(t), lambda n: (n > 2) & (10 * n > 3 * F.size(F.split(t, "\n"))))),
 )
 
 
