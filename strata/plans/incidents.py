@@ -24,8 +24,10 @@ from strata.operators.sampling import hash_uniform, keyed_bernoulli, sample_with
 from strata.operators.series import convolve_series, global_row_number
 from strata.operators.stats import dense_series, pairwise_correlation, two_sample_t
 from strata.plans.prices import merge_extracts, weekly_means
-from strata.session import materialize
+from strata.session import materialize, output_folder, stored
+from strata.sources.delimited import write_delimited, write_report
 from strata.sources.tables import read_table
+from strata.streaming.log import latest_per_key, write_batch
 
 
 def current_incidents(spark: SparkSession, root: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -46,17 +48,23 @@ def _occurred(spark: SparkSession, root: str, columns: Sequence[str] = ()) -> Da
 
 # ----------------------------------------------------------------------------- calendar profiles
 
-def monthly_incident_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    """Mean incidents per calendar month across years (month, avg_incidents)."""
-    return seasonal_mean(_occurred(spark, root), "occurred_at", "avg_incidents")
+def monthly_incident_seasonality(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Mean incidents per calendar month across years (month, avg_incidents), also written as one text line per month."""
+    means = materialize(seasonal_mean(_occurred(spark, root), "occurred_at", "avg_incidents"))
+    write_report(means, output_folder(spark, "monthly-seasonality", output), "%d %s",
+                 ["month", F.col("avg_incidents").cast("string")], ["month"])
+    return means
 
 
-def arrest_time_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Arrests by hour, weekday (1 = Sunday) and month from one scan."""
+def arrest_time_profile(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Arrests by hour, weekday (1 = Sunday) and month from one scan, also written as one sorted file per grain."""
     arrests = _occurred(spark, root, ["arrest"]).where(F.col("arrest") == "true")
     ts = F.col("occurred_at")
-    return multi_grain_counts(arrests, {"hour": F.hour(ts), "weekday": F.dayofweek(ts), "month": F.month(ts)},
-                              "arrests")
+    profile = materialize(multi_grain_counts(
+        arrests, {"hour": F.hour(ts), "weekday": F.dayofweek(ts), "month": F.month(ts)}, "arrests"))
+    write_delimited(profile.repartition("grain").sortWithinPartitions("grain", "bucket"),
+                    output_folder(spark, "arrest-profile", output), partition_by=["grain"])
+    return profile
 
 
 def district_monthly_arrest_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +99,9 @@ def daily_incident_convolution(spark: SparkSession, root: str,
 
 # ----------------------------------------------------------------------------- hotspots
 
-def recent_block_hotspots(spark: SparkSession, root: str, years_back: int = 3, k: int = 10) -> DataFrame:
-    """Top ``k`` blocks in the years ``>= max(year) - years_back`` (rank, block, incidents).
+def recent_block_hotspots(spark: SparkSession, root: str, years_back: int = 3, k: int = 10,
+                          output: str | None = None) -> DataFrame:
+    """Top ``k`` blocks in the years ``>= max(year) - years_back`` (rank, block, incidents), also as a text report.
 
     Current incidents are reduced once to counts per (block, year), a table
     bounded by blocks x years, which is materialised so the anchor year (a
@@ -105,8 +114,10 @@ def recent_block_hotspots(spark: SparkSession, root: str, years_back: int = 3, k
     latest = counts.agg(F.max("year")).scalar()
     recent = counts.where(F.col("year") >= latest - years_back).groupBy("block").agg(F.sum("n").alias("incidents"))
     top = recent.orderBy(F.col("incidents").desc(), F.col("block")).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.col("incidents").desc(), F.col("block"))).cast("int")
-                      .alias("rank"), "block", "incidents")
+    ranked = materialize(top.select(F.row_number().over(Window.orderBy(F.col("incidents").desc(), F.col("block")))
+                                    .cast("int").alias("rank"), "block", "incidents"))
+    write_report(ranked, output_folder(spark, "block-hotspots", output), "%d. %s: %d", ["rank", "block", "incidents"], ["rank"])
+    return ranked
 
 
 def hotspot_beats_per_capita(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -125,13 +136,20 @@ def hotspot_beats_per_capita(spark: SparkSession, root: str, k: int = 20) -> Dat
 
 # ----------------------------------------------------------------------------- statistics
 
-def beat_yearly_correlation(spark: SparkSession, root: str, years_back: int = 5) -> DataFrame:
-    """Pearson r of yearly counts for every pair of 4-digit beats (beat_a < beat_b)."""
+def beat_yearly_correlation(spark: SparkSession, root: str, years_back: int = 5, output: str | None = None) -> DataFrame:
+    """Pearson r of yearly counts for every pair of 4-digit beats (beat_a < beat_b).
+
+    The pairs are also written as a text report, the highest correlation first.
+    """
     df = _occurred(spark, root, ["beat"]).where(F.col("beat").rlike("^[0-9]{4}$"))
     counts = materialize(df.groupBy("beat", F.year("occurred_at").alias("year")).agg(F.count(F.lit(1)).alias("n")))
     latest = counts.agg(F.max("year")).scalar()
     series = dense_series(counts.where(F.col("year") >= latest - years_back), "beat", "year", "n")
-    return pairwise_correlation(series, "beat")
+    pairs = stored(pairwise_correlation(series, "beat"), "beat-correlation")
+    write_report(pairs, output_folder(spark, "beat-correlation-report", output), "%s %s %s",
+                 ["beat_a", "beat_b", F.coalesce(F.col("correlation").cast("string"), F.lit("-"))],
+                 [F.col("correlation").desc_nulls_last(), "beat_a", "beat_b"])
+    return pairs
 
 
 # Administration periods compared by the period test: [start, end] then (end, stop].
@@ -193,32 +211,48 @@ def weekly_incidents_vs_index(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- table maintenance
 
-def typed_current_incidents(raw: DataFrame) -> DataFrame:
-    """Newest version per id with typed time and flags (the keyed current table)."""
-    cur = latest_version(raw, "incident_id", "updated_on")
-    return cur.select(
+#: Columns of the keyed table of incidents.
+TYPED_INCIDENTS = (
+    "incident_id bigint, case_number string, occurred_at timestamp_ntz, block string, iucr string, primary_type string, "
+    "location_description string, arrest boolean, domestic boolean, beat string, district string, ward string, "
+    "community_area string, latitude double, longitude double, updated_on timestamp_ntz")
+
+
+def typed_incidents(raw: DataFrame) -> DataFrame:
+    """Raw incident rows with typed time and flags."""
+    return raw.select(
         "incident_id", "case_number", parse_time("date_text").alias("occurred_at"), "block", "iucr",
         "primary_type", "location_description", text_to_bool("arrest").alias("arrest"),
         text_to_bool("domestic").alias("domestic"), "beat", "district", "ward", "community_area",
         "latitude", "longitude", "updated_on")
 
 
-def incidents_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The keyed, typed table of current incidents."""
-    return typed_current_incidents(read_table(spark, root, "incidents"))
+def typed_current_incidents(raw: DataFrame) -> DataFrame:
+    """Newest version per id with typed time and flags."""
+    return typed_incidents(latest_version(raw, "incident_id", "updated_on"))
+
+
+def incidents_latest_version(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Merge the raw feed into the keyed, typed table of incidents and return its current rows."""
+    table = output_folder(spark, "incident-table", output)
+    upsert_incidents(read_table(spark, root, "incidents"), 0, table)
+    return stored_incidents(spark, table)
 
 
-def upsert_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a raw batch into the current table: a newer ``updated_on`` wins.
+def upsert_incidents(batch: DataFrame, load: int, table: str) -> None:
+    """Merge raw incidents into the keyed table in folder ``table``; ``load`` numbers the batch.
 
-    The merge is order-free and idempotent (a grouped max per key), so
-    replaying a batch, or applying batches in any order, gives one table.
+    A newer ``updated_on`` replaces a row and an older one is ignored. The
+    batch is only appended, and reading picks the newest row of each key. So
+    the order of batches doesn't matter, and one that is applied again after
+    a stop changes nothing.
     """
-    raw_cols = ["incident_id", "case_number", "date_text", "block", "iucr", "primary_type",
-                "location_description", "arrest", "domestic", "beat", "district", "ward",
-                "community_area", "latitude", "longitude", "updated_on"]
-    merged = current.select(*raw_cols).unionByName(batch.select(*raw_cols))
-    return latest_version(merged, "incident_id", "updated_on")
+    write_batch(typed_incidents(batch), load, table)
+
+
+def stored_incidents(spark: SparkSession, table: str) -> DataFrame:
+    """The current rows of the keyed table in folder ``table``."""
+    return latest_per_key(spark, table, ["incident_id"], ["updated_on"], TYPED_INCIDENTS)
 
 
 # Failure reasons, checked in this order; the first failing check names the row.
@@ -238,23 +272,19 @@ def validate_incidents(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("reason", reason).drop("_code")
 
 
-def incident_parse_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Failing raw rows with their first failing reason."""
-    return validate_incidents(spark, root).where(F.col("reason").isNotNull()).select(
-        "incident_id", "updated_on", "reason")
-
-
-def write_quarantine(spark: SparkSession, root: str, quarantine_path: str, clean_path: str) -> DataFrame:
-    """Write failing rows (with reason) and clean rows; return counts per reason.
+def incident_parse_quarantine(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Failing raw rows with their first failing reason.
 
-    The validated rows are computed once and cut from their lineage by a
-    reliable checkpoint, so both outputs come from the same pass.
+    One pass writes the failing rows to the quarantine ``rows/accepted=false``
+    and the clean ones to ``rows/accepted=true``, both below ``output``, where
+    ``counts`` reports the failing rows per reason.
     """
-    rows = validate_incidents(spark, root).checkpoint(eager=True)
-    rows.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(quarantine_path)
-    rows.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(clean_path)
-    return rows.groupBy(F.coalesce("reason", F.lit("clean")).alias("reason")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    output = output_folder(spark, "incident-checks", output)
+    rows = validate_incidents(spark, root).withColumn("accepted", F.col("reason").isNull())
+    rows.write.mode("errorifexists").partitionBy("accepted").parquet(f"{output}/rows")
+    failing = spark.read.schema(rows.schema).parquet(f"{output}/rows").where("NOT accepted")
+    write_report(failing.groupBy("reason").agg(F.count("*").alias("n")), f"{output}/counts", "%s %d", ["reason", "n"], ["reason"])
+    return failing.select("incident_id", "updated_on", "reason")
 
 
 # ----------------------------------------------------------------------------- profiling and sampling
@@ -611,9 +641,9 @@ def load_incident_warehouse(spark: SparkSession, root: str, database: str, expor
     create_table_as(typed, f"{database}.current_incidents", partition_by=["year"])
     summary = yearly_district_summary(spark.table(f"{database}.current_incidents"))
     create_table_as(summary, f"{database}.yearly_district_summary")
-    stored = spark.table(f"{database}.yearly_district_summary")
-    stored.write.mode("errorifexists").option("sep", "\t").csv(export_path)
-    return stored
+    loaded = spark.table(f"{database}.yearly_district_summary")
+    write_delimited(loaded, export_path, sep="\t", header=False)
+    return loaded
 
 
 def incident_warehouse_load(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import parse_grouped_number
 from strata.operators.series import first_difference, moving_average, percent_change
+from strata.session import materialize, output_folder
+from strata.sources.delimited import write_delimited
 from strata.sources.tables import read_table
 
 # Extract names in priority order; any other extract ranks after these, by name.
@@ -38,14 +40,11 @@ def merge_extracts(prices: DataFrame, priority: Sequence[str] = EXTRACT_PRIORITY
     return best.select("price_date", F.col("_b.close").alias("close"), F.col("_b.extract").alias("extract"))
 
 
-def index_price_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The merged daily close series (price_date, close, extract)."""
-    return merge_extracts(read_table(spark, root, "index_prices"))
-
-
-def write_merged_series(series: DataFrame, path: str) -> None:
-    """Write the merged series as one date-sorted CSV folder (range-partitioned sort)."""
-    series.orderBy("price_date").write.mode("errorifexists").option("header", True).csv(path)
+def index_price_merge(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """The merged daily close series (price_date, close, extract), also written as CSV in date order."""
+    series = materialize(merge_extracts(read_table(spark, root, "index_prices")))
+    write_delimited(series.orderBy("price_date"), output_folder(spark, "index-prices", output))
+    return series
 
 
 def weekly_means(series: DataFrame, date: str = "price_date", value: str = "close") -> DataFrame:

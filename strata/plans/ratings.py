@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from strata.operators.pairs import pairs_within_groups
 from strata.operators.quantiles import exact_quantiles
+from strata.session import output_folder
+from strata.sources.catalog import create_table_as, ensure_database, overwrite_table
+from strata.sources.delimited import write_delimited
 from strata.sources.tables import read_table
 
 HIGH_RATING = 3.0
@@ -27,22 +30,18 @@ def _multiplicity(high: DataFrame) -> DataFrame:
     return high.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("c"))
 
 
-def movie_pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row pairs per (movie1, movie2) co-rated highly by the same user."""
-    pairs = pairs_within_groups(_multiplicity(_high(spark, root)), "user_id", "movie_id", "c")
-    return pairs.groupBy(F.col("item_a").alias("movie1"), F.col("item_b").alias("movie2")).agg(
-        F.sum("weight").alias("pair_count"))
+def movie_pair_counts(spark: SparkSession, root: str, database: str = "movie_ratings") -> DataFrame:
+    """Row pairs per (movie1, movie2) co-rated highly by the same user.
 
-
-def store_movie_pairs(spark: SparkSession, root: str, database: str) -> DataFrame:
-    """Create the database, declare and load the ratings table, store the pairs (CTAS)."""
-    from strata.sources.catalog import create_table_as, ensure_database, overwrite_table
+    Loads the ratings into the table ``ratings`` of ``database`` and stores
+    the pairs there as ``movie_pairs``. Both tables are replaced.
+    """
     ensure_database(spark, database)
     overwrite_table(read_table(spark, root, "ratings"), f"{database}.ratings")
-    ratings = spark.table(f"{database}.ratings").where(F.col("rating") > HIGH_RATING)
-    pairs = pairs_within_groups(_multiplicity(ratings), "user_id", "movie_id", "c")
-    create_table_as(pairs.groupBy(F.col("item_a").alias("movie1"), F.col("item_b").alias("movie2"))
-                    .agg(F.sum("weight").alias("pair_count")), f"{database}.movie_pairs")
+    high = spark.table(f"{database}.ratings").where(F.col("rating") > HIGH_RATING)
+    pairs = pairs_within_groups(_multiplicity(high), "user_id", "movie_id", "c")
+    create_table_as(pairs.groupBy(F.col("item_a").alias("movie1"), F.col("item_b").alias("movie2")).agg(
+        F.sum("weight").alias("pair_count")), f"{database}.movie_pairs")
     return spark.table(f"{database}.movie_pairs")
 
 
@@ -63,19 +62,19 @@ def recommendations_for_seed(high: DataFrame, seed: int, both_sides: bool = True
     return scored
 
 
-def movie_recommendations_for_seed(spark: SparkSession, root: str, seed: int = SEED_MOVIE) -> DataFrame:
-    return recommendations_for_seed(_high(spark, root), seed)
-
+def movie_recommendations_for_seed(spark: SparkSession, root: str, seed: int = SEED_MOVIE,
+                                   database: str = "movie_ratings", output: str | None = None) -> DataFrame:
+    """Movies co-rated highly with ``seed``, by number of co-ratings.
 
-def export_recommendations(recs: DataFrame, path: str, replace: bool = False) -> None:
-    """Write 'movie<TAB>score' lines to ``path``, score descending then movie.
-
-    The export folder is replaced only when the caller asks for it with
-    ``replace=True``; by default an existing folder is an error.
+    Stores the ranking as the table ``recommendations`` of ``database`` and
+    exports it as tab-separated lines, score descending, then movie.
     """
-    recs.orderBy(F.col("score").desc(), F.col("recommended_movie")).write \
-        .mode("overwrite" if replace else "errorifexists") \
-        .option("sep", "\t").csv(path)
+    ensure_database(spark, database)
+    create_table_as(recommendations_for_seed(_high(spark, root), seed), f"{database}.recommendations")
+    ranking = spark.table(f"{database}.recommendations")
+    write_delimited(ranking.orderBy(F.col("score").desc(), "recommended_movie"),
+                    output_folder(spark, "recommendations", output), sep="\t", header=False)
+    return ranking
 
 
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import spread
+from strata.session import materialize, output_folder, spread, stored
+from strata.sources.delimited import write_delimited, write_report
 from strata.sources.tables import read_table
-from strata.sources.text import parse_ngram_lines, parse_song_lines
+from strata.sources.text import parse_ngram_lines, parse_song_lines, write_rejects
 
 # Substrings whose yearly mean volume counts the n-gram job reports.
 NGRAM_SUBSTRINGS = ("nu", "chi", "haw")
@@ -23,24 +24,35 @@ def _ngrams(spark: SparkSession, root: str) -> DataFrame:
     return parse_ngram_lines(spread(read_table(spark, root, "ngram_lines")))
 
 
-def substring_means(parsed: DataFrame, patterns: Sequence[str] = NGRAM_SUBSTRINGS) -> DataFrame:
-    """Mean volumes per (year, substring), one observation per matching (word, substring)."""
-    ok = parsed.where(F.col("reject_reason").isNull())
-    words = ok.select("year", "volumes", F.explode("words").alias("word"))
-    pats = F.array(*[F.lit(p) for p in patterns])
-    obs = words.select("year", "volumes", "word", F.explode(pats).alias("substring")) \
-        .where(F.col("word").contains(F.col("substring")))
-    return obs.groupBy("year", "substring").agg(F.avg("volumes").alias("mean_volumes"))
+def _contains(pattern: str):
+    return lambda word: word.contains(pattern)
 
 
-def ngram_substring_means(spark: SparkSession, root: str) -> DataFrame:
-    return substring_means(_ngrams(spark, root))
+def _write_reject_counts(counts: DataFrame, path: str) -> None:
+    write_report(counts, path, "%s %d", ["reason", "lines"], ["reason"])
 
 
-def write_substring_means(means: DataFrame, path: str) -> None:
-    """'year,substring,mean' lines to the output folder."""
-    means.select(F.format_string("%d,%s,%s", "year", "substring", F.col("mean_volumes").cast("string"))
-                 .alias("value")).write.mode("errorifexists").text(path)
+def ngram_substring_means(spark: SparkSession, root: str, patterns: Sequence[str] = NGRAM_SUBSTRINGS,
+                          output: str | None = None) -> DataFrame:
+    """Mean volumes per (year, substring), one observation per word and substring in it.
+
+    Also writes 'year,substring,mean' lines to ``means`` and the number of
+    rejected lines per reason to ``rejects``, both below ``output``. Rejected
+    lines form groups of their own in the same aggregation, so the lines are
+    read once.
+    """
+    output = output_folder(spark, "ngram-means", output)
+    accepted = F.col("reject_reason").isNull()
+    inside = F.concat(*[F.array_repeat(F.lit(p), F.size(F.filter("words", _contains(p)))) for p in patterns])
+    seen = _ngrams(spark, root).select(
+        F.col("reject_reason").alias("reason"), F.when(accepted, F.col("year")).alias("year"), "volumes",
+        F.explode(F.when(accepted, inside).otherwise(F.array(F.lit(None).cast("string")))).alias("substring"))
+    groups = materialize(seen.groupBy("reason", "year", "substring").agg(
+        F.avg("volumes").alias("mean_volumes"), F.count("*").alias("lines")))
+    _write_reject_counts(groups.where("reason IS NOT NULL"), f"{output}/rejects")
+    means = groups.where("reason IS NULL").select("year", "substring", "mean_volumes")
+    write_delimited(means, f"{output}/means", header=False)
+    return means
 
 
 def reject_counts(parsed: DataFrame) -> DataFrame:
@@ -61,17 +73,29 @@ def _songs(spark: SparkSession, root: str) -> DataFrame:
     return parse_song_lines(spread(read_table(spark, root, "song_lines")))
 
 
-def artist_longest_duration(spark: SparkSession, root: str) -> DataFrame:
-    ok = _songs(spark, root).where(F.col("reject_reason").isNull())
-    return ok.groupBy("artist").agg(F.max("duration").alias("max_duration"))
-
-
-def song_line_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return reject_counts(_songs(spark, root))
-
-
-def write_artist_durations(durations: DataFrame, path: str) -> None:
-    durations.write.mode("errorifexists").csv(path)
+def artist_longest_duration(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Longest song of each artist.
+
+    Also writes 'artist,duration' lines to ``durations`` and the number of
+    rejected lines per reason to ``rejects``, both below ``output``. One
+    aggregation gives both, as in :func:`ngram_substring_means`.
+    """
+    output = output_folder(spark, "artist-durations", output)
+    accepted = F.col("reject_reason").isNull()
+    groups = stored(_songs(spark, root).groupBy(
+        F.col("reject_reason").alias("reason"), F.when(accepted, F.col("artist")).alias("artist")).agg(
+        F.max("duration").alias("max_duration"), F.count("*").alias("lines")), "artists")
+    _write_reject_counts(groups.where("reason IS NOT NULL"), f"{output}/rejects")
+    longest = groups.where("reason IS NULL").select("artist", "max_duration")
+    write_delimited(longest, f"{output}/durations", header=False)
+    return longest
+
+
+def song_line_rejects(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Rejected song lines per reason; the lines go to the quarantine folder ``output`` with their reason."""
+    parsed, output = _songs(spark, root), output_folder(spark, "song-rejects", output)
+    write_rejects(parsed, output)
+    return reject_counts(spark.read.schema(parsed.schema).parquet(output))
 
 
 _NGRAM_VALID = r"""

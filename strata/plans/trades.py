@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators.aggregates import two_level_aggregate
 from strata.operators.metrics import regression_metrics
 from strata.operators.models import load_models, null_if_any_missing, save_model, score_table
-from strata.session import shared_dir
+from strata.session import materialize, output_folder, shared_dir
 from strata.sources.tables import read_table
 
 # The eight indicator columns of a bar.
@@ -78,11 +78,12 @@ def trade_month_folds(spark: SparkSession, root: str) -> DataFrame:
     return month_folds(bars)
 
 
-def trade_walk_forward_backtest(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+def trade_walk_forward_backtest(spark: SparkSession, root: str, seed: int = 42, output: str | None = None) -> DataFrame:
     """One forest regression per fold, scored on its test month (rmse, r2, mape).
 
     The feature table is built once and cached; each fold's fit is a
-    distributed Spark ML job over its six training months.
+    distributed Spark ML job over its six training months. The text report
+    goes to ``output``, a path in any store that Spark can write to.
     """
     table = checkpoint_features(_bars(spark, root)).withColumn(
         "year_month", F.date_format("time_stamp", "yyyy-MM"))
@@ -109,6 +110,9 @@ def trade_walk_forward_backtest(spark: SparkSession, root: str, seed: int = 42)
     if results is None:
         return spark.createDataFrame([], "fold int, train_start string, train_end string, test_month string, "
                                          "rmse double, r2 double, mape double")
+    results = materialize(results)
+    data.unpersist()
+    backtest_report(results, output_folder(spark, "backtest", output))
     return results
 
 

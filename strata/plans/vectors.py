@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from strata.operators import raster
 from strata.operators.linalg import moment_matrices, project
 from strata.operators.sampling import nested_split, split_by_key
-from strata.session import materialize
+from strata.session import materialize, output_folder
+from strata.sources.delimited import write_report
 from strata.sources.tables import read_table
 
 DIM = 64
@@ -122,29 +123,29 @@ def embedding_logistic_classifier(spark: SparkSession, root: str, c: float = 1.0
 C_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
-def embedding_grid_search(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Validation accuracy per C; the first best is chosen (ties to grid order)."""
+def _accuracy(model, rows: DataFrame) -> float:
+    share = model.transform(rows).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    return float(share or 0.0)
+
+
+def embedding_grid_search(spark: SparkSession, root: str, seed: int = SPLIT_SEED, output: str | None = None) -> DataFrame:
+    """Validation accuracy per C; the first best is chosen (ties to grid order).
+
+    The chosen C is then fit again on all training rows, and its accuracy on
+    the test rows is reported as a text line in ``output``.
+    """
     rows = nested_split(valid_vectors(spark, root, need_label=True), "vec_id", seed).withColumn(
         "features", array_to_vector("v")).cache()
-    fit, val = rows.where(F.col("role") == "fit"), rows.where(F.col("role") == "validation")
-    scores = []
-    for c in C_GRID:
-        pred = fit_logistic(fit, c).transform(val)
-        acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        scores.append((float(c), float(acc) if acc is not None else 0.0))
-    best = max(range(len(scores)), key=lambda i: (scores[i][1], -i))
-    return spark.createDataFrame([(c, a, i == best) for i, (c, a) in enumerate(scores)],
-                                 "c double, validation_accuracy double, chosen boolean")
-
-
-def grid_search_test_accuracy(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> float:
-    """Refit the chosen C on all training rows (fit + validation) and score the test rows."""
-    chosen = embedding_grid_search(spark, root, seed).where("chosen").first()["c"]
-    rows = nested_split(valid_vectors(spark, root, need_label=True), "vec_id", seed).withColumn(
-        "features", array_to_vector("v"))
-    model = fit_logistic(rows.where(F.col("role") != "test"), chosen)
-    pred = model.transform(rows.where(F.col("role") == "test"))
-    return pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    fit, validation, test = (rows.where(F.col("role") == r) for r in ("fit", "validation", "test"))
+    scores = [_accuracy(fit_logistic(fit, c), validation) for c in C_GRID]
+    best = scores.index(max(scores))
+    final = _accuracy(fit_logistic(rows.where(F.col("role") != "test"), C_GRID[best]), test)
+    rows.unpersist()
+    found = spark.createDataFrame([(c, a, i == best) for i, (c, a) in enumerate(zip(C_GRID, scores))],
+                                  "c double, validation_accuracy double, chosen boolean")
+    write_report(found.where("chosen"), output_folder(spark, "grid-search", output), "c %s test_accuracy %.4f",
+                 [F.col("c").cast("string"), F.lit(final)])
+    return found
 
 
 def random_fourier_features(df: DataFrame, col: str, gamma: float, dims: int, seed: int) -> DataFrame:

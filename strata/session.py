@@ -75,6 +75,14 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, name: str, given: str | None = None) -> str:
+    """Where a job writes its files: the folder ``given``, else a new one below the shared folder.
+
+    The folder doesn't exist yet; a job that is given an existing one fails rather than replace its files.
+    """
+    return given or f"{shared_dir(spark, name)}/output"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write a small intermediate once to the shared checkpoint folder and read it back.
 

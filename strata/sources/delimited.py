@@ -58,9 +58,9 @@ def read_lines(spark: SparkSession, path: str, drop_header: bool = False) -> Dat
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,
-                    mode: str = "errorifexists") -> None:
-    """CSV or TSV export; replacing an existing folder needs an explicit ``mode='overwrite'``."""
-    df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
+                    partition_by: Sequence[str] = ()) -> None:
+    """CSV or TSV export to a folder that doesn't exist yet."""
+    df.write.mode("errorifexists").partitionBy(*partition_by).option("sep", sep).option("header", header).csv(path)
 
 
 def write_report(df: DataFrame, path: str, template: str, cols: Sequence[str | Column],

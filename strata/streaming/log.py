@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.dedupe import latest_version
+
 
 def write_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
     batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
@@ -27,9 +29,8 @@ def latest_per_key(spark: SparkSession, log_path: str, keys: Sequence[str], orde
                    schema: str) -> DataFrame:
     """Per key, the log row that is greatest in ``order`` (for example the batch id or a version)."""
     log = spark.read.schema(schema + ", batch_id bigint").parquet(f"{log_path}/batch=*/attempt=*")
-    payload = [c for c in log.columns if c not in keys and c not in order]
-    best = log.groupBy(*keys).agg(F.max(F.struct(*order, *payload)).alias("_r"))
-    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in payload + [o for o in order if o != "batch_id"]])
+    names = [c for c in log.columns if c != "batch_id"]
+    return latest_version(log.withColumn("_version", F.struct(*order)), keys, "_version").select(*names)
 
 
 def compact(spark: SparkSession, log_path: str, keys: Sequence[str], order: Sequence[str], schema: str,
