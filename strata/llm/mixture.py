@@ -121,9 +121,10 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float]) -> DataFrame:
     """The rows of ``docs`` in the mix, each as often as :func:`mix_sources` takes it, all columns unchanged."""
-    taken = mix_sources(sized_documents(docs), weights).where("copies > 0").select(F.col("row_key").alias("_row"), "copies").distinct()
-    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).join(taken, "_row").withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).drop("_row", "copies", "_copy")
+    taken = mix_sources(sized_documents(docs), weights).where("copies > 0").select("row_key", "copies").distinct()
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", "text").alias("row_key"))
+    return packed.join(taken, "row_key").select(
+        "doc", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc.*")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -199,9 +199,9 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8,
 
 def keep_first_of_class(docs: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that :func:`near_duplicate_classes` keeps, one for each class, all columns unchanged."""
-    kept = near_duplicate_classes(docs, **settings).where("kept").select(F.col("row_key").alias("_row")).distinct()
-    keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-    return keyed.join(kept, "_row").dropDuplicates(["_row"]).drop("_row")
+    kept = near_duplicate_classes(docs, **settings).where("kept").select("row_key").distinct()
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
+    return packed.join(kept, "row_key").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def document_classes(spark: SparkSession, root: str) -> DataFrame:

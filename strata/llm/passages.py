@@ -262,10 +262,6 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _with_key(docs: DataFrame, key: str) -> DataFrame:
-    return docs.withColumn(key, F.xxhash64(F.col("doc_id").cast("long"), "text"))
-
-
 def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
     """One row per document: (doc_id, row_key, n_bytes, n_removed, n_spans, kept).
 
@@ -280,7 +276,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True)
     of each other; with ``keep_first`` they are treated alike, as one
     document. Other columns are ignored; an empty table gives an empty result.
     """
-    docs = _with_key(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "row_key")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     spans = repeated_spans(docs, length, keep_first).groupBy("row_key").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
     return docs.join(spans, "row_key", "left").mapInArrow(
@@ -294,24 +290,24 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     valid; a column ``n_chars`` is brought up to date. A document that is left without any word
     goes, unless it had none before.
     """
-    keyed = _with_key(docs, "_row")
-    rows = keyed.select("doc_id", "_row", "text").withColumnRenamed("_row", "row_key")
-    spans = repeated_spans(rows.withColumn("doc_id", F.col("doc_id").cast("long")), length, keep_first=True)
-    spans = spans.groupBy(F.col("row_key").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
-    joined = keyed.join(spans, "_row", "left").drop("_row")
+    rest = [c for c in docs.columns if c != "text"]
+    keyed = docs.select(F.struct(*[docs[f"`{c}`"] for c in rest]).alias("rest"), "text",
+                        F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"))
+    rows = keyed.select(F.col("rest.doc_id").cast("long").alias("doc_id"), "row_key", "text")
+    spans = repeated_spans(rows, length, keep_first=True).groupBy("row_key").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans"))
+    joined = keyed.join(spans, "row_key", "left").select("rest", "text", F.isnull("spans").alias("whole"), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch["text"].to_pylist()
-            for k, some in enumerate(batch["_spans"].to_pylist()):
+            for k, some in enumerate(batch["spans"].to_pylist()):
                 if some:
                     texts[k] = cut_text(texts[k], some)
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type)).drop_columns(["_spans"])
+            yield batch.set_column(1, batch.schema.field(1), pa.array(texts, batch.schema.field(1).type)).drop_columns(["spans"])
 
-    before = F.col("_spans").isNull()
-    out = joined.withColumn("_whole", before).mapInArrow(cut, joined.drop("_spans").withColumn("_whole", F.lit(True)).schema)
-    out = out.where(F.col("_whole") | F.col("text").rlike(r"[^\x20\x09-\x0D]")).drop("_whole")
+    out = joined.mapInArrow(cut, joined.drop("spans").schema).where(F.col("whole") | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    out = out.select(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"])) if "n_chars" in docs.columns else out
 
 
