@@ -55,13 +55,15 @@ def _last_taken(rows: DataFrame, rest: DataFrame) -> DataFrame:
     """(pattern, last): the documents up to ``last`` in the seeded order fill the pattern's rest.
 
     Two histograms over the order's leading bits narrow the place down, and
-    only the documents of one small bin are added up one by one.
+    only the documents of one small bin are added up one by one. The place
+    reached is one row per pattern, which the driver has listed before, so it
+    is broadcast and a pattern with most documents stays in many tasks.
     """
     rows = rows.select("pattern", "size", "order", F.shiftright("order", 51).alias("bin1"),
                        (F.shiftright("order", 39) % 4096).alias("bin2"))
     left, keys = rest.select("pattern", "left"), ["pattern"]
     for step in ("bin1", "bin2", "order"):
-        sums = rows.join(left, keys).groupBy(*keys, "left", step).agg(F.sum("size").alias("n"))
+        sums = rows.join(F.broadcast(left), keys).groupBy(*keys, "left", step).agg(F.sum("size").alias("n"))
         ranked = sums.withColumn("upto", F.sum("n").over(Window.partitionBy(*keys).orderBy(step)))
         if step == "order":
             # The last document is taken if that brings the sum nearer to the rest.
