@@ -183,11 +183,12 @@ def _suffix_repeats(length: int, keep_first: bool):
 def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """(row_key, start, end) byte ranges covered by repeated windows; ranges of one row may overlap.
 
-    ``docs`` has the columns doc_id, row_key and text.
+    ``docs`` has the columns doc_id, row_key and text. Counts are stored before
+    they are joined back, so Spark can split the rows of a very common key.
     """
     schema = "doc_id long, row_key long, anchor long, fragment long, start long, windows int, lead int"
     anchors = stored(docs.mapInArrow(_anchors(length), schema), "anchors")
-    shared = anchors.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor")
+    shared = stored(anchors.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1").select("anchor"), "shared")
     shared = stored(anchors.join(shared, "anchor"), "anchors")
     place = F.struct("doc_id", "row_key", "start", "windows", "lead")
     fragments = stored(shared.groupBy("anchor", "fragment").agg(F.min(place).alias("first"), F.count("*").alias("n")), "fragments")
@@ -198,7 +199,7 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
     copies = shared.join(fragments.where("n > 1"), ["anchor", "fragment"]).where(whole).select(
         "row_key", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    several = fragments.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1")
+    several = stored(fragments.groupBy("anchor").agg(F.count("*").alias("_n")).where("_n > 1"), "several")
     wanted = fragments.join(several, "anchor").select(F.col("first.row_key").alias("row_key"), F.struct(
         "anchor", "first.start", "first.windows", "first.lead", (F.col("_n") > MOST_FRAGMENTS).alias("crowded")).alias("one"))
     wanted = wanted.groupBy("row_key").agg(F.collect_list("one").alias("wanted"))
@@ -211,7 +212,7 @@ def repeated_spans(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
 
     here = F.struct("doc_id", "row_key", "start")
     bins = cut.where("core IS NOT NULL").select("core", "hull", "doc_id", "row_key", "start", "windows", "hashes")
-    cores = bins.groupBy("core").agg(F.min(here).alias("a"), F.max(here).alias("b")).where("a <> b").select("core")
+    cores = stored(bins.groupBy("core").agg(F.min(here).alias("a"), F.max(here).alias("b")).where("a <> b").select("core"), "cores")
     bins = stored(bins.join(cores, "core").drop("core"), "bins")
     hulls = bins.groupBy("hull").agg(F.min(here).alias("first"), F.max(here).alias("last"))
     bins = bins.join(hulls, "hull")
