@@ -3,16 +3,21 @@
 Some pages have a known outcome, good or bad. The share of bad pages of a host
 is estimated by empirical Bayes: a beta-binomial model shrinks it towards the
 share of its registered domain, that one towards its public suffix, and that
-one towards all pages. How strongly each level is shrunk follows from how much
-the shares differ within the level above. A page is blocked if its host is bad
-beyond reasonable doubt, that is, if the lower bound of the posterior is high.
+one towards all pages. The prior of each level mixes ordinary members, whose
+shares lie near that of the level above, with outliers, whose shares can be
+anything. How near, and how rare outliers are, is fitted to all members. So a
+few bad pages are shrunk away, but a host with strong evidence keeps its own
+share, however many ordinary hosts there are. A page is blocked if its host is
+bad beyond reasonable doubt, that is, if the lower bound of the posterior is high.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,10 @@ from strata.session import stored, table_path
 #: Public suffixes of two labels that are common on the web; all others count as one label.
 LONG_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "org.uk")
 
+#: Priors to choose from: pseudo-observations that tie ordinary members to the level above, and shares of outliers.
+STRENGTHS = tuple(2.0**i for i in range(14))
+OUTLIERS = (0.5, *(10.0**-i for i in range(1, 10)))
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,21 +72,47 @@ def registered_domain(host: Column) -> Column:
         F.substring_index(host, ".", -2))
 
 
-def prior_strength(counts: DataFrame, parent: str) -> float:
-    """Pseudo-observations of the beta prior that links children to their ``parent``, by the method of moments.
-
-    ``counts`` has one row per child with n observations, k of them bad. If
-    the children differ no more than chance explains, the prior is strong.
-    """
-    whole = counts.groupBy(parent).agg((F.sum("k") / F.sum("n")).alias("p"))
-    spread = counts.join(whole, parent).agg(
-        F.count("*").alias("children"), F.sum("n").alias("n"), F.sum(F.col("n") * F.pow(F.col("k") / F.col("n") - F.col("p"), 2)).alias("s"),
-        F.sum(F.col("p") * (1 - F.col("p"))).alias("chance"), F.sum(F.col("n") * F.col("p") * (1 - F.col("p"))).alias("v")).first()
-    if not spread["children"] or not spread["v"]:
-        return 100.0
-    between = (spread["s"] - spread["chance"]) / spread["n"]
-    variance = spread["v"] / spread["n"]
-    return min(1e4, max(1.0, variance / between - 1)) if between > 0 else 1e4
+def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Logarithm of the beta function, by Stirling's series after eight steps of the recurrence."""
+    def log_gamma(x):
+        z = x + 8
+        series = (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
+        return series - sum(np.log(x + i) for i in range(8))
+    return log_gamma(a) + log_gamma(b) - log_gamma(a + b)
+
+
+def log_likelihoods(n: np.ndarray, k: np.ndarray, share: np.ndarray, strength: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of k bad pages among n for an ordinary child of a parent with this ``share``, and for an outlier."""
+    a, b = strength * share, strength * (1 - share)
+    return log_beta(k + a, n - k + b) - log_beta(a, b), log_beta(k + 1.0, n - k + 1.0)
+
+
+def _prior_fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Log-likelihood of all children for each pair of ``STRENGTHS`` and ``OUTLIERS``."""
+    fits = np.zeros((len(STRENGTHS), len(OUTLIERS)))
+    for batch in batches:
+        n, k, share = (batch[c].to_numpy().astype(float) for c in ("n", "k", "share"))
+        for i, strength in enumerate(STRENGTHS):
+            ordinary, outlier = log_likelihoods(n, k, share, strength)
+            for j, rate in enumerate(OUTLIERS):
+                fits[i, j] += np.logaddexp(np.log1p(-rate) + ordinary, np.log(rate) + outlier).sum()
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(fits.size)), pa.array(fits.ravel())], ["prior", "fit"])
+
+
+def _posteriors(strength: float, rate: float):
+    """Arrow function from children to the mean and standard deviation of their bad share."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, k, share = (batch[c].to_numpy().astype(float) for c in ("n", "k", "share"))
+            ordinary, outlier = log_likelihoods(n, k, share, strength)
+            odd = np.exp(-np.logaddexp(0, np.log1p(-rate) + ordinary - np.log(rate) - outlier))
+            mean = square = 0.0
+            for part, a, total in ((1 - odd, k + strength * share, n + strength), (odd, k + 1, n + 2)):
+                mean = mean + part * a / total
+                square = square + part * a / total * (a + 1) / (total + 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["name"], pa.array(mean), pa.array(np.sqrt(np.maximum(square - mean**2, 0)))], ["name", "share", "deviation"])
+    return judge
 
 
 def host_reputation(outcomes: DataFrame, doubt: float = 1.645) -> DataFrame:
@@ -91,20 +126,21 @@ def host_reputation(outcomes: DataFrame, doubt: float = 1.645) -> DataFrame:
     hosts = stored(hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn(
         "suffix", public_suffix(F.col("host"))).withColumn("all", F.lit("")), "hosts")
     levels = ["host", "domain", "suffix", "all"]
-    above = hosts.agg((F.coalesce(F.sum("k"), F.lit(0)) + 0.5).alias("a"),
-                      (F.coalesce(F.sum("n") - F.sum("k"), F.lit(0)) + 0.5).alias("b")).withColumn("name", F.lit(""))
+    a, b = F.coalesce(F.sum("k"), F.lit(0)) + 0.5, F.coalesce(F.sum("n") - F.sum("k"), F.lit(0)) + 0.5
+    above = hosts.agg(F.lit("").alias("name"), (a / (a + b)).alias("share"),
+                      F.sqrt(a * b / (a + b + 1) / F.pow(a + b, F.lit(2))).alias("deviation"))
     found = above.withColumn("level", F.lit("all"))
     for child, parent in (("suffix", "all"), ("domain", "suffix"), ("host", "domain")):
         counts = hosts.groupBy(*levels[levels.index(child):]).agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-        strength = prior_strength(counts, parent)
-        share = F.col("a") / (F.col("a") + F.col("b"))
-        above = counts.join(above.select(F.col("name").alias(parent), "a", "b"), parent).select(
-            F.col(child).alias("name"), (F.col("k") + strength * share).alias("a"),
-            (F.col("n") - F.col("k") + strength * (1 - share)).alias("b"))
+        counts = stored(counts.join(above.select(F.col("name").alias(parent), "share"), parent).select(
+            F.col(child).alias("name"), "n", "k", "share"), child)
+        best = counts.mapInArrow(_prior_fits, "prior long, fit double").groupBy("prior").agg(
+            F.sum("fit").alias("fit")).orderBy(F.desc("fit"), "prior").first()
+        i, j = divmod(best["prior"] if best else 0, len(OUTLIERS))
+        above = counts.mapInArrow(_posteriors(STRENGTHS[i], OUTLIERS[j]), "name string, share double, deviation double")
         found = found.unionByName(above.withColumn("level", F.lit(child)))
-    mean, weight = F.col("a") / (F.col("a") + F.col("b")), F.col("a") + F.col("b")
-    return found.select("level", "name", mean.alias("bad_share"),
-                        (mean - doubt * F.sqrt(mean * (1 - mean) / (weight + 1))).alias("lower_bound"))
+    return found.select("level", "name", F.col("share").alias("bad_share"),
+                        (F.col("share") - doubt * F.col("deviation")).alias("lower_bound"))
 
 
 def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] = (), most_bad: float = 0.5) -> DataFrame:

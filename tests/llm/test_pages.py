@@ -37,6 +37,16 @@ def test_bad_hosts_are_blocked_and_small_samples_are_shrunk(spark):
     assert got[2]["bad_share"] < got[3]["bad_share"] < 0.9
 
 
+def test_one_bad_host_stands_out_among_thousands(spark):
+    # Made-up outcomes: 4,000 hosts of one domain with 5 bad pages of 100 each, one with 100 of 100, one with 2 of 2.
+    ordinary = spark.range(400_000).selectExpr("concat('h', id % 4000, '.a.com') AS host", "int(id DIV 4000 < 5) AS bad")
+    others = spark.createDataFrame([("bad.a.com", 1)] * 100 + [("new.a.com", 1)] * 2, "host string, bad int")
+    got = {r["name"]: r for r in reputation.host_reputation(ordinary.unionByName(others)).where("level = 'host'").collect()}
+    assert got["bad.a.com"]["lower_bound"] > 0.9
+    assert got["new.a.com"]["lower_bound"] < 0.5
+    assert max(r["bad_share"] for name, r in got.items() if name.startswith("h")) < 0.1
+
+
 def test_pages_come_back_from_the_archives(spark):
     long, other = "<p>é</p>" * 40, "x" * 5_000_000
     rows = [(5, "http://a/ b\r\n", long), (3, "http://b/", long), (3, "http://b/", long), (9, None, long), (1, "u", "short"), (2, "u", "short"),
