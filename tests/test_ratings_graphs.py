@@ -125,3 +125,8 @@ def test_one_sided_seed_lookup_returns_smaller_ids(spark, data_root):
     high = spark.read.parquet(f"{root}/ratings.parquet").where(F.col("rating") > 3)
     old = ra.recommendations_for_seed(high, 296, both_sides=False).collect()
     assert all(r["recommended_movie"] < 296 for r in old)
+
+
+def test_classes_are_not_ranked_in_one_task(spark, data_root):
+    plan = gr.recommend_popular_unseen_classes(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(user_id" in plan and "windowspecdefinition(popularity" not in plan
