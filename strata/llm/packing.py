@@ -9,7 +9,7 @@ budget.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.columns import text_words
@@ -19,36 +19,35 @@ from strata.session import stored, table_path
 SHARD = 8192
 
 
-def length_bin(length: Column) -> Column:
-    """Histogram bin of a length: exact below 128, then 64 bins for each doubling.
-
-    This bounds the histogram to a few thousand bins whatever the lengths are.
-    """
-    drop = F.greatest(F.length(F.bin(length)) - 7, F.lit(0))
-    return F.call_function("shiftleft", F.call_function("shiftright", length, drop), drop)
-
-
 def choose_boundaries(longest: np.ndarray, count: np.ndarray, total: np.ndarray, buckets: int) -> list[int]:
     """Upper ends of at most ``buckets`` length buckets with the least padding overall.
 
     Each bin holds ``count`` texts with ``total`` tokens, the longest of which
-    has ``longest``; bins are in ascending order.
+    has ``longest``; bins are in ascending order. If the last bucket starts
+    after bin i and ends with bin j, the padding is that of the bins up to i
+    plus a part linear in ``longest[j]``. So the best i for all j lie on a
+    convex hull, and each bucket takes one pass over the bins.
     """
-    n = len(longest)
-    counts, totals = np.concatenate([[0], np.cumsum(count)]), np.concatenate([[0], np.cumsum(total)])
-    # padding[i, j]: bins i to j - 1 in one bucket
-    padding = np.full((n + 1, n + 1), np.inf)
-    for j in range(1, n + 1):
-        padding[:j, j] = longest[j - 1] * (counts[j] - counts[:j]) - (totals[j] - totals[:j])
-    best, cuts = padding[0], []
-    for _ in range(min(buckets, n) - 1):
-        options = best[:, None] + padding
-        options[0] = padding[0]  # fewer buckets are allowed
-        cuts.append(options.argmin(axis=0))
-        best = options.min(axis=0)
-    ends, j = [], n
-    for cut in [*reversed(cuts), np.zeros(n + 1, int)]:
-        if j:
+    counts, totals = ([0, *np.cumsum(x).tolist()] for x in (count, total))
+    width = np.concatenate([[0], longest])
+    full = width * np.array(counts) - np.array(totals)  # padding of the first j bins in one bucket
+    best, cuts = full, []
+    for _ in range(min(buckets, len(longest)) - 1):
+        hull, slopes = [0], []
+        height = [a + b for a, b in zip(best.tolist(), totals)]
+        for i in range(1, len(counts)):
+            while slopes and (height[i] - height[hull[-1]]) * (counts[hull[-1]] - counts[hull[-2]]) <= (
+                    height[hull[-1]] - height[hull[-2]]) * (counts[i] - counts[hull[-1]]):
+                hull.pop()
+                slopes.pop()
+            slopes.append((height[i] - height[hull[-1]]) // (counts[i] - counts[hull[-1]]))
+            hull.append(i)
+        cut = np.array(hull)[np.searchsorted(slopes, width)]
+        cuts.append(cut)
+        best = full + np.array(height)[cut] - width * np.array(counts)[cut]
+    ends, j = [], len(longest)
+    for cut in [*reversed(cuts), np.zeros(len(counts), int)]:
+        if cut[j] < j:
             ends.append(int(longest[j - 1]))
             j = int(cut[j])
     return ends[::-1]
@@ -65,12 +64,12 @@ def length_batches(docs: DataFrame, length: str = "length", buckets: int = 16, b
     ignored; an empty table gives an empty result.
     """
     rows = stored(docs.select("doc_id", F.coalesce(F.col(length).cast("long"), F.lit(0)).alias("length")), "lengths")
-    bins = rows.groupBy(length_bin(F.col("length")).alias("bin")).agg(
-        F.max("length").alias("longest"), F.count("*").alias("n"), F.sum("length").alias("total")).orderBy("bin").collect()
+    # n different lengths take at least n * n / 2 tokens, so there are few of them even in a very large table
+    bins = rows.groupBy("length").agg(F.count("*").alias("n"), F.sum("length").alias("total")).orderBy("length").collect()
     if not bins:
         return rows.select("doc_id", "length", F.col("length").alias("padded_length"),
                            F.lit(0).cast("long").alias("batch"), F.lit(0).alias("slot"))
-    ends = choose_boundaries(*(np.array([b[k] for b in bins], np.int64) for k in ("longest", "n", "total")), buckets)
+    ends = choose_boundaries(*(np.array([b[k] for b in bins], np.int64) for k in ("length", "n", "total")), buckets)
     padded = F.lit(ends[-1])
     for end in reversed(ends[:-1]):
         padded = F.when(F.col("length") <= end, F.lit(end)).otherwise(padded)
@@ -78,7 +77,7 @@ def length_batches(docs: DataFrame, length: str = "length", buckets: int = 16, b
 
     per_bin = {e: 0 for e in ends}
     for b in bins:
-        per_bin[next(e for e in ends if b["longest"] <= e)] += b["n"]
+        per_bin[next(e for e in ends if b["length"] <= e)] += b["n"]
     shards = F.lit(1)
     for end, n in per_bin.items():
         shards = F.when(F.col("padded_length") == end, F.lit(-(-n // SHARD))).otherwise(shards)

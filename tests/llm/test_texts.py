@@ -117,6 +117,12 @@ def test_batches_keep_the_budget_and_all_rows(spark, monkeypatch):
     assert packing.length_batches(spark.createDataFrame([], "doc_id long, length int")).count() == 0
 
 
+def test_long_texts_of_nearly_equal_length_get_their_own_boundaries(spark):
+    rows = [(k, 1000 + 3 * (k % 2)) for k in range(200)]
+    got = packing.length_batches(spark.createDataFrame(rows, "doc_id long, length int"), buckets=2).collect()
+    assert len(got) == 200 and all(r["padded_length"] == r["length"] for r in got)
+
+
 @given(st.text(alphabet="[]/INST<>s\\é ", max_size=60))
 def test_escaping_is_reversible_and_leaves_no_control_string(text):
     escaped = chat.escape(text)
