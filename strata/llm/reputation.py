@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.session import stored, table_path
 
-#: Public suffixes of two labels that are common on the web; all others count as one label.
+#: Public suffixes of two labels that are common on the web, used unless the full public suffix list is given.
 LONG_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "org.uk")
 
 #: Priors to choose from: pseudo-observations that tie ordinary members to the level above, and shares of outliers.
@@ -60,16 +60,31 @@ def match_rule(host: Column, path: Column, rules: Sequence[UrlRule], value) -> C
     return found
 
 
-def public_suffix(host: Column) -> Column:
-    """Public suffix of a host: its last label, or two for the suffixes in ``LONG_SUFFIXES``."""
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*LONG_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+def suffix_labels(host: Column, suffixes: Sequence[str]) -> Column:
+    """Number of labels in the public suffix of a host: one, unless a longer rule of ``suffixes`` fits.
+
+    Rules are written as in the public suffix list: ``co.uk``, ``*.ck`` for any
+    label before ``ck``, and ``!www.ck`` for a domain that such a rule leaves out.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for rule in suffixes:
+        name = rule.removeprefix("!").removeprefix("*.")
+        labels = name.count(".") + 1
+        groups.setdefault((rule.startswith("!"), labels + rule.startswith("*.") - rule.startswith("!"), labels), []).append(name)
+    found = F.lit(1)
+    for (_, size, labels), names in sorted(groups.items()):  # longer rules win, and exceptions over all others
+        found = F.when(F.substring_index(host, ".", -labels).isin(*names), F.lit(size)).otherwise(found)
+    return found
+
+
+def public_suffix(host: Column, suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
+    """Public suffix of a host by the rules in ``suffixes``, else its last label."""
+    return F.call_function("substring_index", host, F.lit("."), -suffix_labels(host, suffixes))
 
 
-def registered_domain(host: Column) -> Column:
+def registered_domain(host: Column, suffixes: Sequence[str] = LONG_SUFFIXES) -> Column:
     """Public suffix of a host with the label before it."""
-    return F.when(F.substring_index(host, ".", -2).isin(*LONG_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(
-        F.substring_index(host, ".", -2))
+    return F.call_function("substring_index", host, F.lit("."), -suffix_labels(host, suffixes) - 1)
 
 
 def log_beta(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -115,7 +130,7 @@ def _posteriors(strength: float, rate: float):
     return judge
 
 
-def host_reputation(outcomes: DataFrame, doubt: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, doubt: float = 1.645, suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """(level, name, bad_share, lower_bound) for each host, domain and suffix with outcomes, and for all pages.
 
     ``outcomes`` has one row per labelled page: host and bad (0 or 1).
@@ -123,8 +138,8 @@ def host_reputation(outcomes: DataFrame, doubt: float = 1.645) -> DataFrame:
     """
     hosts = outcomes.where("host IS NOT NULL AND bad IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n"), F.sum("bad").alias("k"))
-    hosts = stored(hosts.withColumn("domain", registered_domain(F.col("host"))).withColumn(
-        "suffix", public_suffix(F.col("host"))).withColumn("all", F.lit("")), "hosts")
+    hosts = stored(hosts.withColumn("domain", registered_domain(F.col("host"), suffixes)).withColumn(
+        "suffix", public_suffix(F.col("host"), suffixes)).withColumn("all", F.lit("")), "hosts")
     levels = ["host", "domain", "suffix", "all"]
     a, b = F.coalesce(F.sum("k"), F.lit(0)) + 0.5, F.coalesce(F.sum("n") - F.sum("k"), F.lit(0)) + 0.5
     above = hosts.agg(F.lit("").alias("name"), (a / (a + b)).alias("share"),
@@ -143,7 +158,8 @@ def host_reputation(outcomes: DataFrame, doubt: float = 1.645) -> DataFrame:
                         (F.col("share") - doubt * F.col("deviation")).alias("lower_bound"))
 
 
-def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] = (), most_bad: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule] = (), most_bad: float = 0.5,
+                suffixes: Sequence[str] = LONG_SUFFIXES) -> DataFrame:
     """One row per page: (page_id, host, path, rule, verdict, bad_share).
 
     ``verdict`` is that of the longest rule that fits the URL. Without one the
@@ -151,11 +167,13 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule]
     ``most_bad``; a host without outcomes uses its domain, suffix or all pages.
     ``outcomes`` has the columns url and bad (0 or 1, null if unknown). A null
     URL or one without ``://`` has an empty host and path. Repeated rows are
-    judged each; other columns are ignored.
+    judged each; other columns are ignored. ``suffixes`` takes the rules of the
+    public suffix list; the built-in ones are few, and unrelated sites below any
+    other suffix of several labels count as one domain.
     """
-    known = stored(host_reputation(outcomes.select(url_host(F.col("url")).alias("host"), "bad")), "reputation")
+    known = stored(host_reputation(outcomes.select(url_host(F.col("url")).alias("host"), "bad"), suffixes=suffixes), "reputation")
     out = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    out = out.withColumn("domain", registered_domain(F.col("host"))).withColumn("suffix", public_suffix(F.col("host"))).withColumn("all", F.lit(""))
+    out = out.withColumn("domain", registered_domain(F.col("host"), suffixes)).withColumn("suffix", public_suffix(F.col("host"), suffixes)).withColumn("all", F.lit(""))
     for level in ("host", "domain", "suffix", "all"):
         out = out.join(known.where(F.col("level") == level).select(
             F.col("name").alias(level), F.struct("bad_share", "lower_bound").alias(f"_{level}")), level, "left")

@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import reputation, warc
 from strata.session import shared_dir
@@ -47,6 +48,16 @@ def test_one_bad_host_stands_out_among_thousands(spark):
     assert max(r["bad_share"] for name, r in got.items() if name.startswith("h")) < 0.1
 
 
+def test_public_suffix_rules_tell_sites_apart(spark):
+    rules = ("gov.uk", "*.ck", "!www.ck", "a.gov.uk")
+    hosts = ["x.tax.gov.uk", "y.a.gov.uk", "s.t.any.ck", "s.www.ck", "s.t.com", "gov.uk", ""]
+    host = F.col("host")
+    got = spark.createDataFrame([(h,) for h in hosts], "host string").select(
+        "host", reputation.public_suffix(host, rules), reputation.registered_domain(host, rules)).collect()
+    assert [tuple(r)[1:] for r in got] == [("gov.uk", "tax.gov.uk"), ("a.gov.uk", "y.a.gov.uk"), ("any.ck", "t.any.ck"),
+                                           ("ck", "www.ck"), ("com", "t.com"), ("gov.uk", "gov.uk"), ("", "")]
+
+
 def test_pages_come_back_from_the_archives(spark):
     long, other = "<p>é</p>" * 40, "x" * 5_000_000
     rows = [(5, "http://a/ b\r\n", long), (3, "http://b/", long), (3, "http://b/", long), (9, None, long), (1, "u", "short"), (2, "u", "short"),
