@@ -1,8 +1,8 @@
 """Graph algorithms over vertex and edge tables.
 
 Iterative algorithms (components, shortest paths) relax only the rows that
-changed in the previous round, and checkpoint their state to the shared
-checkpoint folder every round, so lineage stays short and a lost executor
+changed in the previous round, and store their state in the shared folder every
+round, so lineage stays short and a lost executor
 costs one round, not the whole computation. They stop when nothing changes
 and raise if the iteration limit is reached, never returning a partial
 answer.
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_root, stored
+from strata.session import stored
 
 
 def undirected_min_edges(edges: DataFrame, src: str = "src", dst: str = "dst", weight: str = "weight") -> DataFrame:
@@ -24,35 +24,6 @@ def undirected_min_edges(edges: DataFrame, src: str = "src", dst: str = "dst", w
     return both.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
 
 
-class _Lineage:
-    """Caches each round's tables and cuts lineage with a reliable checkpoint every few rounds."""
-
-    def __init__(self, every: int):
-        self.every, self.rounds, self.cached = every, 0, []
-
-    def keep(self, df: DataFrame, force: bool = False) -> DataFrame:
-        """Materialise ``df`` fully: a reliable checkpoint every few rounds, else a cached copy."""
-        if force or (self.rounds % self.every == 0):
-            checkpoint_root(df.sparkSession)
-            out = df.checkpoint(eager=True)
-        else:
-            out = df.persist()
-            out.count()
-        self.cached.append(out)
-        return out
-
-    def next_round(self) -> None:
-        self.rounds += 1
-
-    def finish(self, result: DataFrame) -> DataFrame:
-        """Checkpoint the result (cutting its lineage) and free every intermediate table."""
-        out = self.keep(result, force=True)
-        for df in self.cached:
-            if df is not out:
-                df.unpersist()
-        return out
-
-
 def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     """(vertex_id, component) with the component labelled by its smallest vertex id.
 
@@ -88,36 +59,33 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
 
 
-def shortest_paths(edges: DataFrame, max_iter: int = 64, checkpoint_every: int = 2) -> DataFrame:
-    """(src, dst, distance) for every ordered pair joined by a path (weights >= 0).
+def shortest_paths(edges: DataFrame, sources: DataFrame | None = None, max_iter: int = 10000, hops: int = 4) -> DataFrame:
+    """(src, dst, distance) from every source to each other place that it reaches (weights >= 0).
 
-    Semi-naive path doubling: each round joins only the distances that
-    improved in the previous round (``delta``) with all current distances,
-    on both sides of the middle vertex, and keeps the minimum per pair. A
-    shortest path of h hops is found within about log2(h) + 1 rounds, so the
-    fixed cost of a round (shuffles, a checkpoint) is paid only a few times;
-    extending by one edge per round instead needs a round per hop, which
-    measured about twice as slow on road networks with 60-place components.
+    ``sources`` has the column ``src``; by default every place is one. Each
+    round extends only the distances that changed in the round before, along up
+    to ``hops`` edges, and keeps the smallest per pair. So a round costs what
+    has changed times the edges of a place, never a join of all distances with
+    each other.
     """
-    lin = _Lineage(checkpoint_every)
-    dist = lin.keep(edges.select("src", "dst", F.col("weight").alias("distance")), force=True)
-    delta = dist
+    edges = stored(edges.select("src", "dst", "weight"), "roads")
+    known = edges.withColumnRenamed("weight", "distance")
+    if sources is not None:
+        known = known.join(sources.select("src").distinct(), "src")
+    step = edges.select(F.col("src").alias("dst"), F.col("dst").alias("to"), "weight")
+    known = stored(known.withColumn("changed", F.lit(True)), "distances")
     for _ in range(max_iter):
-        lin.next_round()
-        ext1 = delta.select("src", F.col("dst").alias("_mid"), F.col("distance").alias("_d1")).join(
-            dist.select(F.col("src").alias("_mid"), "dst", F.col("distance").alias("_d2")), "_mid")
-        ext2 = dist.select("src", F.col("dst").alias("_mid"), F.col("distance").alias("_d1")).join(
-            delta.select(F.col("src").alias("_mid"), "dst", F.col("distance").alias("_d2")), "_mid")
-        cand = (ext1.unionByName(ext2).where(F.col("src") != F.col("dst"))
-                .groupBy("src", "dst").agg(F.min(F.col("_d1") + F.col("_d2")).alias("cand")))
-        improved = lin.keep(cand.join(dist, ["src", "dst"], "left")
-                            .where(F.col("distance").isNull() | (F.col("cand") < F.col("distance")))
-                            .select("src", "dst", F.col("cand").alias("distance")))
-        if improved.count() == 0:
-            return lin.finish(dist)
-        dist = lin.keep(dist.join(improved.withColumnRenamed("distance", "_new"), ["src", "dst"], "full")
-                        .select("src", "dst", F.coalesce("_new", "distance").alias("distance")))
-        delta = improved
+        frontier = known.where("changed").select("src", "dst", "distance")
+        found = known.select("src", "dst", "distance", F.col("distance").alias("before"))
+        for _ in range(hops):
+            frontier = frontier.join(step, "dst").where("src <> to").groupBy("src", F.col("to").alias("dst")).agg(
+                F.min(F.col("distance") + F.col("weight")).alias("distance"))
+            found = found.unionByName(frontier.withColumn("before", F.lit(None).cast("double")))
+        best = found.groupBy("src", "dst").agg(F.min("distance").alias("distance"), F.min("before").alias("before"))
+        known = stored(best.select("src", "dst", "distance", (F.col("before").isNull() | (F.col("distance") < F.col("before")))
+                                   .alias("changed")), "distances")
+        if known.where("changed").isEmpty():
+            return known.drop("changed")
     raise RuntimeError(f"shortest paths did not converge in {max_iter} rounds")
 
 

@@ -135,6 +135,91 @@ def rank_filter(img: Column, height: int, width: int, radius: int = 1) -> Column
     return map_positions(img, positions(radius, height - 1 - radius, radius, width - 1 - radius), fn)
 
 
+def disk(radius: int) -> list[tuple[int, int]]:
+    """Offsets (dy, dx) of the cells at most ``radius`` away."""
+    reach = range(-radius, radius + 1)
+    return [(y, x) for y in reach for x in reach if y * y + x * x <= radius * radius]
+
+
+def neighbourhoods(img: Column, height: int, width: int, offsets: Sequence[tuple[int, int]], border: str = "clip") -> Column:
+    """For every cell in order, the array of its neighbours at ``offsets``.
+
+    Beyond the grid's edge, ``clip`` leaves neighbours out and ``mirror``
+    reflects the grid, its edge cells repeated.
+    """
+    def place(i: int, size: int) -> int | None:
+        if border == "clip":
+            return i if 0 <= i < size else None
+        i %= 2 * size
+        return min(i, 2 * size - 1 - i)
+
+    def near(y: int, x: int) -> list[int]:
+        found = ((place(y + dy, height), place(x + dx, width)) for dy, dx in offsets)
+        return [a * width + b for a, b in found if a is not None and b is not None]
+
+    lists = ", ".join(f"array({', '.join(map(str, near(y, x)))})" for y in range(height) for x in range(width))
+    return F.transform(F.expr(f"array({lists})"), lambda places: F.transform(places, lambda i: F.get(img, i)))
+
+
+def median_filter(img: Column, height: int, width: int, offsets: Sequence[tuple[int, int]]) -> Column:
+    """Median over each cell's neighbourhood inside the grid; of an even number of values, the larger middle one."""
+    return F.transform(neighbourhoods(img, height, width, offsets), lambda near: F.get(
+        F.array_sort(near), F.floor(F.size(near) / 2).cast("int")))
+
+
+def convolve_mirrored(img: Column, kernel: Sequence[Sequence[float]], height: int, width: int) -> Column:
+    """True convolution with an odd-sided kernel that keeps the grid's size; the grid is mirrored at its border."""
+    ry, rx = len(kernel) // 2, len(kernel[0]) // 2
+    terms = [((ry - a, rx - b), float(w)) for a, row in enumerate(kernel) for b, w in enumerate(row)]
+    weights = F.array(*(F.lit(w) for _, w in terms))
+    return F.transform(neighbourhoods(img, height, width, [o for o, _ in terms], "mirror"), lambda near: F.aggregate(
+        F.zip_with(near, weights, lambda v, w: v * w), F.lit(0.0), lambda total, v: total + v))
+
+
+def salt_and_pepper(img: Column, draw, share: float, low: float, high: float) -> Column:
+    """Replace values by ``low`` or ``high`` where ``draw(i)``, uniform in [0, 1), falls below or above ``share`` from an end."""
+    return F.transform(img, lambda v, i: let(draw(i), lambda u: F.when(u > 1 - share, F.lit(high)).when(
+        u < share, F.lit(low)).otherwise(v)))
+
+
+def mask_cells(img: Column, width: int, inside, fill: float) -> Column:
+    """Overwrite the cells for which ``inside(value, y, x)`` holds with ``fill``."""
+    return F.transform(img, lambda v, i: F.when(
+        inside(v, F.floor(i / width).cast("int"), (i % width).cast("int")), F.lit(fill)).otherwise(v))
+
+
+def channels_last(img: Column, channels: int, cells: int) -> Column:
+    """Channel-first values (all of one channel, then the next) as channel-last ones (all channels of one cell, then the next)."""
+    return F.transform(F.sequence(F.lit(0), F.lit(channels * cells - 1)), lambda i: F.get(
+        img, (i % channels * cells + F.floor(i / channels)).cast("int")))
+
+
+def channels_first(img: Column, channels: int, cells: int) -> Column:
+    """Undo :func:`channels_last`."""
+    return channels_last(img, cells, channels)
+
+
+def warp(img: Column, height: int, width: int, channels: int, matrix: Column) -> Column:
+    """Apply one affine map to all channels of a channel-first image.
+
+    ``matrix`` is a struct (yy, yx, y0, xy, xx, x0) that leads from a result
+    cell to its source, both relative to the centre. Empty cells take the
+    nearest cell's value.
+    """
+    cells, cy, cx = height * width, (height - 1) / 2, (width - 1) / 2
+
+    def nearest(place: Column, size: int) -> Column:
+        return F.least(F.greatest(F.round(place), F.lit(0)), F.lit(size - 1)).cast("int")
+
+    def source(i: Column) -> Column:
+        y, x = F.floor(i % cells / width) - cy, i % width - cx
+        sy = nearest(matrix["yy"] * y + matrix["yx"] * x + matrix["y0"] + cy, height)
+        sx = nearest(matrix["xy"] * y + matrix["xx"] * x + matrix["x0"] + cx, width)
+        return F.get(img, (F.floor(i / cells) * cells + sy * width + sx).cast("int"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(channels * cells - 1)), source)
+
+
 def pool(img: Column, size: int, height: int, width: int) -> Column:
     """Max and mean over non-overlapping ``size`` x ``size`` tiles: (ty, tx, max_value, mean_value)."""
     tiles = positions(0, height // size - 1, 0, width // size - 1)

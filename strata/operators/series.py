@@ -57,21 +57,32 @@ def first_difference(value: str, keys: Sequence[str], order: Sequence[str | Colu
 
 
 def convolve_series(df: DataFrame, keys: Sequence[str], index: str, value: str,
-                    kernel: Sequence[float]) -> DataFrame:
-    """Full true convolution of each series with a small kernel.
-
-    out[i] = sum_j kernel[j] * x[i - j]. Each input point is fanned out to the
-    ``len(kernel)`` outputs it feeds and summed per output index, so the work
-    is distributed by output position instead of sorting whole series. The
-    integer ``index`` must be dense (fill gaps with zeros first). Returns
-    ``keys``, ``index``, ``value`` (the convolved sum) and ``terms`` (how many
-    inputs fed it; a ``valid`` output has all of them).
+                    kernel: Sequence[float], mode: str = "full") -> DataFrame:
+    """True convolution of each series with a small kernel: sum_j kernel[j] * x[i - j].
+
+    Each input point is fanned out to the ``len(kernel)`` outputs it feeds and
+    summed per output index, so the work is distributed by output position
+    instead of sorting whole series. The integer ``index`` must be dense (fill
+    gaps with zeros first). Returns ``keys``, ``index``, ``value`` (the
+    convolved sum) and ``terms`` (how many inputs fed it).
+
+    ``full`` keeps every output, ``valid`` those that all kernel weights reach.
+    ``same`` keeps the length of the series: the kernel's middle (the earlier
+    one of two) lies on the point, values outside count as zero, and the column
+    ``input`` holds the point itself.
     """
+    if mode not in ("full", "valid", "same"):
+        raise ValueError(f"unknown convolution mode {mode!r}")
+    shift = (len(kernel) - 1) // 2 if mode == "same" else 0
     ker = F.array(*[F.lit(float(k)) for k in kernel])
     fan = df.select(*keys, F.col(index), F.col(value), F.posexplode(ker).alias("_j", "_k"))
-    out = (fan.groupBy(*keys, (F.col(index) + F.col("_j")).alias(index))
-           .agg(F.sum(F.col("_k") * F.col(value)).alias(value), F.count(F.lit(1)).alias("terms")))
-    return out
+    own = F.col("_j") == shift
+    out = fan.groupBy(*keys, (F.col(index) + F.col("_j") - shift).alias(index)).agg(
+        F.sum(F.col("_k") * F.col(value)).alias(value), F.count(F.lit(1)).alias("terms"),
+        *([F.max(F.when(own, F.col(value))).alias("input"), F.max(own).alias("_own")] if mode == "same" else []))
+    if mode == "same":
+        return out.where("_own").drop("_own")
+    return out.where(F.col("terms") == len(kernel)) if mode == "valid" else out
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq",

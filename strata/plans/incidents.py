@@ -26,8 +26,8 @@ from strata.operators.stats import dense_series, pairwise_correlation, two_sampl
 from strata.plans.prices import merge_extracts, weekly_means
 from strata.session import materialize, output_folder, stored
 from strata.sources.delimited import write_delimited, write_report
+from strata.sources.store import put_rows, read_rows
 from strata.sources.tables import read_table
-from strata.streaming.log import latest_per_key, write_batch
 
 
 def current_incidents(spark: SparkSession, root: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -97,6 +97,23 @@ def daily_incident_convolution(spark: SparkSession, root: str,
     return dense.join(valid, "i").select("day", F.col("n").cast("bigint").alias("count"), "smoothed")
 
 
+def district_daily_smoothing(spark: SparkSession, root: str, kernel: Sequence[float] = (2 / 6, 3 / 6, 1 / 6)) -> DataFrame:
+    """Centred smoothing of each district's daily incident counts (district, day, incidents, smoothed).
+
+    Every district gets every day between the first and the last occurrence of
+    all; days without incidents, and those outside this range, count as zero.
+    Incidents without a district form a series of their own.
+    """
+    counts = materialize(_occurred(spark, root, ["district"]).groupBy("district", F.datediff(
+        F.to_date("occurred_at"), F.lit("1970-01-01")).alias("i")).agg(F.count("*").cast("double").alias("x")))
+    first, last = counts.agg(F.min("i")).scalar(), counts.agg(F.max("i")).scalar()
+    calendar = counts.select("district").distinct().select("district", F.explode(F.sequence(first, last)).alias("i"))
+    dense = calendar.withColumn("x", F.lit(0.0)).unionByName(counts).groupBy("district", "i").agg(F.sum("x").alias("x"))
+    smooth = convolve_series(dense, ["district"], "i", "x", kernel, "same")
+    return smooth.select("district", F.date_add(F.lit("1970-01-01").cast("date"), F.col("i")).alias("day"),
+                         F.col("input").cast("long").alias("incidents"), F.col("x").alias("smoothed"))
+
+
 # ----------------------------------------------------------------------------- hotspots
 
 def recent_block_hotspots(spark: SparkSession, root: str, years_back: int = 3, k: int = 10,
@@ -211,13 +228,6 @@ def weekly_incidents_vs_index(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- table maintenance
 
-#: Columns of the keyed table of incidents.
-TYPED_INCIDENTS = (
-    "incident_id bigint, case_number string, occurred_at timestamp_ntz, block string, iucr string, primary_type string, "
-    "location_description string, arrest boolean, domestic boolean, beat string, district string, ward string, "
-    "community_area string, latitude double, longitude double, updated_on timestamp_ntz")
-
-
 def typed_incidents(raw: DataFrame) -> DataFrame:
     """Raw incident rows with typed time and flags."""
     return raw.select(
@@ -235,24 +245,23 @@ def typed_current_incidents(raw: DataFrame) -> DataFrame:
 def incidents_latest_version(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Merge the raw feed into the keyed, typed table of incidents and return its current rows."""
     table = output_folder(spark, "incident-table", output)
-    upsert_incidents(read_table(spark, root, "incidents"), 0, table)
+    upsert_incidents(read_table(spark, root, "incidents"), table)
     return stored_incidents(spark, table)
 
 
-def upsert_incidents(batch: DataFrame, load: int, table: str) -> None:
-    """Merge raw incidents into the keyed table in folder ``table``; ``load`` numbers the batch.
+def upsert_incidents(batch: DataFrame, table: str) -> None:
+    """Merge raw incidents into the keyed table in folder ``table``.
 
-    A newer ``updated_on`` replaces a row and an older one is ignored. The
-    batch is only appended, and reading picks the newest row of each key. So
-    the order of batches doesn't matter, and one that is applied again after
-    a stop changes nothing.
+    A newer ``updated_on`` replaces a row and an older one is ignored. So the
+    order of batches doesn't matter, and one that is applied again after a
+    stop changes nothing.
     """
-    write_batch(typed_incidents(batch), load, table)
+    put_rows(typed_incidents(batch), table, ["incident_id"], "updated_on")
 
 
 def stored_incidents(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of the keyed table in folder ``table``."""
-    return latest_per_key(spark, table, ["incident_id"], ["updated_on"], TYPED_INCIDENTS)
+    return read_rows(spark, table, ["incident_id"])
 
 
 # Failure reasons, checked in this order; the first failing check names the row.
@@ -358,6 +367,16 @@ MONTHLY_INCIDENT_SEASONALITY_SQL = "WITH" + _CURRENT + """,
 ym AS (SELECT year(ts) AS y, month(ts) AS m, count(*) AS n FROM occ WHERE ts IS NOT NULL GROUP BY 1, 2)
 SELECT m::INT AS month, round(avg(n), 2) AS avg_incidents FROM ym GROUP BY m"""
 
+DISTRICT_DAILY_SMOOTHING_SQL = "WITH" + _CURRENT + """,
+c AS (SELECT district, ts::DATE AS day, count(*) AS n FROM occ WHERE ts IS NOT NULL GROUP BY ALL),
+s AS (SELECT min(day) AS lo, max(day) AS hi FROM c),
+d AS (SELECT district, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM (SELECT DISTINCT district FROM c), s),
+x AS (SELECT d.district, d.day, coalesce(c.n, 0) AS n
+      FROM d LEFT JOIN c ON c.day = d.day AND c.district IS NOT DISTINCT FROM d.district)
+SELECT district, day, n AS incidents,
+       (2 * lead(n, 1, 0) OVER w + 3 * n + lag(n, 1, 0) OVER w) / 6 AS smoothed
+FROM x WINDOW w AS (PARTITION BY district ORDER BY day)"""
+
 ARREST_TIME_PROFILE_SQL = "WITH" + _CURRENT + """,
 a AS (SELECT ts FROM occ WHERE ts IS NOT NULL AND arrest = 'true')
 SELECT 'hour' AS grain, hour(ts)::INT AS bucket, count(*) AS arrests FROM a GROUP BY 2
@@ -638,7 +657,8 @@ def load_incident_warehouse(spark: SparkSession, root: str, database: str, expor
     ensure_database(spark, database)
     typed = typed_current_incidents(read_table(spark, root, "incidents")).where(
         F.col("occurred_at").isNotNull()).withColumn("year", F.year("occurred_at").cast("int"))
-    create_table_as(typed, f"{database}.current_incidents", partition_by=["year"])
+    # a year gets as many files as its size needs
+    create_table_as(typed.hint("rebalance", "year"), f"{database}.current_incidents", partition_by=["year"])
     summary = yearly_district_summary(spark.table(f"{database}.current_incidents"))
     create_table_as(summary, f"{database}.yearly_district_summary")
     loaded = spark.table(f"{database}.yearly_district_summary")

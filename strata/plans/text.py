@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import materialize, output_folder, spread, stored
+from strata.sources.catalog import create_table_as, ensure_database
 from strata.sources.delimited import write_delimited, write_report
 from strata.sources.tables import read_table
 from strata.sources.text import parse_ngram_lines, parse_song_lines, write_rejects
@@ -98,6 +99,21 @@ def song_line_rejects(spark: SparkSession, root: str, output: str | None = None)
     return reject_counts(spark.read.schema(parsed.schema).parquet(output))
 
 
+def song_catalogue_load(spark: SparkSession, root: str, table: str = "music.songs", output: str | None = None) -> DataFrame:
+    """Load the valid song lines into a typed catalog table and return its rows.
+
+    The table is replaced. The number of skipped lines per reason is written as
+    text lines to ``output``. Columns: track_id, title, artist_name, duration,
+    year.
+    """
+    ensure_database(spark, table.split(".")[0])
+    parsed = stored(_songs(spark, root), "song-lines")
+    _write_reject_counts(reject_counts(parsed), output_folder(spark, "skipped-songs", output))
+    create_table_as(parsed.where("reject_reason IS NULL").select(
+        "track_id", "title", F.col("artist").alias("artist_name"), "duration", "year"), table)
+    return spark.table(table)
+
+
 _NGRAM_VALID = r"""
 l AS (SELECT regexp_split_to_array(regexp_replace(lower(line), '^\s+|\s+$', '', 'g'), '\s+') AS f
       FROM ngram_lines),

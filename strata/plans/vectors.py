@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from strata.operators import raster
 from strata.operators.linalg import moment_matrices, project
 from strata.operators.sampling import nested_split, split_by_key
-from strata.session import materialize, output_folder
+from strata.session import materialize, output_folder, stored
 from strata.sources.delimited import write_report
 from strata.sources.tables import read_table
 
@@ -26,8 +26,8 @@ DIM = 64
 SPLIT_SEED = 2024
 
 
-def valid_vectors(spark: SparkSession, root: str, need_label: bool = False) -> DataFrame:
-    v = read_table(spark, root, "embeddings")
+def valid_vectors(spark: SparkSession, root: str, need_label: bool = False, table: str = "embeddings") -> DataFrame:
+    v = read_table(spark, root, table)
     ok = raster.valid_grid(F.col("embedding"), DIM)
     if need_label:
         ok = ok & F.col("label").isNotNull()
@@ -94,8 +94,8 @@ def embedding_pca(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
     return v.select("vec_id", project(F.col("v"), whiten, mean).alias("pc"))
 
 
-def _split(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
-    v = valid_vectors(spark, root, need_label=True)
+def _split(spark: SparkSession, root: str, table: str, seed: int = SPLIT_SEED) -> DataFrame:
+    v = valid_vectors(spark, root, need_label=True, table=table)
     return split_by_key(v, "vec_id", 0.2, seed).withColumn("features", array_to_vector("v"))
 
 
@@ -111,8 +111,8 @@ def fit_logistic(train: DataFrame, c: float, label: str = "label"):
     return lr.fit(train)
 
 
-def embedding_logistic_classifier(spark: SparkSession, root: str, c: float = 1.0) -> DataFrame:
-    rows = _split(spark, root).cache()
+def embedding_logistic_classifier(spark: SparkSession, root: str, c: float = 1.0, table: str = "labelled_vectors") -> DataFrame:
+    rows = stored(_split(spark, root, table), "labelled-vectors")
     model = fit_logistic(rows.where(F.col("role") == "train"), c)
     scored = model.transform(rows.where(F.col("role") == "test"))
     return scored.select("vec_id", "label", F.col("prediction").cast("int").alias("predicted"),
@@ -173,23 +173,24 @@ def random_fourier_features(df: DataFrame, col: str, gamma: float, dims: int, se
 
 
 def embedding_svm_classifier(spark: SparkSession, root: str, c: float = 1.0, gamma: float | None = None,
-                             dims: int = 512, seed: int = 7) -> DataFrame:
+                             dims: int = 512, seed: int = 7, table: str = "labelled_vectors") -> DataFrame:
     """One-vs-rest linear SVMs on random Fourier features (kernel approximation)."""
     g = gamma if gamma is not None else 1.0 / DIM
-    rows = _split(spark, root).select("vec_id", "label", "role", "v")
-    feats = random_fourier_features(rows, "v", g, dims, seed).withColumn(
-        "features", array_to_vector("rff")).withColumn("label_d", F.col("label").cast("double")).cache()
+    rows = _split(spark, root, table).select("vec_id", "label", "role", "v")
+    feats = stored(random_fourier_features(rows, "v", g, dims, seed).withColumn(
+        "features", array_to_vector("rff")).withColumn("label_d", F.col("label").cast("double")), "fourier-features").cache()
     train = feats.where(F.col("role") == "train")
     n = train.count()
-    svc = LinearSVC(regParam=1.0 / (c * n), maxIter=100, standardization=False)
-    model = OneVsRest(classifier=svc, labelCol="label_d", featuresCol="features").fit(train)
+    svc = LinearSVC(regParam=1.0 / (c * n), maxIter=30, tol=1e-3, standardization=False)
+    model = OneVsRest(classifier=svc, labelCol="label_d", featuresCol="features", parallelism=8).fit(train)
     pred = model.transform(feats.where(F.col("role") == "test"))
     return pred.select("vec_id", "label", F.col("prediction").cast("int").alias("predicted"))
 
 
-def embedding_mlp_classifier(spark: SparkSession, root: str, hidden: int = 32, seed: int = 11) -> DataFrame:
+def embedding_mlp_classifier(spark: SparkSession, root: str, hidden: int = 32, seed: int = 11,
+                             table: str = "labelled_vectors") -> DataFrame:
     """64 -> hidden (sigmoid) -> softmax over the labels seen in training."""
-    rows = _split(spark, root).cache()
+    rows = stored(_split(spark, root, table), "labelled-vectors")
     train = rows.where(F.col("role") == "train")
     indexer = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc").fit(train)
     k = len(indexer.labels)

@@ -75,6 +75,13 @@ def shared_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a path pattern and whose write has finished, told by Spark's success marker."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return [f.getPath().getParent().toString() for f in found or []]
+
+
 def output_folder(spark: SparkSession, name: str, given: str | None = None) -> str:
     """Where a job writes its files: the folder ``given``, else a new one below the shared folder.
 

@@ -42,6 +42,10 @@ SCHEMAS: dict[str, str] = {
     "graph_vertices": "vertex_id bigint, label string, name string",
     "graph_edges": "src bigint, dst bigint, edge_type string, weight double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "labelled_vectors": "vec_id bigint, embedding array<float>, label int",
+    "cloud_files": "path string, raw string",
+    "cloud_sections": "path string, label int, first_line int, last_line int",
+    "colour_images": "image_id bigint, batch string, pixels array<int>, label int",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
 }

@@ -7,13 +7,18 @@ the clean rows and report or quarantine the rejects from the same pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.columns import finite_decimal
 
-# Quoted CSV fields (with doubled quotes inside) removed before counting separators.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# The quoted part of a field: an opening quote, then text in which doubled quotes stand for one. The possessive
+# repetitions never go back, so a field of any length takes linear time and no stack.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+# A field with the comma before it. After its closing quote a field runs on to the next comma.
+_FIELD = rf',({_QUOTED}(?:"[^,]*+)?|[^,]*+)'
 
 
 def split_whitespace(c: Column) -> Column:
@@ -42,32 +47,53 @@ def parse_ngram_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         reason.alias("reject_reason"))
 
 
-def csv_field_count(c: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counting."""
-    return F.size(F.split(F.regexp_replace(c, _QUOTED_FIELD, ""), ",", -1))
+def split_record(line: Column) -> Column:
+    """Fields of one comma-separated record.
+
+    A double quote opens a quoted field only as its first character. Inside,
+    commas and line breaks are text and a doubled quote is one quote. Anywhere
+    else a quote is an ordinary character, and so is a backslash. A quoted
+    field that is never closed runs to the end of the line.
+    """
+    def value(field: Column) -> Column:
+        quoted = F.regexp_replace(F.substring(F.regexp_extract(field, f"^{_QUOTED}", 0), 2, 2**31 - 1), '""', '"')
+        return F.when(field.startswith('"'), F.concat(quoted, F.regexp_replace(field, f'^{_QUOTED}"?', ""))).otherwise(field)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), value)
+
 
+def parse_records(lines: DataFrame, fields: Sequence[str], min_fields: int, line: str = "line") -> DataFrame:
+    """``lines`` with one text column per name in ``fields`` and a ``reject_reason``.
+
+    The reason is 'header' for lines that only list the names, 'short' for
+    fewer than ``min_fields`` fields, else null. Fields that a line lacks are
+    null; further ones are ignored.
+    """
+    parsed = lines.select("*", split_record(F.col(line)).alias("_f"))
+    reason = F.when(F.col(line) == ",".join(fields), "header").when(F.size("_f") < min_fields, "short")
+    return parsed.select(*lines.columns, *(F.get("_f", F.lit(i)).alias(name) for i, name in enumerate(fields)),
+                         reason.alias("reject_reason"))
 
-# Header line of the song extract and its column layout.
-SONG_HEADER = "track_id,title,artist_name,duration,year"
-SONG_SCHEMA = "track_id string, title string, artist_name string, duration string, year string"
+
+# Columns of the song extract, also its header line.
+SONG_FIELDS = ("track_id", "title", "artist_name", "duration", "year")
 
 
 def parse_song_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Quote-aware CSV split of song lines into artist and duration with reject reasons.
+    """Song lines as typed columns: track_id, title, artist, duration, year, reject_reason.
 
     Reasons, first that applies: 'header', 'short' (fewer than 4 fields),
-    'empty_artist', 'bad_duration' (not a finite decimal number).
+    'empty_artist', 'bad_duration' (not a finite decimal number). ``year`` is
+    null if it is absent, 0 or no whole number.
     """
-    rec = F.from_csv(F.col(line), SONG_SCHEMA, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    parsed = lines.select("*", rec.alias("_r"), csv_field_count(F.col(line)).alias("_n"))
-    artist = F.trim(F.col("_r.artist_name"))
-    duration = finite_decimal(F.col("_r.duration"))
-    reason = (F.when(F.col(line) == SONG_HEADER, "header")
-              .when(F.col("_n") < 4, "short")
+    parsed = parse_records(lines, SONG_FIELDS, 4, line)
+    artist, duration = F.trim("artist_name"), finite_decimal("duration")
+    year = F.when(F.trim("year").rlike(r"^[+-]?[0-9]+$"), F.trim("year").try_cast("int"))
+    reason = (F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
               .when(artist.isNull() | (artist == ""), "empty_artist")
               .when(duration.isNull(), "bad_duration"))
-    return parsed.select(*lines.columns, artist.alias("artist"), duration.alias("duration"),
-                         reason.alias("reject_reason"))
+    return parsed.select(*lines.columns, "track_id", "title", artist.alias("artist"), duration.alias("duration"),
+                         F.when(year != 0, year).alias("year"), reason.alias("reject_reason"))
 
 
 def write_rejects(parsed: DataFrame, path: str) -> None:

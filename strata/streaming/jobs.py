@@ -1,20 +1,24 @@
 """Streaming jobs over incident and rating feeds.
 
-Each job reads a folder of Parquet files as a stream (``maxFilesPerTrigger``
-bounds a micro-batch), keeps its progress and state under a checkpoint
-folder on shared storage, and maintains a keyed table through the batch
-log. ``run`` drives a job until everything available is processed; calling
-it again with the same folders resumes where the checkpoint left off.
+Each job reads a folder of Parquet files as a stream (``max_files`` bounds a
+micro-batch), keeps its progress and state under a checkpoint folder on shared
+storage, and merges every micro-batch into a stored keyed table. A ``run_``
+function drives its job until everything available is processed; calling it
+again with the same folders resumes where the checkpoint left off. A batch that
+Spark repeats after a stop changes nothing, since the table takes it up again
+under the same version.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import parse_time, text_to_bool
+from strata.sources.store import list_cells, put_cells, put_rows, read_rows
 from strata.sources.tables import SCHEMAS
-from strata.streaming.log import latest_per_key, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -23,50 +27,58 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files).parquet(source_dir)
 
 
-def _run(df: DataFrame, log_path: str, checkpoint: str, mode: str) -> None:
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    query = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, log_path))
+def _run(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Process everything that has arrived, one merged micro-batch after the other."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(merge)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+
+
+def _merge_totals(store: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """Merge step for running totals: those of a later batch replace earlier ones."""
+    return lambda batch, batch_id: put_rows(batch.withColumn("batch_id", F.lit(batch_id)), store, keys, "batch_id")
 
 
 # ----------------------------------------------------------------------------- latest incident state
 
-LATEST_STATE_SCHEMA = "incident_id bigint, updated_on timestamp_ntz, arrest boolean, location_description string"
+def run_latest_state(spark: SparkSession, source_dir: str, store: str, checkpoint: str, max_files: int = 1) -> None:
+    """Keep the newest arrest and location of each incident, whatever the order of arrival."""
+    updates = read_stream(spark, source_dir, "incidents", max_files).select(
+        "incident_id", "updated_on", text_to_bool("arrest").alias("arrest"), "location_description")
+    _run(updates, checkpoint, lambda batch, _: put_rows(batch, store, ["incident_id"], "updated_on"))
 
 
-def latest_state_updates(stream: DataFrame) -> DataFrame:
-    """Per micro-batch, the newest row of each incident seen in it (stateless)."""
-    return stream.select("incident_id", "updated_on", text_to_bool("arrest").alias("arrest"),
-                         "location_description")
+def latest_state_table(spark: SparkSession, store: str) -> DataFrame:
+    return read_rows(spark, store, ["incident_id"])
 
 
-def run_latest_state(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str) -> None:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.groupBy("incident_id").agg(F.max(F.struct("updated_on", "arrest", "location_description"))
-                                                  .alias("_r")).select("incident_id", "_r.*")
-        write_batch(newest, batch_id, log_path)
+# ----------------------------------------------------------------------------- incident cells
 
-    stream = latest_state_updates(read_stream(spark, source_dir, "incidents"))
-    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+#: Columns of an incident that are stored as cells of their own.
+INCIDENT_CELLS = ("case_number", "date_text", "block", "iucr", "primary_type", "location_description", "arrest", "domestic",
+                  "beat", "district", "ward", "community_area")
 
 
-def latest_state_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """The keyed table: a newer ``updated_on`` wins, whatever the arrival order."""
-    t = latest_per_key(spark, log_path, ["incident_id"], ["updated_on", "batch_id"], LATEST_STATE_SCHEMA)
-    return t.select("incident_id", "updated_on", "arrest", "location_description")
+def run_incident_cells(spark: SparkSession, source_dir: str, store: str, checkpoint: str, max_files: int = 1) -> None:
+    """Keep the newest value of each single column of an incident; a missing value never erases an older one."""
+    updates = read_stream(spark, source_dir, "incidents", max_files).select("incident_id", "updated_on", *INCIDENT_CELLS)
+    _run(updates, checkpoint, lambda batch, _: put_cells(batch, store, ["incident_id"], "updated_on"))
 
 
-# ----------------------------------------------------------------------------- daily distinct incidents
+def incident_cells_table(spark: SparkSession, store: str) -> DataFrame:
+    """One row per stored cell: incident_id, field, value, updated_on."""
+    return list_cells(spark, store, ["incident_id"], "updated_on")
 
-DAILY_COUNTS_SCHEMA = "day date, district string, incidents bigint"
 
+INCIDENT_CELL_STORE_SQL = """
+WITH cells AS (UNPIVOT (SELECT incident_id, updated_on, """ + ", ".join(INCIDENT_CELLS) + """ FROM incidents)
+               ON """ + ", ".join(INCIDENT_CELLS) + """ INTO NAME field VALUE value)
+SELECT DISTINCT incident_id, field, value, updated_on FROM cells
+QUALIFY updated_on = max(updated_on) OVER (PARTITION BY incident_id, field)"""
+
+
+# ----------------------------------------------------------------------------- daily distinct incidents
 
 def daily_counts_updates(stream: DataFrame) -> DataFrame:
     """Distinct incidents per (day, district), kept exact for late and repeated rows.
@@ -82,29 +94,26 @@ def daily_counts_updates(stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("incidents"))
 
 
-def run_daily_counts(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str) -> None:
-    _run(daily_counts_updates(read_stream(spark, source_dir, "incidents")), log_path, checkpoint, "update")
+def run_daily_counts(spark: SparkSession, source_dir: str, store: str, checkpoint: str, max_files: int = 1) -> None:
+    _run(daily_counts_updates(read_stream(spark, source_dir, "incidents", max_files)), checkpoint,
+         _merge_totals(store, ["day", "district"]), "update")
 
 
-def daily_counts_table(spark: SparkSession, log_path: str) -> DataFrame:
-    t = latest_per_key(spark, log_path, ["day", "district"], ["batch_id"], DAILY_COUNTS_SCHEMA)
-    return t.select("day", "district", "incidents")
+def daily_counts_table(spark: SparkSession, store: str) -> DataFrame:
+    return read_rows(spark, store, ["day", "district"]).drop("batch_id")
 
 
 # ----------------------------------------------------------------------------- movie scores
 
-MOVIE_SCORES_SCHEMA = "movie_id bigint, ratings bigint, mean_rating double, high bigint"
-
-
 def movie_score_updates(stream: DataFrame) -> DataFrame:
     return stream.groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"),
                                           F.count_if(F.col("rating") > 3).alias("high"))
 
 
-def run_movie_scores(spark: SparkSession, source_dir: str, log_path: str, checkpoint: str) -> None:
-    _run(movie_score_updates(read_stream(spark, source_dir, "ratings")), log_path, checkpoint, "update")
+def run_movie_scores(spark: SparkSession, source_dir: str, store: str, checkpoint: str, max_files: int = 1) -> None:
+    _run(movie_score_updates(read_stream(spark, source_dir, "ratings", max_files)), checkpoint,
+         _merge_totals(store, ["movie_id"]), "update")
 
 
-def movie_scores_table(spark: SparkSession, log_path: str) -> DataFrame:
-    t = latest_per_key(spark, log_path, ["movie_id"], ["batch_id"], MOVIE_SCORES_SCHEMA)
-    return t.select("movie_id", "ratings", "mean_rating", "high")
+def movie_scores_table(spark: SparkSession, store: str) -> DataFrame:
+    return read_rows(spark, store, ["movie_id"]).drop("batch_id")

@@ -72,6 +72,15 @@ def test_shortest_paths_match_dijkstra(spark, data_root, size):
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
 
 
+def test_paths_from_chosen_places(spark, data_root):
+    sym = duck(gr.ROAD_EDGES_SYMMETRIC_SQL, f"{data_root}/sf0.001")
+    expected = _dijkstra_all(sym.itertuples(index=False, name=None))
+    sources = sorted({s for s, _ in expected})[::7] + [-5]
+    edges = gr.road_edges_symmetric(spark, f"{data_root}/sf0.001")
+    got = graph.shortest_paths(edges, spark.createDataFrame([(s,) for s in sources], "src long"), hops=1).collect()
+    assert {(r["src"], r["dst"]): r["distance"] for r in got} == {k: d for k, d in expected.items() if k[0] in sources}
+
+
 def test_diameter_of_known_graph(spark):
     # The small weighted graph with a known diameter of 14 (from A to H).
     pairs = [("A", "B", 8), ("A", "C", 5), ("A", "F", 12), ("A", "E", 6), ("B", "D", 2), ("B", "F", 2),

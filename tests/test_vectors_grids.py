@@ -63,54 +63,28 @@ def test_pca_matches_numpy_and_is_whitened(spark, data_root, size):
         assert np.allclose(pcs[:, j], xc @ v / np.sqrt(vals[k]), atol=1e-6)
 
 
-@pytest.fixture(scope="module")
-def planted_root(tmp_path_factory):
-    """Made-up vectors whose label is planted in the first coordinates, as a test table."""
-    rng = np.random.default_rng(5)
-    n, k = 600, 4
-    labels = rng.integers(0, k, n)
-    centres = rng.normal(0, 1, (k, 64))
-    x = centres[labels] + rng.normal(0, 0.6, (n, 64))
-    root = tmp_path_factory.mktemp("planted")
-    pd.DataFrame({"vec_id": np.arange(n, dtype=np.int64), "embedding": list(x.astype(np.float32)),
-                  "label": labels.astype(np.int32)}).to_parquet(root / "embeddings.parquet")
-    return str(root)
-
-
 def _check_classifier(pred, root):
-    df, _ = _valid_matrix(root)
-    df = df[df["label"].notna()]
-    assert set(pred["vec_id"]).issubset(set(df["vec_id"]))
-    assert pred["vec_id"].is_unique
-    acc = (pred["label"] == pred["predicted"]).mean()
+    df = duck("SELECT vec_id, label, embedding FROM labelled_vectors WHERE label IS NOT NULL AND len(embedding) = 64 "
+              "AND NOT list_contains(list_transform(embedding, lambda e: coalesce(isnan(e), true)), true)", root)
+    assert set(pred["vec_id"]) < set(df["vec_id"]) and pred["vec_id"].is_unique
+    assert 0.1 < len(pred) / len(df) < 0.3
     train = df[~df["vec_id"].isin(pred["vec_id"])]
-    majority = train["label"].value_counts().idxmax()
-    assert acc >= (pred["label"] == majority).mean()
+    accuracy = (pred["label"] == pred["predicted"]).mean()
+    assert accuracy > 0.7 and accuracy >= (pred["label"] == train["label"].value_counts().idxmax()).mean()
 
 
-def test_logistic_classifier_beats_majority(spark, planted_root):
-    pred = vc.embedding_logistic_classifier(spark, planted_root).toPandas()
-    _check_classifier(pred, planted_root)
+@pytest.mark.parametrize("query", [vc.embedding_logistic_classifier, vc.embedding_mlp_classifier])
+def test_classifiers_beat_the_most_frequent_label(spark, data_root, query):
+    pred = query(spark, f"{data_root}/sf0.01").toPandas()
+    _check_classifier(pred, f"{data_root}/sf0.01")
     assert pred["probability"].between(0, 1).all()
 
 
-def test_mlp_classifier_beats_majority(spark, planted_root):
-    _check_classifier(vc.embedding_mlp_classifier(spark, planted_root).toPandas(), planted_root)
-
-
-def test_svm_classifier_beats_majority_and_repeats(spark, planted_root):
-    a = vc.embedding_svm_classifier(spark, planted_root).toPandas()
-    _check_classifier(a, planted_root)
-    b = vc.embedding_svm_classifier(spark, planted_root).toPandas()
-    key = ["vec_id"]
-    assert a.sort_values(key).reset_index(drop=True).equals(b.sort_values(key).reset_index(drop=True))
-
-
-def test_classifiers_run_on_the_vector_table(spark, data_root):
-    # The stored vectors carry no label signal, so only shape and determinism are checked here.
-    root = f"{data_root}/sf0.01"
-    pred = vc.embedding_logistic_classifier(spark, root).toPandas()
-    assert len(pred) > 0 and pred["vec_id"].is_unique
+def test_kernel_classifier_beats_the_most_frequent_label_and_repeats(spark, data_root):
+    a, b = (vc.embedding_svm_classifier(spark, f"{data_root}/sf0.01").toPandas().sort_values("vec_id").reset_index(drop=True)
+            for _ in range(2))
+    _check_classifier(a, f"{data_root}/sf0.01")
+    assert a.equals(b)
 
 
 def test_grid_search_chooses_one(spark, data_root):

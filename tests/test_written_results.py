@@ -56,7 +56,7 @@ def test_incident_table_ignores_order_and_repeats_of_batches(spark, root, tmp_pa
     parts = [raw.where(F.pmod(F.xxhash64("incident_id", "updated_on"), F.lit(3)) == k) for k in range(3)]
     for k, order in enumerate(([0, 1, 2], [2, 0, 1, 0, 2])):
         for part in order:
-            incidents.upsert_incidents(parts[part], part, f"{tmp_path}/{k}")
+            incidents.upsert_incidents(parts[part], f"{tmp_path}/{k}")
         assert rows(incidents.stored_incidents(spark, f"{tmp_path}/{k}")) == want
 
 
