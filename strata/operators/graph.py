@@ -40,8 +40,8 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
     edges = stored(edges.select("src", "dst").where("src <> dst").distinct(), "edges")
     labels = None
     for _ in range(max_iter):
-        near = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).groupBy("src").agg(
-            F.min(rank("dst")).alias("near")).select("src", F.least("near", rank("src"))["id"].alias("near"))
+        near = stored(edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).groupBy("src").agg(
+            F.min(rank("dst")).alias("near")).select("src", F.least("near", rank("src"))["id"].alias("near")), "neighbours")
         move = stored(near.join(near.select(F.col("src").alias("near"), F.col("near").alias("place")), "near").select(
             "src", "place"), "moves")
         if labels is None:
@@ -54,8 +54,8 @@ def connected_components(edges: DataFrame, max_iter: int = 200) -> DataFrame:
             F.least("src", "_to").alias("src"), F.greatest("src", "_to").alias("dst")).where("src <> dst").distinct(), "edges")
         if edges.isEmpty():
             labels = stored(labels, "labels")
-            return labels.join(labels.groupBy("place").agg(F.min("vertex_id").alias("component")), "place").select(
-                "vertex_id", "component")
+            names = stored(labels.groupBy("place").agg(F.min("vertex_id").alias("component")), "component-names")
+            return labels.join(names, "place").select("vertex_id", "component")
     raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
 
 

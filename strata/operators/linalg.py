@@ -29,14 +29,11 @@ def moment_matrices(df: DataFrame, col: str, dim: int) -> tuple[int, np.ndarray,
         yield pd.DataFrame({"n": [n], "s": [s.tolist()], "g": [g.ravel().tolist()]})
 
     parts = df.select(col).mapInPandas(partial, "n long, s array<double>, g array<double>")
-    summed = parts.select("n", F.posexplode("g").alias("i", "gv"), "s").groupBy("i").agg(
-        F.sum("gv").alias("gv"))
-    totals = parts.select("n", F.posexplode("s").alias("i", "sv")).groupBy("i").agg(
-        F.sum("sv").alias("sv"), F.sum("n").alias("n"))
-    g_rows = sorted(summed.collect())
-    s_rows = sorted(totals.collect())
-    n = int(s_rows[0]["n"]) if s_rows else 0
-    return n, np.array([r["sv"] for r in s_rows]), np.array([r["gv"] for r in g_rows]).reshape(dim, dim)
+    # all numbers of a partition as one list, so a single pass over the vectors gives every sum
+    numbers = F.concat(F.array(F.col("n").cast("double")), "s", "g")
+    sums = np.array([r["total"] for r in sorted(parts.select(F.posexplode(numbers).alias("i", "x")).groupBy("i").agg(
+        F.sum("x").alias("total")).collect())] or [0.0] * (1 + dim + dim * dim))
+    return int(sums[0]), sums[1:dim + 1], sums[dim + 1:].reshape(dim, dim)
 
 
 def project(col: Column, matrix: np.ndarray, offset: Sequence[float] | None = None) -> Column:

@@ -37,8 +37,13 @@ def resize_partitions(df: DataFrame, n: int, keys: Sequence[str] = ()) -> DataFr
     return df.coalesce(n) if n < df.rdd.getNumPartitions() else df.repartition(n)
 
 
-def isolate_hot_keys(df: DataFrame, key: str, hot: Sequence, n: int = 3) -> DataFrame:
-    """Send listed hot keys to partition 0 and spread all other rows over partitions 1..n-1."""
-    bucket = F.when(F.col(key).isin(*hot), F.lit(0)).otherwise(
-        1 + F.pmod(F.xxhash64(F.col(key)), F.lit(n - 1))).cast("int")
+def isolate_hot_keys(df: DataFrame, key: str, hot: Sequence, n: int = 3, hot_partitions: int = 1) -> DataFrame:
+    """Keep the rows of listed hot keys apart from all others.
+
+    They go to the first ``hot_partitions`` of ``n`` partitions, dealt out by
+    row, so several tasks share a hot key. The other keys are hashed to the rest.
+    """
+    dealt = F.pmod(F.monotonically_increasing_id(), F.lit(hot_partitions))
+    bucket = F.when(F.col(key).isin(*hot), dealt).otherwise(
+        hot_partitions + F.pmod(F.xxhash64(F.col(key)), F.lit(n - hot_partitions))).cast("int")
     return df.repartitionById(n, bucket)

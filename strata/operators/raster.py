@@ -323,11 +323,19 @@ def mix_channels(channels: Sequence[Column], weights: Sequence[float] = GREY_WEI
 
 
 def transform_arrays(c: Column, op: str, arg=None) -> Column:
-    """Element-wise arithmetic ('add', 'mul'), 'slice' (start, length), 'tile' (times) on ragged arrays."""
+    """One operation on ragged arrays, given by name with its argument.
+
+    'add' and 'mul' by a number, 'substring' (start, length) of each text,
+    'slice' (start, length), 'concat' with another array, 'tile' (times).
+    """
     if op == "add":
         return F.transform(c, lambda v: v + arg)
     if op == "mul":
         return F.transform(c, lambda v: v * arg)
+    if op == "substring":
+        return F.transform(c, lambda v: F.substring(v, *arg))
+    if op == "concat":
+        return F.concat(c, arg)
     if op == "slice":
         return F.slice(c, arg[0], arg[1])
     if op == "tile":

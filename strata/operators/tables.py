@@ -144,11 +144,17 @@ def exclude_seen(df: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame
 
 
 def zip_rows(left: DataFrame, right: DataFrame, left_order: Sequence[Column], right_order: Sequence[Column]) -> DataFrame:
-    """Pair two equally long tables by position in their orders (global numbering, then equi-join)."""
+    """Pair two equally long tables by position in their orders (global numbering, then equi-join).
+
+    Reading the result fails if one table is longer.
+    """
     from strata.operators.series import global_row_number
     a = global_row_number(left, left_order, "_pos")
     b = global_row_number(right, right_order, "_pos")
-    return a.join(b, "_pos").drop("_pos")
+    both = a.withColumn("_a", F.lit(True)).join(b.withColumn("_b", F.lit(True)), "_pos", "full")
+    alone = F.col("_a").isNull() | F.col("_b").isNull()
+    checked = F.when(alone, F.raise_error(F.lit("the tables differ in length"))).otherwise(F.lit(True)).cast("boolean")
+    return both.where(checked).drop("_pos", "_a", "_b")
 
 
 def count_by(df: DataFrame, keys: Sequence[str | Column], name: str = "rows") -> DataFrame:

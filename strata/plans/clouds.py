@@ -13,6 +13,7 @@ from strata.functions.columns import finite_decimal
 from strata.operators.metrics import classification_report, confusion_counts, roc_curve
 from strata.operators.models import save_model
 from strata.operators.sampling import hash_uniform
+from strata.operators.tables import derive_features
 from strata.session import output_folder, spread, stored
 from strata.sources.delimited import write_delimited
 from strata.sources.files import section_lines
@@ -35,12 +36,10 @@ def measurements(files: DataFrame, sections: DataFrame) -> DataFrame:
 
 def with_features(rows: DataFrame) -> DataFrame:
     """Measurements with the derived features; a logarithm, root or quotient that isn't defined is null."""
-    entropy, ir_range = F.col("entropy"), F.col("ir_max") - F.col("ir_min")
-    return rows.select(
-        "*", F.when(entropy > 0, F.log(entropy)).alias("log_entropy"), F.when(entropy >= 0, F.sqrt(entropy)).alias("sqrt_entropy"),
-        (entropy * F.col("contrast")).alias("entropy_x_contrast"), ir_range.alias("ir_range"),
-        F.try_divide(ir_range, F.col("ir_mean")).alias("ir_norm_range"),
-        F.try_divide(F.col("visible_max") - F.col("visible_min"), F.col("visible_mean")).alias("visible_norm_range"))
+    return derive_features(rows, {
+        "log_entropy": ("log", "entropy"), "sqrt_entropy": ("sqrt", "entropy"), "entropy_x_contrast": ("product", "entropy", "contrast"),
+        "ir_range": ("range", "ir_max", "ir_min"), "ir_norm_range": ("norm_range", "ir_max", "ir_min", "ir_mean"),
+        "visible_norm_range": ("norm_range", "visible_max", "visible_min", "visible_mean")})
 
 
 def _features(spark: SparkSession, root: str) -> DataFrame:

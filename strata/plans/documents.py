@@ -6,14 +6,16 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import (DecisionTreeClassifier, MultilayerPerceptronClassificationModel,
+                                       MultilayerPerceptronClassifier)
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import predict_batch_udf
+from pyspark.ml.functions import array_to_vector, predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from strata.operators.sampling import split_by_key
+from strata.session import output_folder, stored
 from strata.sources.tables import read_table
 
 
@@ -55,7 +57,7 @@ def document_quality_tree(spark: SparkSession, root: str, seed: int = 99, depth:
     return scored.select("doc_id", "quality", F.col("prediction").cast("int").alias("predicted"))
 
 
-def batch_infer(df: DataFrame, inputs: Column, make_predict_fn: Callable, return_type, batch_size: int = 256,
+def batch_infer(inputs: Column, make_predict_fn: Callable, return_type, batch_size: int = 256,
                 input_shape: list | None = None) -> Column:
     """Apply a caller-supplied model to every row, in Arrow batches.
 
@@ -68,40 +70,50 @@ def batch_infer(df: DataFrame, inputs: Column, make_predict_fn: Callable, return
     return udf(inputs)
 
 
-# Size of the hashed character-trigram input of the bundled text encoder, and its output width.
-ENCODER_BUCKETS = 1024
-ENCODER_DIM = 16
+# Layers of the text encoder: hashed character trigrams, the embedding, and the two classes it is trained on.
+ENCODER_LAYERS = (512, 16, 2)
 
 
-def hashed_trigram_encoder(seed: int = 3) -> Callable:
-    """A fixed two-layer text encoder: hashed character trigrams -> tanh layer -> unit vector.
+def trigram_counts(texts: np.ndarray) -> np.ndarray:
+    """One unit vector per text: logarithmic counts of its hashed byte trigrams."""
+    counts = np.zeros((len(texts), ENCODER_LAYERS[0]))
+    for row, text in zip(counts, texts):
+        codes = np.frombuffer((text or "").encode(), np.uint8).astype(np.int64)
+        row += np.bincount((codes[:-2] * 65599 + codes[1:-1] * 257 + codes[2:]) % len(row), minlength=len(row))
+    counts = np.log1p(counts)
+    return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
 
-    Stands in for a pretrained network; its weights come from a seeded
-    generator so every worker builds the same model.
+
+def train_encoder(docs: DataFrame, labels: DataFrame, output: str, most_rows: int = 20000, seed: int = 3) -> None:
+    """Train a small network to tell good texts from bad ones, and save it to ``output``.
+
+    At most ``most_rows`` labelled documents are used, those that come first in a
+    random order of ids.
     """
-    def make():
-        rng = np.random.default_rng(seed)
-        w1 = rng.normal(0, 1 / np.sqrt(ENCODER_BUCKETS), (ENCODER_BUCKETS, 64)).astype(np.float32)
-        w2 = rng.normal(0, 1 / 8, (64, ENCODER_DIM)).astype(np.float32)
-
-        def predict(texts: np.ndarray) -> np.ndarray:
-            x = np.zeros((len(texts), ENCODER_BUCKETS), dtype=np.float32)
-            for r, t in enumerate(texts):
-                t = t or ""
-                codes = np.frombuffer(t.encode("utf-8", "replace"), dtype=np.uint8).astype(np.int64)
-                if len(codes) >= 3:
-                    h = (codes[:-2] * 65599 + codes[1:-1] * 257 + codes[2:]) % ENCODER_BUCKETS
-                    np.add.at(x[r], h, 1.0)
-            x = np.log1p(x)
-            z = np.tanh(x @ w1) @ w2
-            norm = np.linalg.norm(z, axis=1, keepdims=True)
-            return z / np.where(norm == 0, 1, norm)
-        return predict
-    return make
-
-
-def pretrained_batch_inference(spark: SparkSession, root: str) -> DataFrame:
-    """Embed every whole document text with the bundled encoder."""
-    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    emb = batch_infer(docs, F.col("text"), hashed_trigram_encoder(), ArrayType(FloatType()), batch_size=128)
-    return docs.select("doc_id", emb.alias("embedding"))
+    marked = labels.where("quality IS NOT NULL").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(most_rows)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(marked, "doc_id")
+    vectors = batch_infer(F.col("text"), lambda: trigram_counts, ArrayType(DoubleType()))
+    training = stored(rows.select(F.col("quality").cast("double").alias("label"), vectors.alias("v")), "encoder-rows")
+    network = MultilayerPerceptronClassifier(layers=list(ENCODER_LAYERS), featuresCol="features", maxIter=60, seed=seed)
+    network.fit(training.select("label", array_to_vector("v").alias("features"))).write().save(output)
+
+
+def saved_encoder(path: str) -> Callable:
+    """Load a network of :func:`train_encoder`; the result makes the function that embeds a batch of texts."""
+    weights = MultilayerPerceptronClassificationModel.load(path).weights.toArray()
+    inputs, width = ENCODER_LAYERS[:2]
+    first, shift = weights[:inputs * width].reshape(width, inputs, order="F"), weights[inputs * width:(inputs + 1) * width]
+
+    def embed(texts: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-(trigram_counts(texts) @ first.T + shift)))
+    return lambda: embed
+
+
+def pretrained_batch_inference(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
+    """Embed every whole document text with the saved network in folder ``model``; without one, a network is trained and saved first."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    if model is None:
+        model = output_folder(spark, "text-encoder")
+        train_encoder(docs, read_table(spark, root, "labels"), model)
+    texts = F.coalesce("text", F.lit(""))
+    return docs.select("doc_id", batch_infer(texts, saved_encoder(model), ArrayType(FloatType()), batch_size=128).alias("embedding"))

@@ -540,9 +540,10 @@ def beat_week_panel(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(cat.isin(*NON_VIOLENT_CATEGORIES)).alias("total_non_violent"),
         F.count_if(text_to_bool("arrest") == F.lit(True)).alias("total_arrests"),
         F.count_if(text_to_bool("domestic") == F.lit(True)).alias("total_domestic"),
-        F.count_distinct("district").alias("num_districts"), F.count_distinct("ward").alias("num_wards"),
-        F.count_distinct("community_area").alias("num_community_areas"),
-        F.count_distinct("location_description").alias("num_location_descriptions"))
+        # the city's lists of places bound these sets; several exact distinct counts would copy every incident for each
+        *(F.size(F.collect_set(c)).alias(name) for c, name in (
+            ("district", "num_districts"), ("ward", "num_wards"), ("community_area", "num_community_areas"),
+            ("location_description", "num_location_descriptions"))))
     weekly = weekly.withColumn("total_crimes", F.col("total_violent") + F.col("total_non_violent"))
     index = weekly_means(merge_extracts(read_table(spark, root, "index_prices")))
     prev = F.lag("avg_close").over(Window.orderBy("iso_year", "iso_week"))

@@ -80,13 +80,15 @@ def movie_recommendations_for_seed(spark: SparkSession, root: str, seed: int = S
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
     """Count, distinct users and movies, sum, range, mean, population spread and exact median."""
     r = read_table(spark, root, "ratings")
-    stats = r.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"),
-                  F.count_distinct("movie_id").alias("movies"), F.sum("rating").alias("total"),
+    # one distinct count per aggregation: two in one would copy every rating for each
+    users, movies = (r.agg(F.count_distinct(c)).scalar() for c in ("user_id", "movie_id"))
+    stats = r.agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("total"),
                   F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
                   F.avg("rating").alias("mean"), F.var_pop("rating").alias("var_pop"),
                   F.stddev_pop("rating").alias("stddev_pop"))
     median = exact_quantiles(r, "rating", [0.5]).select("q0").scalar()
-    return stats.select("*", median.alias("median"))
+    return stats.select("rows", users.alias("users"), movies.alias("movies"), "total", "min_rating", "max_rating", "mean",
+                        "var_pop", "stddev_pop", median.alias("median"))
 
 
 def user_rating_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -96,9 +98,13 @@ def user_rating_lists(spark: SparkSession, root: str) -> DataFrame:
     return out.select("user_id", "movies", F.size("movies").alias("n"))
 
 
-def movie_distinct_raters_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def movie_distinct_raters_approx(spark: SparkSession, root: str, precision: int = 14) -> DataFrame:
+    """Distinct raters per movie from sketches that stay small for rarely rated movies.
+
+    The standard error is about 1 / sqrt(2 ** precision), 0.8% by default.
+    """
     r = read_table(spark, root, "ratings")
-    return r.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("estimated_users"))
+    return r.groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("double").alias("estimated_users"))
 
 
 MOVIE_PAIR_COUNTS_SQL = """

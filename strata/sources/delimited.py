@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,15 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
 
 
 def read_lines(spark: SparkSession, path: str, drop_header: bool = False) -> DataFrame:
-    """One row per line over a path or glob; with ``drop_header`` every line equal to the first is dropped."""
+    """One row per line over a path or glob.
+
+    ``drop_header`` drops every line equal to the first line of the file whose
+    path comes first.
+    """
     lines = spark.read.text(path).withColumnRenamed("value", "line")
-    if not drop_header:
-        return lines
-    first = lines.limit(1).select("line").scalar()
-    return lines.where(F.col("line") != first)
+    files = sorted(lines.inputFiles()) if drop_header else []
+    first = spark.read.text(unquote(files[0])).first() if files else None
+    return lines.where(F.col("line") != first["value"]) if first else lines
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True,

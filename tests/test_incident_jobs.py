@@ -1,11 +1,13 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.stats import student_t_upper_tail
 from strata.plans import documents as dc
 from strata.plans import incidents as inc
+from strata.sources.tables import read_table
 from tests.support import assert_frames_match, duck
 
 ORACLE_CASES = [
@@ -115,12 +117,22 @@ def test_document_tree_split_and_accuracy(spark, data_root):
     assert acc >= (pred["quality"] == majority).mean()
 
 
-def test_batch_inference_embeds_every_document(spark, data_root):
-    root = f"{data_root}/sf0.001"
-    out = dc.pretrained_batch_inference(spark, root).toPandas()
-    n = duck("SELECT count(*) AS n FROM documents", root)["n"][0]
-    assert len(out) == n and out["doc_id"].is_unique
-    assert all(len(e) == dc.ENCODER_DIM for e in out["embedding"])
+def test_a_saved_network_embeds_every_document(spark, data_root, tmp_path):
+    from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+    from pyspark.ml.linalg import Vectors
+    root, path = f"{data_root}/sf0.01", str(tmp_path / "encoder")
+    dc.train_encoder(read_table(spark, root, "documents"), read_table(spark, root, "labels"), path)
+    out = dc.pretrained_batch_inference(spark, root, path).toPandas()
+    texts = duck("SELECT doc_id, text, quality FROM documents LEFT JOIN labels USING (doc_id)", root).set_index("doc_id")
+    assert len(out) == len(texts) and set(out["doc_id"]) == set(texts.index)
+    network = MultilayerPerceptronClassificationModel.load(path)
+    last = network.weights.toArray()[(dc.ENCODER_LAYERS[0] + 1) * dc.ENCODER_LAYERS[1]:]
+    right, marked = 0, texts["quality"].dropna()
+    for doc, embedding in out[out["doc_id"].isin(marked.index)].head(60).itertuples(index=False):  # the embedding is what the network's last layer sees
+        raw = network.predictRaw(Vectors.dense(dc.trigram_counts([texts.loc[doc, "text"]])[0])).toArray()
+        assert np.allclose(last[:-2].reshape(2, -1, order="F") @ embedding + last[-2:], raw, atol=1e-4)
+        right += marked[doc] == raw.argmax()
+    assert right > 50
 
 
 def test_welch_option(spark):

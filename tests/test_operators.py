@@ -87,6 +87,8 @@ def test_joins_and_positions(spark):
     right = spark.createDataFrame([("c",), ("a",), ("b",)], "y string")
     z = tables.zip_rows(left, right, [F.col("x")], [F.col("y")]).orderBy("x").collect()
     assert [(r["x"], r["y"]) for r in z] == [(10, "a"), (20, "b"), (30, "c")]
+    with pytest.raises(Exception, match="differ in length"):
+        tables.zip_rows(left, right.where("y <> 'c'"), [F.col("x")], [F.col("y")]).collect()
     seq = global_row_number(spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("v")), [F.col("v")], "n")
     assert all(r["n"] == r["v"] + 1 for r in seq.collect())
 
@@ -136,6 +138,9 @@ def test_partition_tools(spark):
     prof = {r["partition"]: r["rows"] for r in partitions.partition_profile(iso).collect()}
     hot_rows = df.where("k = 0").count()
     assert prof[0] == hot_rows and sum(prof.values()) == 1000
+    shared = partitions.partition_profile(partitions.isolate_hot_keys(df, "k", [0], 4, hot_partitions=2)).collect()
+    sizes = {r["partition"]: r["rows"] for r in shared}
+    assert sizes[0] + sizes[1] == hot_rows and abs(sizes[0] - sizes[1]) < hot_rows / 4
     assert partitions.resize_partitions(df.repartition(8), 2).rdd.getNumPartitions() == 2
     doubled = partitions.map_batches(df.select("id"), lambda b: b.assign(id=b["id"] * 2), "id long")
     assert doubled.agg(F.sum("id")).first()[0] == 2 * sum(range(1000))
@@ -151,6 +156,11 @@ def test_delimited_sources(spark, tmp_path):
     h = tmp_path / "h.csv"
     h.write_text("a,b\n1,x\na,b\n2,y\n")
     assert [r[0] for r in delimited.read_lines(spark, str(h), drop_header=True).collect()] == ["1,x", "2,y"]
+    several = tmp_path / "two files"
+    several.mkdir()
+    for name, text in (("b", "x\na\n"), ("a", "a\n1\n"), ("c", "")):
+        (several / name).write_text(text)
+    assert sorted(r[0] for r in delimited.read_lines(spark, str(several), drop_header=True).collect()) == ["1", "x"]
     out = tmp_path / "out"
     delimited.write_report(delimited.read_csv(spark, str(h), "a string, b string").where("a != 'a'"),
                            str(out), "%s=%s", ["a", "b"], ["a"])
@@ -183,3 +193,27 @@ def test_cells_round_trip_and_roberts(spark):
     mags = [r["magnitude"] for r in df.select(F.inline(raster.roberts_magnitude(F.col("img"), 3, 3))).collect()]
     # each 2x2 window of 0..8 laid out row-major has diagonal differences 4 and 2
     assert mags == pytest.approx([((16 + 4) / 2) ** 0.5] * 4)
+
+
+def test_casts_flags_slices_and_unions(spark):
+    df = spark.createDataFrame([("1", "x"), ("two", None), ("3", "y")], "n string, c string")
+    typed = tables.cast_columns(df, {"n": "int", "absent": "int"})
+    assert [tuple(r) for r in typed.collect()] == [(1, "x"), (None, None), (3, "y")]
+    flags = df.select(*tables.flag_members("c", {"is_x": ["x"], "known": ["x", "y"]})).collect()
+    assert [tuple(r) for r in flags] == [(1, 1), (0, 0), (0, 1)]
+    assert [r["id"] for r in tables.slice_rows(spark.range(10), [F.desc("id")], 3, 2).collect()] == [7, 6, 5]
+    both = tables.union_all([spark.range(1), df], "part", ["ids", "texts"])
+    assert both.groupBy("part").count().orderBy("part").collect() == [("ids", 1), ("texts", 3)]
+
+
+def test_gaps_are_filled_forward_within_a_key(spark):
+    from strata.operators.series import forward_fill
+    rows = [("a", 1, None), ("a", 2, 5), ("a", 3, None), ("b", 1, None), ("b", 2, 7)]
+    got = forward_fill(spark.createDataFrame(rows, "k string, t int, v int"), ["k"], ["t"], ["v"]).orderBy("k", "t").collect()
+    assert [r["v"] for r in got] == [None, 5, 5, None, 7]
+
+
+def test_texts_in_arrays_are_cut_and_joined(spark):
+    row = spark.createDataFrame([(["abc", "d"], ["e"])], "a array<string>, b array<string>")
+    assert row.select(raster.transform_arrays(F.col("a"), "substring", (2, 2)),
+                      raster.transform_arrays(F.col("a"), "concat", F.col("b"))).first() == (["bc", ""], ["abc", "d", "e"])
