@@ -29,6 +29,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _CONTROL = re.compile("|".join(rf"{re.escape(c[0])}\\*{re.escape(c[1:])}" for c in CONTROLS))
 
 
+#: The tokenizer's split pattern needs stack for every character of a run of white space, so long runs are cut.
+_LONG_GAP = re.compile(r"\s{1024}")
+
+
 def escape(text: str) -> str:
     """Put a backslash after the first character of each control string; more are added to those that have some."""
     return _CONTROL.sub(lambda m: f"{m[0][0]}\\{m[0][1:]}", text)
@@ -48,9 +52,14 @@ class ChatTokenizer:
         self.first_control = max(self.ranks.values()) + 1
         self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
 
+    def ids(self, text: str) -> list[int]:
+        """Token ids of ordinary text of any length; decoding them gives the same text."""
+        cuts = [0, *(m.end() for m in _LONG_GAP.finditer(text)), len(text)]
+        return [i for a, b in zip(cuts, cuts[1:]) for i in self.encoding.encode_ordinary(text[a:b])]
+
     def encode(self, role: str, text: str) -> tuple[np.ndarray, np.ndarray]:
         """(ids, loss mask) of a turn; the mask covers the text and end of an assistant's turn."""
-        header, body = (self.encoding.encode_ordinary(escape(x)) for x in (role, text))
+        header, body = (self.ids(escape(x)) for x in (role, text))
         control = self.first_control
         ids = np.array([control, *header, control + 1, *body, control + 2], np.int32)
         change = np.zeros(len(ids) + 1, np.int8)
@@ -73,7 +82,8 @@ def format_turns(turns: DataFrame, vocabulary: str) -> DataFrame:
     ``vocabulary`` is the path of a file with one base64 token and its rank
     per line. ``turns`` has the columns conv_id, turn, role and text. Null
     roles and texts count as empty. Repeated rows are formatted each; other
-    columns are ignored; an empty table gives an empty result.
+    columns are ignored; an empty table gives an empty result. Texts of any
+    length are formatted whole; one text must fit a task's memory.
     """
     with open(vocabulary, "rb") as file:
         ranks = turns.sparkSession.sparkContext.broadcast(file.read())

@@ -2,8 +2,9 @@
 
 For unit vectors the Euclidean distance fixes the cosine, so quantised random
 projections (a p-stable hash) bring similar vectors into one bucket. Each of
-several tables joins a number of projections into one bucket key. Buckets are
-cut into cells of two blocks, so a crowded bucket spreads over many tasks, and
+several tables joins a number of projections into one bucket key. Only equal
+labels are compared, so each label gets the tables that its own size needs.
+Buckets are cut into cells of two blocks, so a crowded bucket spreads over many tasks, and
 a cell reports counts and one link per vector instead of its pairs.
 """
 
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.arrays import group_starts, grouped, mix
@@ -26,6 +27,8 @@ from strata.session import stored, table_path
 BLOCK = 512
 #: Width of a quantisation step, in units of the distance between unit vectors.
 WIDTH = 2.0
+#: Vectors at right angles that may share a bucket by chance. Comparing them costs less than more tables would.
+CHANCE_MEETINGS = 64
 
 
 def collision_rate(distance: float, width: float = WIDTH) -> float:
@@ -34,59 +37,72 @@ def collision_rate(distance: float, width: float = WIDTH) -> float:
     return math.erf(r / math.sqrt(2)) - math.sqrt(2 / math.pi) / r * (1 - math.exp(-r * r / 2))
 
 
-def choose_projections(n: int) -> int:
-    """Projections per table that leave about one chance meeting for each of ``n`` vectors at right angles."""
-    return max(4, math.ceil(math.log(max(n, 2)) / -math.log(collision_rate(math.sqrt(2)))))
+def choose_projections(n: Column) -> Column:
+    """Projections per table that leave at most ``CHANCE_MEETINGS`` for each of ``n`` vectors; 0 if there are no more than that."""
+    return F.greatest(F.lit(0), F.ceil(F.log(n / CHANCE_MEETINGS) / -math.log(collision_rate(math.sqrt(2))))).cast("int")
 
 
 def choose_tables(similarity: float, recall: float, projections: int) -> int:
     """Tables needed to find a pair at ``similarity`` with probability ``recall``."""
-    rate = collision_rate(math.sqrt(2 - 2 * similarity)) ** projections if similarity < 1 else 1 - 1e-9
+    if similarity >= 1 or not projections:
+        return 1
+    rate = collision_rate(math.sqrt(2 - 2 * similarity)) ** projections
     return math.ceil(math.log(1 - recall) / math.log1p(-rate))
 
 
-def _hasher(projections: int, tables: int, seed: int):
-    """Arrow function from unit vectors to one bucket key per table."""
-    def keys(unit: np.ndarray) -> np.ndarray:
-        rng = np.random.default_rng([seed, unit.shape[1]])
-        planes = rng.standard_normal((unit.shape[1], projections * tables))
-        steps = np.floor((unit @ planes) / WIDTH + rng.random(projections * tables)).astype(np.int64).view(np.uint64)
-        places = mix(np.arange(1, projections * tables + 1, dtype=np.uint64) + (np.uint64(unit.shape[1]) << np.uint64(32)))
-        return mix(steps + places).reshape(len(unit), tables, projections).sum(axis=2, dtype=np.uint64)
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1 in double precision. Their largest components are divided out first, so no square overflows."""
+    scaled = vectors.astype(np.float64)
+    scaled /= np.abs(scaled).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
+
+def bucket_keys(unit: np.ndarray, projections: int, tables: int, seed: int) -> np.ndarray:
+    """One bucket key per row and table; vectors of different lengths never share one."""
+    rng = np.random.default_rng([seed, unit.shape[1]])
+    planes = rng.standard_normal((unit.shape[1], projections * tables))
+    steps = np.floor((unit @ planes) / WIDTH + rng.random(projections * tables)).astype(np.int64).view(np.uint64)
+    places = mix(np.arange(1, projections * tables + 1, dtype=np.uint64) + (np.uint64(unit.shape[1]) << np.uint64(32)))
+    return mix(steps + places).reshape(len(unit), tables, projections).sum(axis=2, dtype=np.uint64) + np.uint64(unit.shape[1])
+
+
+def _hasher(similarity: float, recall: float, seed: int):
+    """Arrow function from vectors to one bucket key per table."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = batch["unit"]
-            sizes, flat = np.diff(vectors.offsets.to_numpy()), vectors.flatten().to_numpy()
-            found = np.zeros((batch.num_rows, tables), np.uint64)
-            ends = np.cumsum(sizes)
-            for size in np.unique(sizes):  # vectors of different lengths never meet
-                rows = np.flatnonzero(sizes == size)
+            vectors, projections = batch["vector"], batch["projections"].to_numpy()
+            starts, flat = vectors.offsets.to_numpy() - vectors.offsets[0].as_py(), vectors.flatten().to_numpy()
+            sizes, found = np.diff(starts), [None] * batch.num_rows
+            for size, count in {*zip(sizes.tolist(), projections.tolist())}:
+                rows = np.flatnonzero((sizes == size) & (projections == count))
                 for some in np.array_split(rows, len(rows) // 1024 + 1):
-                    unit = flat[(ends[some] - size)[:, None] + np.arange(size)]
-                    found[some] = keys(unit)
-            lists = pa.ListArray.from_arrays((np.arange(batch.num_rows + 1) * tables).astype(np.int32),
-                                             found.ravel().view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["class"], batch["label"], lists], ["class", "label", "keys"])
+                    unit = unit_vectors(flat[starts[some][:, None] + np.arange(size)])
+                    keys = bucket_keys(unit, count, choose_tables(similarity, recall, count), seed).view(np.int64)
+                    for row, key in zip(some, keys):
+                        found[row] = key
+            yield pa.RecordBatch.from_arrays([batch["class"], batch["label"], batch["projections"], pa.array(found, pa.list_(pa.int64()))],
+                                             ["class", "label", "projections", "keys"])
     return hashed
 
 
-def _verifier(similarity: float):
+def _verifier(similarity: float, recall: float, seed: int):
     """Arrow function that compares each cell exactly and returns counts and one link per vector."""
     def links(table: pa.Table) -> tuple[np.ndarray, ...] | None:
         ids, copies, block = (table[c].to_numpy() for c in ("class", "copies", "block"))
-        unit = np.stack(table["unit"].to_numpy())
-        keys = np.stack(table["keys"].to_numpy())
+        unit = unit_vectors(np.stack(table["vector"].to_numpy()))
         linked = unit @ unit.T >= similarity
         np.fill_diagonal(linked, False)
         if table["low"][0].as_py() != table["high"][0].as_py():
             linked &= block[:, None] != block[None, :]
-        a, b = np.nonzero(np.triu(linked))
+        some = np.flatnonzero(linked.any(axis=1))
+        if not len(some):
+            return None
         # A pair may share several buckets; it counts in the first table where it meets.
-        first = (keys[a] == keys[b]).argmax(axis=1) == table["place"][0].as_py()
-        linked[:] = False
-        linked[a[first], b[first]] = linked[b[first], a[first]] = True
-        some = linked.any(axis=1)
+        linked, count, place = linked[np.ix_(some, some)], table["projections"][0].as_py(), table["place"][0].as_py()
+        keys = bucket_keys(unit[some], count, choose_tables(similarity, recall, count), seed)
+        for earlier in range(place):
+            linked &= keys[:, earlier][:, None] != keys[:, earlier][None, :]
+        ids, copies, some = ids[some], copies[some], linked.any(axis=1)
         return (ids[some], (linked @ copies)[some], ids[local_labels(linked)][some]) if some.any() else None
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,40 +132,40 @@ def near_duplicate_vectors(vectors: DataFrame, similarity: float = 0.93, recall:
     of each other and link. Other columns are ignored; an empty table gives an
     empty result.
     """
-    rows = vectors.select("vec_id", F.col("label").cast("long").alias("label"),
-                          F.transform("embedding", lambda v: v.cast("double") + 0.0).alias("vector"))
-    usable = F.col("label").isNotNull() & ~F.exists("vector", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    rows = vectors.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").alias("vector"),
+                          F.transform("embedding", lambda v: v.cast("double") + 0.0).alias("exact"))
+    usable = F.col("label").isNotNull() & ~F.exists("exact", lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     # Dividing by the largest component first keeps squares of extreme values finite.
-    top = F.array_max(F.transform("vector", F.abs))
-    rows = rows.withColumn("top", F.when(usable, top)).withColumn(
-        "vector", F.when(F.col("top") > 0, F.transform("vector", lambda v: v / F.col("top"))))
-    rows = rows.withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, v: s + v * v)))
-    rows = stored(rows.select("vec_id", "label", F.transform("vector", lambda v: v / F.col("norm")).alias("unit")).withColumn(
-        "class", F.when(F.col("unit").isNotNull(), F.xxhash64("label", "unit"))), "vectors")
+    rows = rows.withColumn("top", F.when(usable, F.array_max(F.transform("exact", F.abs)))).withColumn(
+        "exact", F.when(F.col("top") > 0, F.transform("exact", lambda v: v / F.col("top"))))
+    rows = rows.withColumn("norm", F.sqrt(F.aggregate("exact", F.lit(0.0), lambda s, v: s + v * v)))
+    unit = F.transform("exact", lambda v: v / F.col("norm"))
+    rows = stored(rows.select("vec_id", "label", "vector", F.when(F.col("norm").isNotNull(), F.xxhash64("label", unit)).alias("class")),
+                  "vectors")
 
     classes = stored(rows.where("class IS NOT NULL").groupBy("class").agg(
         F.first("label").alias("label"), F.min("vec_id").alias("first_id"), F.count("*").alias("copies"),
-        F.first("unit").alias("unit")), "classes")
-    projections = choose_projections(classes.count())
-    tables = choose_tables(similarity, recall, projections)
-    hashed = stored(classes.mapInArrow(_hasher(projections, tables, seed), "class long, label long, keys array<long>"), "hashes")
-    buckets = hashed.select("class", "label", F.posexplode("keys").alias("place", "key"))
-    shared = buckets.groupBy("label", "place", "key").agg(F.count("*").alias("n")).where("n > 1").withColumn(
-        "blocks", F.ceil(F.col("n") / BLOCK)).drop("n")
+        F.first("vector").alias("vector")), "classes")
+    sizes = stored(classes.groupBy("label").agg(choose_projections(F.count("*")).alias("projections")), "label-sizes")
+    hashed = stored(classes.join(sizes, "label").select("class", "label", "projections", "vector").mapInArrow(
+        _hasher(similarity, recall, seed), "class long, label long, projections int, keys array<long>"), "hashes")
+    buckets = hashed.select("class", "label", "projections", F.posexplode("keys").alias("place", "key"))
+    shared = stored(buckets.groupBy("label", "place", "key").agg(F.count("*").alias("n")).where("n > 1").withColumn(
+        "blocks", F.ceil(F.col("n") / BLOCK)).drop("n"), "shared-buckets")
     cells = buckets.join(shared, ["label", "place", "key"]).withColumn("block", F.pmod("class", "blocks")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     cells = cells.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("other", "blocks")
-    cells = cells.join(classes.select("class", "copies", "unit"), "class").join(hashed.select("class", "keys"), "class")
+    cells = cells.join(classes.select("class", "copies", "vector"), "class")
     order = ["label", "place", "key", "low", "high"]
     links = stored(cells.repartition(*order).sortWithinPartitions(*order).mapInArrow(
-        _verifier(similarity), "class long, links long, hub long"), "links")
+        _verifier(similarity, recall, seed), "class long, links long, hub long"), "links")
 
     joined = connected_components(links.where("class <> hub").select(F.col("class").alias("src"), F.col("hub").alias("dst")))
     labelled = stored(classes.select("class", "first_id", "copies").join(
         joined.withColumnRenamed("vertex_id", "class"), "class", "left").join(
         links.groupBy("class").agg(F.sum("links").alias("links")), "class", "left").withColumn(
         "component", F.coalesce("component", "class")), "labelled")
-    heads = labelled.groupBy("component").agg(F.min("first_id").alias("head"))
+    heads = stored(labelled.groupBy("component").agg(F.min("first_id").alias("head")), "heads")
     found = labelled.join(heads, "component").select(
         "class", "head", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     out = rows.select("vec_id", "class").join(found, "class", "left").select(

@@ -3,7 +3,10 @@
 Documents with the same words in the same order form one class and are
 compared once. Each class gets a MinHash signature cut into bands. Classes
 that share a band are candidates, and every candidate group is verified on
-the full n-gram sets. Groups of any size are cut into cells of two blocks, so
+the full n-gram sets. Chance candidates can chain into large groups of texts
+that have little in common, such as pages of one template. So before a large
+group is verified, the links inside its bands that the signatures refute are
+dropped, which leaves only groups of likely duplicates. Groups of any size are cut into cells of two blocks, so
 no task holds more than two blocks of documents, and a cell reports a count
 and one link per document instead of its pairs.
 """
@@ -43,7 +46,7 @@ def choose_bands(similarity: float, recall: float, most_hashes: int = 256) -> tu
 
 
 def _signer(n: int, bands: int, rows: int):
-    """Arrow function from (doc_id, row_key, text) to word-order fingerprints and band hashes."""
+    """Arrow function from (doc_id, row_key, text) to word-order fingerprints, band hashes and a byte per hash."""
     rng = np.random.default_rng(7)
     factors = rng.integers(1 << 31, 1 << 32, bands * rows, dtype=np.uint32) | np.uint32(1)
     shifts = rng.integers(0, 1 << 32, bands * rows, dtype=np.uint32)
@@ -55,6 +58,7 @@ def _signer(n: int, bands: int, rows: int):
             words_hash = np.zeros(batch.num_rows, np.uint64)
             keys = np.zeros((batch.num_rows, bands), np.uint64)
             filled = np.zeros(batch.num_rows, dtype=bool)
+            sketches = np.zeros((batch.num_rows, bands * rows), np.uint8)
             for i, j in chunks(offsets):
                 words, bounds = word_hashes(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                 has = np.diff(bounds) > 0
@@ -67,8 +71,10 @@ def _signer(n: int, bands: int, rows: int):
                 grams, starts = ngram_hashes(words, bounds, n)
                 grams, starts = (grams >> np.uint64(32)).astype(np.uint32), starts[:-1][has]
                 found = np.zeros((int(has.sum()), bands), np.uint64)
+                some = np.flatnonzero(has) + i
                 for k in range(bands * rows):
                     least = np.minimum.reduceat(grams * factors[k] + shifts[k], starts)
+                    sketches[some, k] = least & np.uint32(255)
                     found[:, k // rows] += mix(least.astype(np.uint64) + places[k])
                 keys[i:j][has] = found
             yield pa.RecordBatch.from_arrays([
@@ -76,10 +82,65 @@ def _signer(n: int, bands: int, rows: int):
                 pa.array(words_hash.view(np.int64), mask=~filled),
                 pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(filled * bands)]).astype(np.int32),
                                          keys[filled].ravel().view(np.int64)),
-            ], ["doc_id", "row_key", "words", "bands"])
+                pa.array([s.tobytes() for s in sketches], pa.binary()),
+            ], ["doc_id", "row_key", "words", "bands", "sketch"])
     return sign
 
 
+def likely_groups(sketches: np.ndarray, least_equal: int) -> np.ndarray:
+    """Index of a group member for each row; rows that agree in ``least_equal`` places share a group, directly or by others."""
+    hubs, left = np.arange(len(sketches)), np.arange(len(sketches))
+    while len(left):
+        hub, left, reached = left[0], left[1:], [left[0]]
+        while reached and len(left):
+            near = (sketches[left] == sketches[reached.pop()]).sum(axis=1) >= least_equal
+            hubs[left[near]] = hub
+            reached += left[near].tolist()
+            left = left[~near]
+    return hubs
+
+
+def _linker(least_equal: int):
+    """Arrow function from cells of documents that share a band to one likely link per document."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in grouped(batches, "key", "low", "high"):
+            ids, sketches = table["words"].to_numpy(), table["sketch"].to_pylist()
+            cells = [*group_starts(table, "key", "low", "high"), table.num_rows]
+            for a, b in zip(cells[:-1], cells[1:]):
+                hubs = likely_groups(np.stack([np.frombuffer(s, np.uint8) for s in sketches[a:b]]), least_equal)
+                linked = hubs != np.arange(b - a)
+                if linked.any():
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[a:b][linked]), pa.array(ids[a:b][hubs[linked]])], ["src", "dst"])
+    return link
+
+
+def _cells(rows: DataFrame, *group: str) -> DataFrame:
+    """Rows with a number of ``blocks`` per group, copied to every pair of blocks (low, high) that holds their own."""
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    cells = rows.withColumn("block", F.pmod(F.col("words"), F.col("blocks"))).withColumn("other", other)
+    return cells.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop(
+        "other", "blocks").repartition(*group, "low", "high").sortWithinPartitions(*group, "low", "high")
+
+
+def _without_chains(groups: DataFrame, classes: DataFrame, keys: DataFrame, similarity: float, hashes: int) -> DataFrame:
+    """Candidate groups (words, component), those beyond one block cut where signatures refute every link.
+
+    A pair at ``similarity`` agrees in too few hashes with a probability below one in a billion.
+    """
+    sizes = stored(groups.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK).select("component"), "large-groups")
+    if sizes.isEmpty():
+        return groups
+    large = stored(groups.join(sizes, "component").select("words"), "large-group-members")
+    shared = keys.join(large, "words")
+    blocks = stored(shared.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where(
+        "n > 1").drop("n"), "band-sizes")
+    rows = shared.join(blocks, "key").join(classes.select("words", "sketch"), "words")
+    least_equal = math.floor(hashes * similarity - 6 * math.sqrt(hashes * similarity * (1 - similarity)))
+    likely = stored(_cells(rows, "key").mapInArrow(_linker(least_equal), "src long, dst long"), "likely-links")
+    rest = groups.join(sizes, "component", "left_anti").select("words", "component")
+    return stored(rest.unionByName(connected_components(likely).withColumnRenamed("vertex_id", "words")), "groups")
+
+
 def _gram_sets(n: int):
     """Arrow function that replaces a text by its sorted set of n-gram hashes."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,27 +221,24 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8,
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
     signed = stored(docs.mapInArrow(_signer(n, bands, rows),
-                                    "doc_id long, row_key long, words long, bands array<long>"), "signatures")
+                                    "doc_id long, row_key long, words long, bands array<long>, sketch binary"), "signatures")
     own = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_key")
     classes = stored(signed.where("words IS NOT NULL").groupBy("words").agg(
-        F.min(own).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "classes")
+        F.min(own).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes")
 
     keys = classes.select("words", F.explode("bands").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("words").alias("hub"), F.max("words").alias("_most")).where("hub < _most")
-    candidates = keys.join(hubs.select("key", "hub"), "key").where("words <> hub").select(
+    hubs = stored(keys.groupBy("key").agg(F.min("words").alias("hub"), F.max("words").alias("_most")).where("hub < _most").select(
+        "key", "hub"), "hubs")
+    candidates = keys.join(hubs, "key").where("words <> hub").select(
         F.col("words").alias("src"), F.col("hub").alias("dst"))
-    groups = connected_components(candidates).withColumnRenamed("vertex_id", "words")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    groups = stored(connected_components(candidates).withColumnRenamed("vertex_id", "words"), "candidates")
+    groups = _without_chains(groups, classes, keys, similarity, bands * rows)
+    blocks = stored(groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")), "group-sizes")
     members = groups.join(blocks, "component").join(classes.select("words", "copies", "first.row_key"), "words")
     sets = docs.select("row_key", "text").join(members, "row_key").select(
         "component", "blocks", "words", "copies", "text").mapInArrow(
         _gram_sets(n), "component long, blocks long, words long, copies long, grams binary")
-    cells = sets.withColumn("block", F.pmod(F.col("words"), F.col("blocks"))).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
-        "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "words", "copies", "grams")
-    links = stored(cells.repartition("component", "low", "high").sortWithinPartitions("component", "low", "high").mapInArrow(
-        _verifier(similarity), "words long, links long, hub long"), "links")
+    links = stored(_cells(sets, "component").mapInArrow(_verifier(similarity), "words long, links long, hub long"), "links")
 
     joined = connected_components(links.where("words <> hub").select(F.col("words").alias("src"), F.col("hub").alias("dst")))
     labelled = classes.select("words", "first", "copies").join(
@@ -188,7 +246,7 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, similarity: float = 0.8,
         links.groupBy("words").agg(F.sum("links").alias("links")), "words", "left").withColumn(
         "component", F.coalesce("component", "words"))
     labelled = stored(labelled, "labelled")
-    heads = labelled.groupBy("component").agg(F.min("first").alias("head"))
+    heads = stored(labelled.groupBy("component").agg(F.min("first").alias("head")), "heads")
     found = labelled.join(heads, "component").select(
         "words", "head", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return signed.join(found, "words", "left").select(

@@ -86,20 +86,31 @@ PROSE_RULES = (
 
 
 def order_rules(sample: DataFrame, rules: Sequence[Rule], text: str = "text") -> list[Rule]:
-    """``rules`` by the rejections per second that each shows alone on ``sample``, best first."""
+    """``rules`` by the rejections per second that each shows alone on ``sample``, best first.
+
+    Each rule runs twice and the second run is timed, so that compiling it doesn't count.
+    """
     sample = sample.select(text).persist()
     try:
         total = sample.count()
         worth = {}
         for rule in rules:
+            judged = sample.where(rule.rejects(F.col(text)))
+            judged.count()
             start = time.perf_counter()
-            rejected = sample.where(rule.rejects(F.col(text))).count()
+            rejected = judged.count()
             worth[rule.name] = (rejected / max(total, 1) / (time.perf_counter() - start), rule.name)
         return sorted(rules, key=lambda r: worth[r.name], reverse=True)
     finally:
         sample.unpersist()
 
 
+def first_texts(docs: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` texts, read from as few partitions as hold them. They pass through the driver, so ``rows`` bounds their number."""
+    texts = docs.select("text")
+    return docs.sparkSession.createDataFrame(texts.take(rows), texts.schema)
+
+
 def rejected(text: Column, rules: Sequence[Rule]) -> Column:
     """Whether any rule rejects the text, asked in the given order up to the first that does."""
     answer = F.lit(False)
@@ -114,7 +125,7 @@ def passing_documents(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + PROS
     ``sample_rows`` bounds the rows on which costs are estimated; every row is
     judged. A null text counts as empty, so the default rules reject it.
     """
-    ordered = order_rules(docs.limit(sample_rows), rules)
+    ordered = order_rules(first_texts(docs, sample_rows), rules)
     return docs.where(~rejected(F.col("text"), ordered))
 
 
@@ -125,9 +136,10 @@ def rule_report(docs: DataFrame, sample_rows: int = 1000) -> DataFrame:
     n_repeat_words, base_failed, kept. ``base_failed`` marks texts under 20
     words or with more than 30 percent repeated words; the cascade of prose
     rules judges the others. A null text counts as empty. Repeated rows are
-    reported each; other columns are ignored.
+    reported each; other columns are ignored; an empty table gives an empty
+    result.
     """
-    ordered = order_rules(docs.limit(sample_rows), PROSE_RULES)
+    ordered = order_rules(first_texts(docs, sample_rows), PROSE_RULES)
     text = F.col("text")
     counts = let(text_words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),

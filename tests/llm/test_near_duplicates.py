@@ -95,3 +95,26 @@ def test_vectors_match_a_comparison_of_all_pairs(spark, monkeypatch):
     assert len(links) > 500
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in got} == {
         i: (sum(i in x for x in links), label[i], label[i] == i) for i in label}
+
+
+def test_chance_links_of_template_pages_are_refuted():
+    # Made up: each text shares half of its words' order with the next, so bands chain them, but no pair is similar.
+    rng = np.random.default_rng(4)
+    page = rng.integers(0, 256, (300, 210), dtype=np.uint8)
+    for k in range(1, 300):
+        same = rng.random(210) < 0.5
+        page[k, same] = page[k - 1, same]
+    close = page[7].copy()
+    close[:30] ^= 1
+    groups = ngram_join.likely_groups(np.vstack([page, close]), 133)
+    assert groups[300] == 7 and (groups[:300] == np.arange(300)).all()
+
+
+def test_an_empty_table_of_vectors_has_no_classes(spark):
+    assert embedding_join.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+def test_small_labels_are_compared_whole_and_large_ones_reach_the_recall():
+    assert embedding_join.choose_tables(0.93, 0.999, 0) == 1
+    rate = embedding_join.collision_rate(np.sqrt(2 - 2 * 0.93)) ** 9
+    assert 1 - (1 - rate) ** embedding_join.choose_tables(0.93, 0.999, 9) >= 0.999

@@ -44,6 +44,11 @@ def test_the_cheapest_rejections_come_first(spark):
     assert [r.name for r in quality_rules.order_rules(rows, [never, always])] == ["always", "never"]
 
 
+def test_rules_of_an_empty_table(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, n_words int")
+    assert quality_rules.rule_report(none).collect() == [] and quality_rules.passing_documents(none).collect() == []
+
+
 def test_model_scores_held_out_texts(spark):
     rng = random.Random(5)
     def text(good):  # made up: prose-like or full of symbols
@@ -144,3 +149,15 @@ def test_conversations_come_back_from_their_tokens(spark):
         r = got[conversation]
         assert (r["n_turns"], r["turns_sha256"]) == (len(own), digest("".join(f"{a or ''}\n{b or ''}\n" for _, a, b in own)))
         assert (r["loss_chars"], r["loss_sha256"]) == (len(taught), digest(taught))
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the vocabulary files")
+def test_long_white_space_and_an_empty_table(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(vocabulary, "rb") as file:
+        tokenizer = chat.ChatTokenizer(file.read())
+    for text in (" " * 1_500_000, "a" + "\n \t" * 500_000 + "b"):
+        assert tokenizer.decode(*tokenizer.encode("assistant", text))[1:3] == (text, text)
+    turns = spark.createDataFrame([(1, 0, "user", "hi", "x")], "conv_id long, turn long, role string, text string, input_ids string")
+    assert chat.format_turns(turns, vocabulary).columns == ["conv_id", "turn", "input_ids", "loss_mask"]
+    assert chat.read_conversations(chat.format_turns(turns.limit(0), vocabulary), vocabulary).collect() == []
