@@ -159,16 +159,32 @@ def beat_yearly_correlation(spark: SparkSession, root: str, years_back: int = 5,
     The pairs are also written as a text report, the highest correlation first.
     """
     df = _occurred(spark, root, ["beat"]).where(F.col("beat").rlike("^[0-9]{4}$"))
-    counts = materialize(df.groupBy("beat", F.year("occurred_at").alias("year")).agg(F.count(F.lit(1)).alias("n")))
+    return _yearly_correlation(df, "beat", years_back, output, "%s %s %s")
+
+
+def _yearly_correlation(df: DataFrame, entity: str, years_back: int, output: str | None, line: str) -> DataFrame:
+    """Pearson r of yearly counts for every pair of entities, also written as text lines, the highest first."""
+    spark = df.sparkSession
+    counts = materialize(df.groupBy(entity, F.year("occurred_at").alias("year")).agg(F.count(F.lit(1)).alias("n")))
     latest = counts.agg(F.max("year")).scalar()
-    series = dense_series(counts.where(F.col("year") >= latest - years_back), "beat", "year", "n")
-    pairs = stored(pairwise_correlation(series, "beat"), "beat-correlation")
-    write_report(pairs, output_folder(spark, "beat-correlation-report", output), "%s %s %s",
-                 ["beat_a", "beat_b", F.coalesce(F.col("correlation").cast("string"), F.lit("-"))],
-                 [F.col("correlation").desc_nulls_last(), "beat_a", "beat_b"])
+    series = dense_series(counts.where(F.col("year") >= latest - years_back), entity, "year", "n")
+    pairs = stored(pairwise_correlation(series, entity), f"{entity}-correlation")
+    write_report(pairs, output_folder(spark, f"{entity}-correlation-report", output), line,
+                 [f"{entity}_a", f"{entity}_b", F.coalesce(F.col("correlation").cast("string"), F.lit("-"))],
+                 [F.col("correlation").desc_nulls_last(), f"{entity}_a", f"{entity}_b"])
     return pairs
 
 
+def incident_location_correlation(spark: SparkSession, root: str, years_back: int = 5, output: str | None = None) -> DataFrame:
+    """Pearson r of yearly counts for every pair of location descriptions (location_a < location_b).
+
+    Case and extra white space in a description don't matter. The pairs are
+    also written as a text report, the highest correlation first.
+    """
+    df = _occurred(spark, root, ["location_description"]).withColumn("location", normalize_key("location_description"))
+    return _yearly_correlation(df.where("location <> ''"), "location", years_back, output, "%s / %s: %s")
+
+
 # Administration periods compared by the period test: [start, end] then (end, stop].
 PERIOD_START, PERIOD_SPLIT, PERIOD_STOP = "1989-04-24 00:00:00", "2011-05-16 00:00:00", "2019-05-20 00:00:00"
 
@@ -424,6 +440,17 @@ SELECT a.beat AS beat_a, b.beat AS beat_b,
        CASE WHEN var_pop(a.n) > 0 AND var_pop(b.n) > 0 THEN round(corr(a.n, b.n), 5) END AS correlation
 FROM grid a JOIN grid b ON a.y = b.y AND a.beat < b.beat GROUP BY 1, 2"""
 
+INCIDENT_LOCATION_CORRELATION_SQL = "WITH" + _CURRENT + r""",
+k AS (SELECT upper(trim(regexp_replace(location_description, '\s+', ' ', 'g'))) AS place, year(ts) AS y
+      FROM occ WHERE ts IS NOT NULL AND trim(regexp_replace(location_description, '\s+', ' ', 'g')) <> ''),
+w AS (SELECT * FROM k WHERE y >= (SELECT max(y) FROM k) - 5),
+c AS (SELECT place, y, count(*) AS n FROM w GROUP BY ALL),
+grid AS (SELECT p.place, yr.y, coalesce(c.n, 0) AS n
+         FROM (SELECT DISTINCT place FROM w) p CROSS JOIN (SELECT DISTINCT y FROM w) yr LEFT JOIN c ON c.place = p.place AND c.y = yr.y)
+SELECT a.place AS location_a, b.place AS location_b,
+       CASE WHEN var_pop(a.n) > 0 AND var_pop(b.n) > 0 THEN round(corr(a.n, b.n), 5) END AS correlation
+FROM grid a JOIN grid b ON a.y = b.y AND a.place < b.place GROUP BY 1, 2"""
+
 OFFENCE_CATEGORY_COUNTS_SQL = "WITH" + _CURRENT + """
 SELECT c.primary_description, count(*) AS incidents, count(*) FILTER (WHERE cur.arrest = 'true') AS arrests,
        count(*) FILTER (WHERE cur.arrest = 'true') / count(*) AS arrest_share

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from strata.operators.aggregates import two_level_aggregate
 from strata.operators.metrics import regression_metrics
 from strata.operators.models import load_models, null_if_any_missing, save_model, score_table
-from strata.session import materialize, output_folder, shared_dir
+from strata.operators.series import global_row_number
+from strata.session import materialize, output_folder, shared_dir, stored
+from strata.sources.delimited import write_report
 from strata.sources.tables import read_table
 
 # The eight indicator columns of a bar.
@@ -240,3 +242,53 @@ TRADE_BUCKET_MAX_SUM_SQL = """
 WITH b AS (SELECT trade_id, (bar_num - 1) // 10 AS bucket, max(profit) AS mx, sum(profit) AS sm
            FROM trade_bars GROUP BY 1, 2)
 SELECT trade_id, sum(mx) AS sum_of_max, max(sm) AS max_of_sum, count(*) AS buckets FROM b GROUP BY trade_id"""
+
+
+# Trades that one task of the equity curve adds up.
+EQUITY_BLOCK = 65536
+
+
+def equity_curve(trades: DataFrame) -> DataFrame:
+    """Running profit, its peak so far (at least 0) and the fall below it, in the order of (closed_at, trade_id).
+
+    Trades are numbered over the whole table and summed in blocks of bounded
+    size; the sums and peaks of earlier blocks, one row per block, are added.
+    """
+    placed = global_row_number(trades, [F.col("closed_at"), F.col("trade_id")], "place").withColumn(
+        "block", F.floor(F.col("place") / EQUITY_BLOCK))
+    inside = Window.partitionBy("block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    local = stored(placed.withColumn("sum", F.sum("result").over(inside)).withColumn("top", F.max("sum").over(inside)), "block-equity")
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = local.groupBy("block").agg(F.sum("result").alias("total"), F.max("top").alias("highest")).withColumn(
+        "before", F.coalesce(F.sum("total").over(earlier), F.lit(0.0)))
+    blocks = stored(blocks.select("block", "before", F.coalesce(F.max(F.col("before") + F.col("highest")).over(earlier), F.lit(0.0))
+                                  .alias("peak_before")), "blocks")
+    equity = F.col("before") + F.col("sum")
+    peak = F.greatest(F.lit(0.0), "peak_before", F.col("before") + F.col("top"))
+    return local.join(blocks, "block").select("trade_id", "closed_at", "result", "place", equity.alias("equity"), peak.alias("peak"),
+                                              (peak - equity).alias("drawdown"))
+
+
+def trade_equity_drawdown(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Equity, peak and drawdown after each closed trade.
+
+    A trade's result is the profit of its last bar; trades whose result isn't
+    finite are left out. The largest drawdown, the time of the peak before it
+    and that of its lowest point are written as a text line to ``output``.
+    """
+    last = _bars(spark, root).groupBy("trade_id").agg(F.max(F.struct("bar_num", "profit", "time_stamp")).alias("bar"))
+    trades = last.select("trade_id", F.col("bar.time_stamp").alias("closed_at"), F.col("bar.profit").alias("result"))
+    curve = stored(equity_curve(trades.where(~F.isnan("result") & (F.abs("result") < float("inf")))), "equity")
+    lowest = curve.orderBy(F.desc("drawdown"), "place").limit(1).select("drawdown", "place", F.col("closed_at").alias("lowest_at"))
+    began = curve.where((F.col("drawdown") == 0) & (F.col("place") <= lowest.select("place").scalar())).agg(F.max("closed_at")).scalar()
+    write_report(lowest, output_folder(spark, "drawdown", output), "largest drawdown %s, from %s to %s",
+                 [F.round("drawdown", 6).cast("string"), F.coalesce(began.cast("string"), F.lit("the start")), F.col("lowest_at").cast("string")])
+    return curve.select("trade_id", "closed_at", "result", *(F.round(c, 6).alias(c) for c in ("equity", "peak", "drawdown")))
+
+
+TRADE_EQUITY_DRAWDOWN_SQL = """
+WITH t AS (SELECT trade_id, time_stamp AS closed_at, profit AS result FROM trade_bars
+           QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY bar_num DESC) = 1),
+e AS (SELECT *, sum(result) OVER w AS equity FROM t WHERE isfinite(result) WINDOW w AS (ORDER BY closed_at, trade_id)),
+p AS (SELECT *, greatest(0, max(equity) OVER (ORDER BY closed_at, trade_id)) AS peak FROM e)
+SELECT trade_id, closed_at, result, round(equity, 6) AS equity, round(peak, 6) AS peak, round(peak - equity, 6) AS drawdown FROM p"""

@@ -3,12 +3,16 @@ import pytest
 from strata.plans import incidents as inc
 from strata.plans import mail as ml
 from strata.plans import text as tx
+from strata.plans import trades as tr
 from tests.support import assert_frames_match, duck
 
 CASES = [
     (inc.incident_arrest_share_by_location, inc.INCIDENT_ARREST_SHARE_BY_LOCATION_SQL),
     (ml.mail_sender_monthly_activity, ml.MAIL_SENDER_MONTHLY_ACTIVITY_SQL),
     (tx.ngram_yearly_volume_totals, tx.NGRAM_YEARLY_VOLUME_TOTALS_SQL),
+    (inc.incident_location_correlation, inc.INCIDENT_LOCATION_CORRELATION_SQL),
+    (ml.mail_thread_sizes, ml.MAIL_THREAD_SIZES_SQL),
+    (tr.trade_equity_drawdown, tr.TRADE_EQUITY_DRAWDOWN_SQL),
 ]
 
 
@@ -17,3 +21,22 @@ CASES = [
 def test_matches_duckdb_sql(spark, data_root, size, query, sql):
     root = f"{data_root}/{size}"
     assert_frames_match(query(spark, root), duck(sql, root), rel=1e-9, abs_=1e-9)
+
+
+@pytest.mark.parametrize("subject, thread", [
+    (" RE: Fwd:re:  Plan\t B ", "plan b"), ("re", "re"), ("", ""), ("Regarding: x", "regarding: x"), ("re:" * 300_000, "")])
+def test_reply_marks_and_spaces_do_not_make_a_thread(spark, subject, thread):
+    row = spark.createDataFrame([(subject,)], "s string").select(ml.thread_subject("s")).first()
+    assert row[0] == thread
+
+
+def test_equity_runs_on_over_blocks_of_trades(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tr, "EQUITY_BLOCK", 3)
+    results = [-2.0, 5.0, 1.0, -4.0, -4.0, 3.0, 9.0, -1.0, -1.0, -20.0, 4.0]  # made up
+    rows = [(k, k, r) for k, r in enumerate(results)]
+    got = tr.equity_curve(spark.createDataFrame(rows[::-1], "trade_id long, closed_at int, result double")).orderBy("place").collect()
+    equity, peak = 0.0, 0.0
+    for r, result in zip(got, results):
+        equity += result
+        peak = max(peak, equity)
+        assert (r["result"], r["equity"], r["peak"], r["drawdown"]) == (result, equity, peak, peak - equity)
