@@ -4,7 +4,9 @@ Each class of documents is a normal distribution over a few transformed
 statistics of the text. The class covariances are shrunk towards the pooled
 one and its diagonal, which keeps them stable for rare classes. The score
 compares the two log densities, from Mahalanobis distances under the cached
-Cholesky factors.
+Cholesky factors. The statistics overlap and are not quite normal, so the plain
+posterior would be far too sure of itself. A logistic curve fitted to the
+training rows turns the difference of the densities into a probability.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,20 +51,24 @@ def text_statistics(text: Column) -> Column:
 
 
 class QuadraticModel(NamedTuple):
-    """Prior log odds, and the mean and Cholesky factor of the covariance of classes 0 and 1."""
+    """Mean and Cholesky factor of the covariance of classes 0 and 1, and the curve from density difference to log odds."""
 
-    log_odds: float
     means: tuple[np.ndarray, np.ndarray]
     factors: tuple[np.ndarray, np.ndarray]
+    slope: float = 1.0
+    offset: float = 0.0
 
-    def score(self, x: np.ndarray) -> np.ndarray:
-        """Probability of class 1 for each row. Density differences are averaged over the statistics, which overlap."""
+    def difference(self, x: np.ndarray) -> np.ndarray:
+        """Log density of each row in class 1 less that in class 0."""
         log_density = []
         for mean, factor in zip(self.means, self.factors):
             z = np.linalg.solve(factor, (x - mean).T)
             log_density.append(-0.5 * (z * z).sum(axis=0) - np.log(np.diag(factor)).sum())
-        difference = (log_density[1] - log_density[0]) / x.shape[1] + self.log_odds
-        return 1 / (1 + np.exp(-np.clip(difference, -35, 35)))
+        return log_density[1] - log_density[0]
+
+    def score(self, x: np.ndarray) -> np.ndarray:
+        """Probability of class 1 for each row."""
+        return 1 / (1 + np.exp(-np.clip(self.slope * self.difference(x) + self.offset, -35, 35)))
 
 
 def fit_quadratic(rows: DataFrame, pooled: float = 0.1, diagonal: float = 0.05) -> QuadraticModel | float:
@@ -91,7 +99,23 @@ def fit_quadratic(rows: DataFrame, pooled: float = 0.1, diagonal: float = 0.05)
         cov = (1 - pooled) * cov + pooled * common
         cov = (1 - diagonal) * cov + diagonal * np.diag(np.diag(cov)) + 1e-6 * np.eye(len(cov))
         factors.append(np.linalg.cholesky(cov))
-    return QuadraticModel(float(np.log(n1 / n0)), (mean0, mean1), tuple(factors))
+    return calibrate(rows, QuadraticModel((mean0, mean1), tuple(factors)))
+
+
+def calibrate(rows: DataFrame, model: QuadraticModel, penalty: float = 1e-3) -> QuadraticModel:
+    """Fit the slope and offset of the model's logistic curve to the labelled ``rows``.
+
+    ``penalty`` keeps the slope finite where the classes don't overlap.
+    """
+    def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = model.difference(batch["x"].flatten().to_numpy().reshape(batch.num_rows, -1))
+                yield pa.RecordBatch.from_arrays([pa.array(found), batch["label"].cast(pa.float64())], ["difference", "label"])
+
+    known = stored(rows.select("x", "label").mapInArrow(differences, "difference double, label double"), "differences")
+    curve = LogisticRegression(regParam=penalty).fit(known.select(array_to_vector(F.array("difference")).alias("features"), "label"))
+    return model._replace(slope=float(curve.coefficients[0]), offset=float(curve.intercept))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -102,7 +126,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     trained on. ``score`` is higher the likelier label 1 is, and ``predicted``
     is 1 from ``threshold`` on. Only the text enters a score. A null text
     counts as empty. Null labels are ignored, as are those of documents with
-    contradicting ones. Repeated rows are scored each; other columns are ignored.
+    contradicting ones. Repeated rows are scored each; other columns are ignored;
+    an empty table of documents has no scores.
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     rows = stored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"),

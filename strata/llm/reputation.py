@@ -167,7 +167,7 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules: Sequence[UrlRule]
     ``most_bad``; a host without outcomes uses its domain, suffix or all pages.
     ``outcomes`` has the columns url and bad (0 or 1, null if unknown). A null
     URL or one without ``://`` has an empty host and path. Repeated rows are
-    judged each; other columns are ignored. ``suffixes`` takes the rules of the
+    judged each; other columns are ignored; no pages give no rows. ``suffixes`` takes the rules of the
     public suffix list; the built-in ones are few, and unrelated sites below any
     other suffix of several labels count as one domain.
     """

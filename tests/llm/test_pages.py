@@ -2,8 +2,11 @@
 
 import gzip
 import hashlib
+import itertools
+import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +51,67 @@ def test_one_bad_host_stands_out_among_thousands(spark):
     assert max(r["bad_share"] for name, r in got.items() if name.startswith("h")) < 0.1
 
 
+def _log_beta(a, b):
+    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
+
+
+def _plain_level(children, parents):
+    """(mean, deviation) of the bad share of each child: best prior of the grid, then the posterior density summed up."""
+    def parts(n, k, share, strength):
+        a, b = strength * share, strength * (1 - share)
+        return _log_beta(k + a, n - k + b) - _log_beta(a, b), _log_beta(k + 1, n - k + 1)
+
+    def fit(prior):
+        found = 0.0
+        for n, k, parent in children.values():
+            ordinary, outlier = parts(n, k, parents[parent][0], prior[0])
+            found += np.logaddexp(math.log1p(-prior[1]) + ordinary, math.log(prior[1]) + outlier)
+        return found
+
+    strength, rate = max(itertools.product(reputation.STRENGTHS, reputation.OUTLIERS), key=fit)
+    p = (np.arange(200_000) + 0.5) / 200_000
+    out = {}
+    for name, (n, k, parent) in children.items():
+        a, b = strength * parents[parent][0], strength * (1 - parents[parent][0])
+        prior = (1 - rate) * np.exp((a - 1) * np.log(p) + (b - 1) * np.log1p(-p) - _log_beta(a, b)) + rate
+        weight = prior * np.exp(k * np.log(p) + (n - k) * np.log1p(-p))
+        mean = (weight * p).sum() / weight.sum()
+        out[name] = mean, math.sqrt((weight * (p - mean) ** 2).sum() / weight.sum())
+    return out
+
+
+def test_posteriors_match_summed_densities(spark):
+    hosts = {"a.x.com": (40, 4), "b.x.com": (30, 30), "a.y.com": (25, 2), "y.com": (12, 3), "z.org": (20, 5), "w.z.org": (9, 2)}
+    rows = [(h, int(i < k)) for h, (n, k) in hosts.items() for i in range(n)]
+    got = {(r["level"], r["name"]): r for r in reputation.host_reputation(spark.createDataFrame(rows, "host string, bad int"), doubt=2.0).collect()}
+
+    def level(name, parent):
+        found = {}
+        for h, (n, k) in hosts.items():
+            old = found.get(name(h), (0, 0))
+            found[name(h)] = old[0] + n, old[1] + k, parent(h)
+        return found
+
+    domain, suffix = (lambda h: ".".join(h.split(".")[-2:])), (lambda h: h.split(".")[-1])
+    total, bad = sum(n for n, _ in hosts.values()), sum(k for _, k in hosts.values())
+    above = {"": ((bad + 0.5) / (total + 1), None)}
+    for name, own, parent in (("suffix", suffix, lambda h: ""), ("domain", domain, suffix), ("host", lambda h: h, domain)):
+        above = _plain_level(level(own, parent), above)
+        for key, (mean, deviation) in above.items():
+            r = got[name, key]
+            assert r["bad_share"] == pytest.approx(mean, abs=2e-3) and r["lower_bound"] == pytest.approx(mean - 2 * deviation, abs=5e-3)
+
+
+def test_no_pages_give_no_verdicts_and_no_records(spark):
+    pages = spark.createDataFrame([(1, "http://a/", "x", "y")], "page_id long, url string, html string, payload_digest string")
+    outcomes = spark.createDataFrame([("http://a/", 1)], "url string, bad int")
+    assert reputation.filter_urls(pages.limit(0), outcomes).collect() == []
+    for name, rows in (("one", pages), ("none", pages.limit(0))):
+        path = f"{shared_dir(spark, 'archives')}/{name}"
+        warc.write_archives(rows, path)
+        assert [r["page_id"] for r in warc.read_archives(spark, path).collect()] == ([1] if name == "one" else [])
+
+
 def test_public_suffix_rules_tell_sites_apart(spark):
     rules = ("gov.uk", "*.ck", "!www.ck", "a.gov.uk")
     hosts = ["x.tax.gov.uk", "y.a.gov.uk", "s.t.any.ck", "s.www.ck", "s.t.com", "gov.uk", ""]

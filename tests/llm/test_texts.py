@@ -65,6 +65,36 @@ def test_model_scores_held_out_texts(spark):
     assert {r["score"] for r in none} == {0.5}
 
 
+def test_scores_match_plain_densities(spark):
+    rng = np.random.default_rng(3)
+    x = np.vstack([rng.normal(0, 1, (60, 3)), rng.normal(0.8, [1, 2, 0.5], (90, 3))])
+    y = np.repeat([0, 1], [60, 90])
+    rows = spark.createDataFrame([(v.tolist(), int(k)) for v, k in zip(x, y)], "x array<double>, label int")
+    model = quality_model.fit_quadratic(rows, pooled=0.2, diagonal=0.1)
+    covs = [np.cov(x[y == k].T, bias=True) for k in (0, 1)]
+    common = 0.4 * covs[0] + 0.6 * covs[1]
+    density = []
+    for k in (0, 1):
+        cov = 0.8 * covs[k] + 0.2 * common
+        cov = np.where(np.eye(3) > 0, cov + 1e-6, 0.9 * cov)
+        away = x - x[y == k].mean(axis=0)
+        density.append(-0.5 * np.einsum("ij,jk,ik->i", away, np.linalg.inv(cov), away) - 0.5 * np.linalg.slogdet(cov)[1])
+    difference = density[1] - density[0]
+    assert np.allclose(model.difference(x), difference)
+    score = 1 / (1 + np.exp(-model.slope * difference - model.offset))
+    assert np.allclose(model.score(x), score)
+    # the best curve has no slope left in its loss, and its scores average to the share of label 1
+    assert abs(score.mean() - y.mean()) < 1e-3
+    assert abs(((score - y) * difference).mean() + 1e-3 * model.slope * difference.var(ddof=1)) < 1e-3
+
+
+def test_repeated_documents_are_scored_each_and_none_give_no_scores(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "")], "doc_id long, text string").withColumn("score", F.lit("x"))
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")
+    assert sorted(r["doc_id"] for r in quality_model.score_quality(docs, labels).collect()) == [1, 1, 2]
+    assert quality_model.score_quality(docs.limit(0), labels).collect() == []
+
+
 def test_targets_are_shared_again_above_the_limit():
     assert mixture.share_targets([100, 10, 10], [1, 1, 1], 120, 3) == [60, 30, 30]
     assert mixture.share_targets([], [], 0, 3) == []
@@ -122,6 +152,11 @@ def test_batches_keep_the_budget_and_all_rows(spark, monkeypatch):
     assert packing.length_batches(spark.createDataFrame([], "doc_id long, length int")).count() == 0
 
 
+def test_other_columns_do_not_disturb_packing(spark):
+    rows = spark.createDataFrame([(1, 5, "x", 7), (2, 6, "y", 8)], "doc_id long, length int, batch string, _shard long")
+    assert sorted((r["doc_id"], r["length"]) for r in packing.length_batches(rows).collect()) == [(1, 5), (2, 6)]
+
+
 def test_long_texts_of_nearly_equal_length_get_their_own_boundaries(spark):
     rows = [(k, 1000 + 3 * (k % 2)) for k in range(200)]
     got = packing.length_batches(spark.createDataFrame(rows, "doc_id long, length int"), buckets=2).collect()
