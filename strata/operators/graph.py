@@ -97,3 +97,34 @@ def eccentricity(dist: DataFrame, components: DataFrame) -> DataFrame:
     diameter = ecc.agg(F.max("eccentricity")).scalar()
     connected = components.agg(F.count_distinct("component") == 1).scalar()
     return ecc.select("vertex_id", "eccentricity", diameter.alias("diameter"), connected.alias("connected"))
+
+
+def influence(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-4, max_iter: int = 1000) -> DataFrame:
+    """(vertex, influence) of a weighted directed graph; all values add up to 1.
+
+    ``edges`` has one row per pair: src, dst and weight. A vertex passes
+    ``damping`` of its influence on, shared by weight; the rest, and all of a
+    vertex without outgoing edges, goes to every vertex alike. Influence is then
+    proportional to what reaches a vertex if each one sends out a unit. So each
+    round passes on only what arrived in the round before, until what can still
+    arrive anywhere is below ``tolerance`` of the value there.
+    """
+    given = stored(edges.groupBy("src").agg(F.sum("weight").alias("given")), "given")
+    shares = stored(edges.join(given, "src").select("src", "dst", (damping * F.col("weight") / F.col("given")).alias("share")), "shares")
+    vertices = shares.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    state = stored(vertices.select(
+        "vertex", F.lit(None).cast("double").alias("before"), F.lit(1.0).alias("term"), F.lit(1.0).alias("total")), "influence")
+    for _ in range(max_iter):
+        arriving = shares.join(state.where("term > 0").select(F.col("vertex").alias("src"), "term"), "src").groupBy(
+            F.col("dst").alias("vertex")).agg(F.sum(F.col("share") * F.col("term")).alias("new"))
+        new = F.coalesce("new", F.lit(0.0))
+        state = stored(state.join(arriving, "vertex", "left").select(
+            "vertex", F.col("before").alias("earlier"), F.col("term").alias("before"), new.alias("term"), (F.col("total") + new).alias("total")),
+            "influence")
+        # every two rounds terms shrink at least by the largest ratio seen, so the rest is below a geometric series
+        ratio, part, mass = state.agg(F.max(F.try_divide("term", "earlier")), F.max((F.col("before") + F.col("term")) / F.col("total")),
+                                      F.sum("term")).first()
+        rest = (mass or 0.0) * damping / (1 - damping)
+        if rest <= tolerance or ratio is not None and ratio < 1 and part * ratio / (1 - ratio) <= tolerance:
+            return state.select("vertex", (F.col("total") / state.agg(F.sum("total")).scalar()).alias("influence"))
+    raise RuntimeError(f"influence did not converge in {max_iter} rounds")
