@@ -13,7 +13,7 @@ WITH n AS (SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY update
 p AS (SELECT lpad(trim(beat), 4, '0') AS beat, date_trunc('week', try_strptime(date_text, '%m/%d/%Y %I:%M:%S %p'))::DATE AS week, count(*) AS n
       FROM n WHERE r = 1 AND regexp_full_match(trim(beat), '[0-9]{1,4}') AND try_strptime(date_text, '%m/%d/%Y %I:%M:%S %p') IS NOT NULL GROUP BY ALL),
 w AS (SELECT week, row_number() OVER (ORDER BY week) - 1 AS i FROM (SELECT DISTINCT week FROM p)),
-r AS (SELECT (i // 28)::INT AS fold, i % 28 < 24 AS train, week, n FROM p JOIN w USING (week) WHERE (i // 28 + 1) * 28 <= (SELECT count(*) FROM w)),
+r AS (SELECT (i // 320)::INT AS fold, i % 320 < 280 AS train, week, n FROM p JOIN w USING (week) WHERE (i // 320 + 1) * 320 <= (SELECT count(*) FROM w)),
 m AS (SELECT fold, avg(n) FILTER (train) AS mean, min(week) FILTER (train) AS train_start, min(week) FILTER (NOT train) AS test_start FROM r GROUP BY fold)
 SELECT fold, train_start, test_start, count(*) AS test_rows, sqrt(avg((n - mean) ** 2)) AS baseline_rmse
 FROM r JOIN m USING (fold) WHERE NOT train GROUP BY ALL"""
@@ -21,7 +21,7 @@ FROM r JOIN m USING (fold) WHERE NOT train GROUP BY ALL"""
 
 def test_backtest_folds_match_sql_and_models_learn(spark, data_root, tmp_path):
     root = f"{data_root}/sf0.01"
-    got = beats.beat_week_backtest(spark, root, output=str(tmp_path / "out"))
+    got = beats.beat_week_backtest(spark, root, 280, 40, output=str(tmp_path / "out"))
     for model in ("linear", "forest", "boosted"):
         assert_frames_match(got.where(F.col("model") == model).select("fold", "train_start", "test_start", "test_rows", "baseline_rmse"),
                             duck(FOLDS_SQL, root))
