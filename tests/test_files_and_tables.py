@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from strata.plans import clouds, mail, passengers, text
 from strata.sources import catalog
-from strata.sources.files import section_lines
+from strata.sources.files import read_files, section_lines
 from strata.sources.mail import parse_mail, read_mailboxes
 from strata.sources.text import parse_song_lines, split_record
 from tests.support import duck
@@ -76,6 +76,23 @@ def test_mailbox_tree_is_loaded_again_without_change(spark, tmp_path):
     assert sorted(map(tuple, mail.load_mailbox_tree(spark, str(tree), out, 2).collect())) == [("ann", 2, 0, 8), ("bob", 1, 1, 0)]
 
 
+def test_many_small_mails_need_few_tasks(spark, tmp_path):
+    names = {f"ann/{'deep/' * (n % 3)}{n}." for n in range(200)}
+    for name in names | {"ann/.hidden", "_temporary/1."}:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(f"To: x@y.z\n\n{name}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # what opening one file counts as
+    try:
+        mails, unreadable = read_mailboxes(spark, str(tmp_path))
+        assert mails.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert {r["path"]: r["raw"] for r in mails.collect()} == {n: f"To: x@y.z\n\n{n}" for n in names}
+        assert unreadable.isEmpty()
+        gone = spark.createDataFrame([("ann/gone",), ("ann/3.",)], "path string")
+        assert {r["path"]: r["content"] for r in read_files(gone, str(tmp_path)).collect()} == {"ann/gone": None, "ann/3.": b"To: x@y.z\n\nann/3."}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_sections_are_sliced_by_path(spark):
     files = spark.createDataFrame([("a/x", "1\r\n2\r\n3\n4"), ("a/y", "p\nq"), ("b/x", "z")], "path string, raw string")
     sections = spark.createDataFrame([("a/x", 0, 2, 3), ("a/x", 1, 3, 9), ("a/y", 0, 0, 1), ("a/y", 1, 5, 6), ("none", 0, 1, 1), ("b/x", 1, 2, 1)],
