@@ -7,8 +7,10 @@ on a reproducible, id-keyed train/test split.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, MultilayerPerceptronClassifier, OneVsRest)
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -148,28 +150,33 @@ def embedding_grid_search(spark: SparkSession, root: str, seed: int = SPLIT_SEED
     return found
 
 
+def fourier_batches(batches: Iterable[pa.RecordBatch], col: str, w: np.ndarray, b: np.ndarray, chunk: int = 1024) -> Iterator[pa.RecordBatch]:
+    """Replace the vectors x in ``col`` by ``rff``, which holds ``sqrt(2/D) cos(W x + b)``.
+
+    Leaves ``chunk`` rows at a time, so a task's memory doesn't follow the size of the batches it gets.
+    """
+    inputs, dims = w.shape
+    for batch in batches:
+        kept = [c for c in batch.schema.names if c != col]
+        for start in range(0, batch.num_rows, chunk):
+            part = batch.slice(start, chunk)
+            x = part.column(col).flatten().to_numpy(zero_copy_only=False).reshape(-1, inputs)
+            z = np.sqrt(2.0 / dims) * np.cos(x @ w + b)
+            rff = pa.ListArray.from_arrays(pa.array(np.arange(0, z.size + 1, dims, dtype=np.int32)), pa.array(z.ravel()))
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), rff], [*kept, "rff"])
+
+
 def random_fourier_features(df: DataFrame, col: str, gamma: float, dims: int, seed: int) -> DataFrame:
     """Map vectors to ``sqrt(2/D) cos(W x + b)``, approximating the RBF kernel exp(-gamma |x - y|^2).
 
     W ~ N(0, 2 gamma) and b ~ U(0, 2 pi) come from a seeded generator; the
-    mapping is a dense matrix product done per Arrow batch with numpy.
+    mapping is a dense matrix product done with numpy inside the tasks.
     """
     rng = np.random.default_rng(seed)
     w = rng.normal(0.0, np.sqrt(2 * gamma), size=(DIM, dims))
     b = rng.uniform(0, 2 * np.pi, size=dims)
-    scale = np.sqrt(2.0 / dims)
-    out_cols = [c for c in df.columns if c != col]
-
-    def apply(batches):
-        for pdf in batches:
-            x = np.stack(pdf[col].to_numpy()) if len(pdf) else np.zeros((0, DIM))
-            z = scale * np.cos(x @ w + b)
-            res = pdf[out_cols].copy()
-            res["rff"] = list(z)
-            yield res
-
     schema = ", ".join(f"`{c}` {t}" for c, t in df.dtypes if c != col) + ", rff array<double>"
-    return df.mapInPandas(apply, schema)
+    return df.mapInArrow(lambda batches: fourier_batches(batches, col, w, b), schema)
 
 
 def embedding_svm_classifier(spark: SparkSession, root: str, c: float = 1.0, gamma: float | None = None,

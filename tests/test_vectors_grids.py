@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from strata.plans import grids as gd
@@ -87,6 +88,17 @@ def test_kernel_classifier_beats_the_most_frequent_label_and_repeats(spark, data
     assert a.equals(b)
 
 
+def test_fourier_features_are_made_in_small_batches():
+    rng = np.random.default_rng(1)
+    x, w, b = rng.normal(size=(5000, 64)), rng.normal(size=(64, 16)), rng.normal(size=16)
+    batch = pa.RecordBatch.from_pydict({"v": list(x), "id": range(5000)})
+    out = list(vc.fourier_batches([batch.slice(7), batch.slice(0, 0), batch.slice(0, 7)], "v", w, b))
+    assert max(part.num_rows for part in out) <= 1024
+    table = pa.Table.from_batches(out).sort_by("id")
+    assert table["id"].to_pylist() == list(range(5000))
+    assert np.allclose(table["rff"].to_pylist(), np.sqrt(2 / 16) * np.cos(x @ w + b))
+
+
 def test_grid_search_chooses_one(spark, data_root):
     root = f"{data_root}/sf0.01"
     g = vc.embedding_grid_search(spark, root).toPandas()
