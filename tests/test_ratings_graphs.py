@@ -1,7 +1,9 @@
 import heapq
+import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators import graph
 from strata.plans import graphs as gr
@@ -81,6 +83,23 @@ def test_paths_from_chosen_places(spark, data_root):
     assert {(r["src"], r["dst"]): r["distance"] for r in got} == {k: d for k, d in expected.items() if k[0] in sources}
 
 
+def test_one_way_roads_and_dense_places(spark):
+    rng = random.Random(3)
+    dense = {(a, b): rng.randint(1, 99) / 4 for a in range(12) for b in range(12) if a != b and rng.random() < 0.7}
+    chain = {(a, a + 1): 0.5 for a in range(11, 20)} | {(a + 1, a): 2.0 for a in range(14, 20)} | {(50, 51): 0.0}
+    roads = [(a, b, float(w)) for (a, b), w in (dense | chain).items()]
+    got = graph.shortest_paths(spark.createDataFrame(roads, "src long, dst long, weight double")).collect()
+    assert len(got) == len({(r["src"], r["dst"]) for r in got})
+    assert {(r["src"], r["dst"]): r["distance"] for r in got} == _dijkstra_all(roads)
+
+
+def test_distances_along_a_long_road_take_few_passes(spark):
+    road = spark.range(40).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"), F.lit(1.0).alias("weight"))
+    got = graph.shortest_paths(graph.undirected_min_edges(road), max_iter=3)
+    assert got.count() == 41 * 40
+    assert got.where("distance <> abs(src - dst)").isEmpty()
+
+
 def test_diameter_of_known_graph(spark):
     # The small weighted graph with a known diameter of 14 (from A to H).
     pairs = [("A", "B", 8), ("A", "C", 5), ("A", "F", 12), ("A", "E", 6), ("B", "D", 2), ("B", "F", 2),
