@@ -116,6 +116,14 @@ def test_diameter_of_known_graph(spark):
     assert {r["connected"] for r in out} == {True}
 
 
+def test_diameter_of_a_long_road_takes_few_passes(spark):
+    road = spark.range(24).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"), F.lit(2.0).alias("weight"))
+    e = graph.undirected_min_edges(road)
+    out = graph.eccentricity(graph.shortest_paths(e, max_iter=3), graph.connected_components(e)).collect()
+    assert {r["vertex_id"]: r["eccentricity"] for r in out} == {n: 2.0 * max(n, 24 - n) for n in range(25)}
+    assert {(r["diameter"], r["connected"]) for r in out} == {(48.0, True)}
+
+
 def test_components_label_by_smallest_id(spark, data_root):
     root = f"{data_root}/odd"
     comp = {r["vertex_id"]: (r["component"], r["size"]) for r in gr.road_components(spark, root).collect()}
