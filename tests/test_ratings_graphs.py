@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from strata.operators import graph
 from strata.plans import graphs as gr
 from strata.plans import ratings as ra
+from strata.session import stored
 from tests.support import assert_frames_match, duck
 
 ORACLE_CASES = [
@@ -124,6 +125,32 @@ def test_diameter_of_a_long_road_takes_few_passes(spark):
     assert {(r["diameter"], r["connected"]) for r in out} == {(48.0, True)}
 
 
+def test_diameter_stores_no_table_of_all_pairs(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        out = stored(df, name)
+        sizes.append(out.count())
+        return out
+    monkeypatch.setattr(graph, "stored", counted)
+    road = spark.range(120).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"), F.lit(1.0).alias("weight"))
+    e = graph.undirected_min_edges(road)
+    out = graph.eccentricity(graph.shortest_paths(e), graph.connected_components(e)).collect()
+    assert {r["vertex_id"]: r["eccentricity"] for r in out} == {n: float(max(n, 120 - n)) for n in range(121)}
+    assert max(sizes) < 121 * 120 / 4
+
+
+def test_distances_between_many_blocks_of_places(spark):
+    rng = random.Random(5)
+    ring = [(a, (a + 1) % 40, rng.randint(1, 99) / 4) for a in range(40)]
+    chords = [(*rng.sample(range(40), 2), rng.randint(1, 99) / 4) for _ in range(12)]
+    star = [(100, leaf, 0.25) for leaf in range(101, 120)] + [(leaf, 100, 0.5) for leaf in range(101, 110)]
+    roads = [(a, b, w) for (a, b), w in {(a, b): w for a, b, w in ring + chords + star}.items()]
+    got = graph.shortest_paths(spark.createDataFrame(roads, "src long, dst long, weight double"), block=7).collect()
+    assert len(got) == len({(r["src"], r["dst"]) for r in got})
+    assert {(r["src"], r["dst"]): r["distance"] for r in got} == _dijkstra_all(roads)
+
+
 def test_components_label_by_smallest_id(spark, data_root):
     root = f"{data_root}/odd"
     comp = {r["vertex_id"]: (r["component"], r["size"]) for r in gr.road_components(spark, root).collect()}
