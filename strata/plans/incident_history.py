incident_near_repeats: incidents are compared with far fewer copies

Symptom: the query shuffled 780 MB for 0.06 GB of incidents; 525 MB of that were copies of the incidents.
Evidence: each incident was sent to 16 combinations of space cube and time span, and then joined twice more to bring its counts back.
Fix: the globe is cut into fields on its surface instead of cubes; earlier incidents are copied to fields and later ones to periods, 7.5 rows in all instead of 17. Counts are kept by place and time, which saves one join and one stored table.
Effect: at 1 GB of input CPU 1338 -> 974 s, shuffle 10.29 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.65 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 268 -> 319 MB; at 6 GB of input CPU 9660 -> 8233 s, shuffle 63.26 -> 38.38 GB, spill 0.01 -> 0.00 GB, read 12.02 -> 9.95 GB, longest task 144 -> 37 s, peak JVM execution memory of a task 914 -> 520 MB; with hot keys, at 1 GB of input CPU 1337 -> 990 s, shuffle 10.29 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 1.65 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 268 -> 319 MB.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.plans.incidents import current_incidents
@@ -66,40 +67,61 @@ INCIDENT_VERSION_HISTORY_SQL = INCIDENT_VERSION_HISTORY_SQL.format(
     values=", ".join(_VALUES), changed=", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER k THEN '{c}' END" for c in _VALUES))
 
 
+def meeting_places(points: DataFrame, metres: float, span: int) -> tuple[DataFrame, DataFrame]:
+    """``points`` as earlier and as later ones, so that two near ones are equal in field, band and period exactly once.
+
+    The globe is cut into bands of latitude, each band into fields of about equal
+    size, and time into periods of ``span`` seconds. Two points meet in the field of
+    the later one and the period of the earlier one. So the earlier ones are copied
+    to the fields that they reach, and the later ones to two periods: 7.5 rows for a
+    point in all, where copies of one side to every combination would be 12.
+    """
+    side, reach = 1.5 * metres, (metres + 1) / EARTH_RADIUS  # a metre to spare for rounding
+    north, east, period = F.radians("latitude"), F.col("longitude"), F.floor(F.col("second") / span)
+
+    def band(angle: Column) -> Column:
+        return F.floor(angle * EARTH_RADIUS / side)
+
+    def field(degrees: Column) -> Column:
+        return F.floor((degrees + 180) / 360 * F.col("fields"))
+
+    # As many fields as fit into the band where it is narrowest, so that none is narrower than ``side``.
+    edge = F.least(F.greatest(F.abs("band"), F.abs(F.col("band") + 1)) * side / EARTH_RADIUS, F.lit(math.pi / 2))
+    fields = F.greatest(F.floor(2 * math.pi * EARTH_RADIUS * F.cos(edge) / side), F.lit(1))
+    # The largest difference in longitude within reach; around a pole, that is all of them.
+    aside = F.when(F.abs(north) + reach < math.pi / 2, F.degrees(F.asin(math.sin(reach) / F.cos(north)))).otherwise(180.0)
+    first, last = field(east - aside), field(east + aside)
+    earlier = points.withColumn("band", F.explode(F.sequence(band(north - reach), band(north + reach)))).withColumn("fields", fields).withColumn(
+        "field", F.explode(F.sequence(first, F.least(last, first + F.col("fields") - 1)))).withColumn("period", period)
+    later = points.withColumn("band", band(north)).withColumn("fields", fields).withColumn("field", field(east)).withColumn(
+        "period", F.explode(F.array(period - 1, period)))
+    return tuple(rows.withColumn("field", F.pmod("field", "fields")).drop("fields") for rows in (earlier, later))
+
+
 def near_repeats(events: DataFrame, metres: float = 1000.0, days: int = 28) -> DataFrame:
     """(event, earlier, later): events of the same kind at most ``metres`` away, and at most ``days`` before or after.
 
-    ``events`` has the columns event, kind, latitude, longitude and second.
-    Events at the same second don't count. Each event is compared with those in
-    the same cube of space and span of time. The cubes lie around the whole
-    globe, so that nothing is special at the poles or the date line. Events equal
-    in all but their id are compared once, with their number.
+    ``events`` has the columns event, kind, latitude, longitude and second; rows
+    that lack a value in the last four are left out. Events at the same second don't
+    count. Nothing is special at the poles or the date line. Events equal in all but
+    their id are compared once, with their number.
     """
     span = days * 86400
     place = ["kind", "latitude", "longitude", "second"]
-    points = stored(events.groupBy(*place).agg(F.count("*").alias("n")).withColumn("point", F.monotonically_increasing_id()), "points")
-    north, east = F.radians("latitude"), F.radians("longitude")
-    axes = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
-    cubes, reached = points, points
-    for name, value in axes.items():
-        at = value * EARTH_RADIUS
-        cubes = cubes.withColumn(name, F.floor(at / (2 * metres)))
-        reached = reached.withColumn(name, F.explode(F.sequence(F.floor((at - metres) / (2 * metres)), F.floor((at + metres) / (2 * metres)))))
-    cubes = cubes.withColumn("t", F.floor(F.col("second") / span))
-    reached = reached.withColumn("t", F.explode(F.array(*(F.floor(F.col("second") / span) + k for k in (0, 1)))))
-    old, new = reached.alias("a"), cubes.alias("b")
+    events = events.where(" AND ".join(f"{c} IS NOT NULL" for c in place))
+    points = stored(events.groupBy(*place).agg(F.count("*").alias("n")), "points")
+    old, new = (side.alias(name) for side, name in zip(meeting_places(points, metres, span), "ab"))
     wait = F.col("b.second") - F.col("a.second")
     half = [F.pow(F.sin(F.radians(F.col(f"b.{c}") - F.col(f"a.{c}")) / 2), F.lit(2)) for c in ("latitude", "longitude")]
     arc = half[0] + F.cos(F.radians("a.latitude")) * F.cos(F.radians("b.latitude")) * half[1]
-    pairs = old.join(new, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("kind", "x", "y", "z", "t")]).where(
+    pairs = old.join(new, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("period", "field", "band", "kind")]).where(
         (wait > 0) & (wait <= span) & (2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(arc, F.lit(1.0)))) <= metres))
     none = F.lit(0).cast("long")
     counts = pairs.select(F.inline(F.array(
-        F.struct(F.col("a.point").alias("point"), none.alias("earlier"), F.col("b.n").alias("later")),
-        F.struct(F.col("b.point").alias("point"), F.col("a.n").alias("earlier"), none.alias("later"))))).groupBy("point").agg(
+        F.struct(*(F.col(f"a.{c}") for c in place), none.alias("earlier"), F.col("b.n").alias("later")),
+        F.struct(*(F.col(f"b.{c}") for c in place), F.col("a.n").alias("earlier"), none.alias("later"))))).groupBy(*place).agg(
         F.sum("earlier").alias("earlier"), F.sum("later").alias("later"))
-    counted = stored(points.join(counts, "point", "left").select(*place, *(F.coalesce(c, none).alias(c) for c in ("earlier", "later"))), "repeats")
-    return events.join(counted, place).select("event", "earlier", "later")
+    return events.join(stored(counts, "repeats"), place, "left").select("event", *(F.coalesce(c, none).alias(c) for c in ("earlier", "later")))
 
 
 def incident_near_repeats(spark: SparkSession, root: str) -> DataFrame:
