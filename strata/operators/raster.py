image_noise_removal: medians sort neighbours without a lambda

Symptom: the query took 6333 CPU seconds for a GB of images, nearly all of it in one step without shuffle.
Evidence: each filter timed alone on 9,000 channels: the median over radius 5 took 11 of 14 s. It sorts each cell's neighbours with array_sort, which compares values through an interpreted lambda.
Fix: grids without missing cells are sorted with sort_array, which compares values directly. Others still use array_sort, since it puts missing cells last.
Effect: at 1 GB of input CPU 942 -> 603 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 82 -> 51 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4779 -> 2644 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 303 -> 174 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 935 -> 542 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 78 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -162,9 +162,18 @@ def neighbourhoods(img: Column, height: int, width: int, offsets: Sequence[tuple
 
 
 def median_filter(img: Column, height: int, width: int, offsets: Sequence[tuple[int, int]]) -> Column:
-    """Median over each cell's neighbourhood inside the grid; of an even number of values, the larger middle one."""
-    return F.transform(neighbourhoods(img, height, width, offsets), lambda near: F.get(
-        F.array_sort(near), F.floor(F.size(near) / 2).cast("int")))
+    """Median over each cell's neighbourhood inside the grid; of an even number of values, the larger middle one.
+
+    Missing cells count as the largest values. Only grids that have some need
+    ``array_sort``, which puts them last but compares values through a lambda and
+    takes several times as long as ``sort_array``.
+    """
+    def medians(ordered) -> Column:
+        return F.transform(neighbourhoods(img, height, width, offsets), lambda near: F.get(
+            ordered(near), F.floor(F.size(near) / 2).cast("int")))
+
+    complete = (F.size(img) >= height * width) & ~F.exists(img, F.isnull)
+    return F.when(complete, medians(F.sort_array)).otherwise(medians(F.array_sort))
 
 
 def convolve_mirrored(img: Column, kernel: Sequence[Sequence[float]], height: int, width: int) -> Column:

@@ -37,6 +37,23 @@ def test_noise_removal_matches_plain_loops(spark, data_root):
         assert np.allclose(r["smooth"], smooth)
 
 
+def test_medians_of_grids_with_and_without_missing_cells(spark):
+    nan = float("nan")
+    grids = [[4.0, 1.0, 3.0, 2.0], [4.0, None, 3.0, 2.0], [None, None, 3.0, None], [4.0, nan, 3.0, 2.0], [5.0, 1.0], [], None, [4.0, 1.0, 3.0, 2.0, 9.0]]
+    rows = spark.createDataFrame(list(enumerate(grids)), "id int, img array<double>")
+    medians = rows.select("id", raster.median_filter(F.col("img"), 2, 2, raster.disk(1)).alias("m"))
+    got = [str(r["m"]) for r in medians.orderBy("id").collect()]
+    near = [(0, 1, 2), (0, 1, 3), (0, 2, 3), (1, 2, 3)]
+
+    def median(grid, cells):
+        values = [grid[i] if grid and i < len(grid) else None for i in cells]
+        return sorted(values, key=lambda v: (v is None, v != v, v or 0))[1]
+
+    assert got == [str([median(g, cells) for cells in near]) for g in grids]
+    # complete grids are sorted without a lambda for each comparison
+    assert "sort_array(" in medians._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_layouts_masks_and_maps(spark):
     row = spark.createDataFrame([(list(range(12)),)], "img array<int>")
     def one(c):
